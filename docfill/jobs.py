@@ -12,12 +12,16 @@ Settings read from the session:
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from docfill.plans import directory, invoices, ledger, payments, topups
 from docfill.schemas import DEFAULT_ZONE
 from docfill.sources.tables import read_collection, read_table
 
+_log = logging.getLogger(__name__)
+
 
 def _zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.docfill.zone", DEFAULT_ZONE)
@@ -224,3 +228,58 @@ def payment_eligible_count(spark: SparkSession, folder: str) -> DataFrame:
 def user_account_count(spark: SparkSession, folder: str) -> DataFrame:
     from docfill.operators import count_rows
     return count_rows(_users(spark, folder))
+
+
+# --- fail-fast backfill -------------------------------------------------------
+
+def invoice_backfill_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoice collection after a fail-fast run: if any source row is
+    rejected the run stops before writing (the error, with the reject count,
+    is logged) and the collection is returned exactly as it was."""
+    from docfill.backfill import RejectedRows, strict_documents
+    current = _invoice_state(spark, folder)
+    try:
+        documents = strict_documents(_feeds(spark, folder))
+    except RejectedRows as err:
+        _log.error("%s", err)
+        return current
+    return invoices.invoice_backfill(current, documents)
+
+
+# --- streams ------------------------------------------------------------------
+
+def _stream(spark, folder, name):
+    from docfill.schemas import TABLES
+    from docfill.streaming.changelog import stream_source
+    return stream_source(spark, folder, TABLES[name], file_glob=f"{name}.parquet")
+
+
+def payment_invoices_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """payment_invoices maintained by a stream over the arriving pay_record
+    rows; returns the written state once every available row is processed."""
+    from docfill.streaming import feeds
+    state = feeds.new_state(spark, "payment-invoices")
+    feeds.run_payment_stream(_stream(spark, folder, "pay_record"), state, _zone(spark))
+    return feeds.payment_documents(spark, state)
+
+
+def topup_invoices_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """topup_invoices maintained by a stream over the arriving ledger rows,
+    with user_account read whole."""
+    from docfill.streaming import feeds
+    state = feeds.new_state(spark, "topup-invoices")
+    feeds.run_topup_stream(_stream(spark, folder, "wallet_account_record"),
+                           _users(spark, folder), state, _zone(spark))
+    return feeds.topup_documents(spark, state)
+
+
+def invoice_backfill_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoice collection kept up to date from both sources read as
+    streams, starting from the current collection."""
+    from docfill.streaming import feeds
+    topup_state = feeds.new_state(spark, "topup-invoices")
+    payment_state = feeds.new_state(spark, "payment-invoices")
+    feeds.run_topup_stream(_stream(spark, folder, "wallet_account_record"),
+                           _users(spark, folder), topup_state, _zone(spark))
+    feeds.run_payment_stream(_stream(spark, folder, "pay_record"), payment_state, _zone(spark))
+    return feeds.collection_state(spark, _invoice_state(spark, folder), topup_state, payment_state)

@@ -61,6 +61,12 @@ def payment_feed(payments: DataFrame, zone: str = DEFAULT_ZONE) -> Feed:
         (BAD_TIME, F.col("payTime").isNotNull()),
         (BAD_AMOUNT, F.col("costCount").isNotNull()),
     ]))
+    return payment_outputs(candidates)
+
+
+def payment_outputs(candidates: DataFrame) -> Feed:
+    """Documents (latest valid row per document id) and rejects (once per
+    row id) of payment candidates."""
     valid = candidates.where(F.col("reason").isNull())
     latest = latest_per_key(valid, "doc_id", "source_id",
                             ["doc_id", "source_id", "trade_no", "userId", "payTime", "costCount"])

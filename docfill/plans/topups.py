@@ -83,6 +83,11 @@ def topup_feed(ledger: DataFrame, users: DataFrame, zone: str = DEFAULT_ZONE,
         (BAD_TIME, F.col("payTime").isNotNull()),
         (BAD_AMOUNT, F.col("costCount").isNotNull()),
     ]))
+    return topup_outputs(candidates)
+
+
+def topup_outputs(candidates: DataFrame) -> Feed:
+    """Documents and rejects of top-up candidates (one row per payment)."""
     documents = candidates.where(F.col("reason").isNull()).select(*invoice_fields(
         F.col("pay_no"), as_text("owner_id"), F.col("costCount"), F.col("payTime"),
         F.col("pay_no"), FORM_LEDGER))

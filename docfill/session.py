@@ -1,12 +1,15 @@
 """Session settings and lineage cutting.
 
 Jobs read the checkpoint folder from the session (``spark.checkpoint.dir``);
-on a cluster it must be a shared file system path. Nothing here falls back to
-a machine-local folder.
+on a cluster it must be a shared file system path, and a job that needs one
+stops with an error when it is unset. Only a local-mode session falls back to
+a new folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,14 +46,22 @@ def build_session(master: str | None = None, app_name: str = "docfill",
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's reliable checkpoint folder, if one is set."""
-    current = spark.sparkContext.getCheckpointDir()
+    """The session's reliable checkpoint folder, if one is set.
+
+    Only a ``local[...]`` session, whose one machine is the whole cluster,
+    gets a fresh folder of its own when none is set.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="docfill-checkpoints-"))
+        return sc.getCheckpointDir()
     return None
 
 
