@@ -154,7 +154,7 @@ def ledger_refund_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unrefunded_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.unrefunded_rows(_ledger(spark, folder))
+    return ledger.unrefunded_rows(_ledger(spark, folder), _hot_rows(spark))
 
 
 def ledger_first_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,11 +190,11 @@ def ledger_with_owner(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topup_owner_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    return topups.owner_fanout(_ledger(spark, folder), _users(spark, folder))
+    return topups.owner_fanout(_ledger(spark, folder), _users(spark, folder), _hot_rows(spark))
 
 
 def orphan_topups(spark: SparkSession, folder: str) -> DataFrame:
-    return topups.orphan_topups(_ledger(spark, folder), _users(spark, folder))
+    return topups.orphan_topups(_ledger(spark, folder), _users(spark, folder), _hot_rows(spark))
 
 
 # --- wallets and users --------------------------------------------------------
@@ -218,7 +218,7 @@ def topup_eligible_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topup_join_count(spark: SparkSession, folder: str) -> DataFrame:
-    return topups.join_pairs(_ledger(spark, folder), _users(spark, folder))
+    return topups.join_pairs(_ledger(spark, folder), _users(spark, folder), _hot_rows(spark))
 
 
 def payment_eligible_count(spark: SparkSession, folder: str) -> DataFrame:

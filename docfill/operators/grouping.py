@@ -57,23 +57,26 @@ def latest_per_key(df: DataFrame, key: str, order: str,
     return _pick_per_key(df, key, order, columns, F.max_by)
 
 
-def null_safe_keys(df: DataFrame, key: str) -> DataFrame:
-    """Add ``_k_null`` and ``_k_val`` columns that make equality on ``key``
-    treat NULL as one value while still planning as a plain equi-join."""
-    return df.withColumns({
-        "_k_null": F.col(key).isNull(),
-        "_k_val": F.coalesce(F.col(key), F.lit("")),
-    })
+def null_safe_key(key: str) -> Column:
+    """A never-NULL stand-in for ``key`` under which NULL is one value: equal
+    stand-ins mean equal keys or both NULL, and joins on it stay equi-joins."""
+    return F.struct(F.col(key).isNull().alias("is_null"),
+                    F.coalesce(F.col(key).cast("string"), F.lit("")).alias("value"))
 
 
-def exclude_groups(df: DataFrame, key: str, predicate: Column) -> DataFrame:
+def exclude_groups(df: DataFrame, key: str, predicate: Column,
+                   spread_by: Sequence[str] | None = None,
+                   hot_key_rows: int | None = None) -> DataFrame:
     """Remove every row of a key if any of its rows matches ``predicate``.
 
     NULL keys form one group; a NULL predicate does not match. Written as a
     left anti join against the matching keys, which carries one row per key.
+    With ``spread_by`` and ``hot_key_rows``, a key holding many rows (the NULL
+    group, say) is checked by several tasks (see ``lookup_join``).
     """
+    from docfill.operators.joins import lookup_join
     matching = (df.where(F.coalesce(predicate, F.lit(False)))
-                .select(key).distinct())
-    left = null_safe_keys(df, key)
-    right = null_safe_keys(matching, key).drop(key)
-    return left.join(right, ["_k_null", "_k_val"], "left_anti").drop("_k_null", "_k_val")
+                .select(null_safe_key(key).alias("_k")).distinct())
+    keyed = df.withColumn("_k", null_safe_key(key))
+    return lookup_join(keyed, matching, "_k", "left_anti",
+                       spread_by=spread_by, hot_key_rows=hot_key_rows).drop("_k")

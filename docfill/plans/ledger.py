@@ -79,9 +79,10 @@ def refund_counts(ledger: DataFrame) -> DataFrame:
             .groupBy("pay_no").agg(F.count_distinct("id").alias("refunds")))
 
 
-def unrefunded_rows(ledger: DataFrame) -> DataFrame:
+def unrefunded_rows(ledger: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
     """Every row, once per id, of the payments without a blocking refund."""
-    return exclude_groups(ledger, "pay_no", blocking_refund()).dropDuplicates(["id"])
+    return exclude_groups(ledger, "pay_no", blocking_refund(), spread_by=["id"],
+                          hot_key_rows=hot_key_rows).dropDuplicates(["id"])
 
 
 def first_rows(ledger: DataFrame) -> DataFrame:

@@ -102,20 +102,22 @@ def topup_invoices(ledger: DataFrame, users: DataFrame, zone: str = DEFAULT_ZONE
     return topup_feed(ledger, users, zone, hot_key_rows).documents
 
 
-def owner_fanout(ledger: DataFrame, users: DataFrame) -> DataFrame:
+def owner_fanout(ledger: DataFrame, users: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
     """Accepted top-ups whose wallet has several owners, with the owner the
     invoice is attributed to."""
     accepted = eligible_topups(require_key(ledger, "pay_no"), ["id", "pay_no", "wallet_no"])
     owners = wallet_owners(users).where(F.col("users") >= 2)
-    return accepted.join(owners, "wallet_no", "inner").select(
+    return lookup_join(accepted, owners, "wallet_no", "inner", spread_by=["pay_no"],
+                       hot_key_rows=hot_key_rows).select(
         "pay_no", F.col("users").alias("owners"), F.col("owner_id").alias("user_id"))
 
 
-def orphan_topups(ledger: DataFrame, users: DataFrame) -> DataFrame:
+def orphan_topups(ledger: DataFrame, users: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
     """Accepted top-ups whose wallet number no user holds."""
     accepted = eligible_topups(require_key(ledger, "pay_no"), ["id", "pay_no", "wallet_no"])
-    owned = users.where(F.col("wallet_no").isNotNull()).select("wallet_no").distinct()
-    return accepted.join(owned, "wallet_no", "left_anti").select("pay_no", "wallet_no", "id")
+    owned = wallet_owners(users).select("wallet_no")
+    return lookup_join(accepted, owned, "wallet_no", "left_anti", spread_by=["pay_no"],
+                       hot_key_rows=hot_key_rows).select("pay_no", "wallet_no", "id")
 
 
 def eligible_count(ledger: DataFrame) -> DataFrame:
@@ -125,11 +127,13 @@ def eligible_count(ledger: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("count"))
 
 
-def join_pairs(ledger: DataFrame, users: DataFrame) -> DataFrame:
-    """The number of (accepted payment, owner) pairs the owner join returns."""
+def join_pairs(ledger: DataFrame, users: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
+    """The number of (accepted payment, owner) pairs the owner join returns,
+    from the per-wallet owner counts, so shared wallets never multiply rows."""
     accepted = eligible_topups(ledger, ["id", "wallet_no"])
     owners = wallet_owners(users)
-    return accepted.join(owners, "wallet_no", "inner").agg(
+    return lookup_join(accepted, owners, "wallet_no", "inner", spread_by=["id"],
+                       hot_key_rows=hot_key_rows).agg(
         F.coalesce(F.sum("users"), F.lit(0)).cast("long").alias("pairs"))
 
 
