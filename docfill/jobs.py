@@ -27,9 +27,17 @@ def _zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.docfill.zone", DEFAULT_ZONE)
 
 
-def _hot_rows(spark: SparkSession) -> int | None:
+def _hot_rows(spark: SparkSession, table: DataFrame | None = None) -> int | None:
+    """The hot-key threshold, or None when no key can reach it: a key never
+    holds more rows than the table it comes from, and counting a Parquet
+    table reads only file footers."""
     value = spark.conf.get("spark.docfill.hotKeyRows", "2000000")
-    return None if value.lower() == "off" else int(value)
+    if value.lower() == "off":
+        return None
+    threshold = int(value)
+    if table is not None and table.count() < threshold:
+        return None
+    return threshold
 
 
 def _users(spark, folder):
@@ -45,8 +53,9 @@ def _payments(spark, folder):
 
 
 def _feeds(spark, folder) -> invoices.InvoiceFeeds:
-    return invoices.invoice_feeds(_ledger(spark, folder), _users(spark, folder),
-                                  _payments(spark, folder), _zone(spark), _hot_rows(spark))
+    ledger_rows = _ledger(spark, folder)
+    return invoices.invoice_feeds(ledger_rows, _users(spark, folder), _payments(spark, folder),
+                                  _zone(spark), _hot_rows(spark, ledger_rows))
 
 
 def _invoice_state(spark, folder) -> DataFrame:
@@ -154,7 +163,8 @@ def ledger_refund_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unrefunded_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return ledger.unrefunded_rows(_ledger(spark, folder), _hot_rows(spark))
+    rows = _ledger(spark, folder)
+    return ledger.unrefunded_rows(rows, _hot_rows(spark, rows))
 
 
 def ledger_first_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,15 +196,18 @@ def duplicate_trade_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_with_owner(spark: SparkSession, folder: str) -> DataFrame:
-    return topups.ledger_with_owner(_ledger(spark, folder), _users(spark, folder), _hot_rows(spark))
+    rows = _ledger(spark, folder)
+    return topups.ledger_with_owner(rows, _users(spark, folder), _hot_rows(spark, rows))
 
 
 def topup_owner_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    return topups.owner_fanout(_ledger(spark, folder), _users(spark, folder), _hot_rows(spark))
+    rows = _ledger(spark, folder)
+    return topups.owner_fanout(rows, _users(spark, folder), _hot_rows(spark, rows))
 
 
 def orphan_topups(spark: SparkSession, folder: str) -> DataFrame:
-    return topups.orphan_topups(_ledger(spark, folder), _users(spark, folder), _hot_rows(spark))
+    rows = _ledger(spark, folder)
+    return topups.orphan_topups(rows, _users(spark, folder), _hot_rows(spark, rows))
 
 
 # --- wallets and users --------------------------------------------------------
@@ -218,7 +231,8 @@ def topup_eligible_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topup_join_count(spark: SparkSession, folder: str) -> DataFrame:
-    return topups.join_pairs(_ledger(spark, folder), _users(spark, folder), _hot_rows(spark))
+    rows = _ledger(spark, folder)
+    return topups.join_pairs(rows, _users(spark, folder), _hot_rows(spark, rows))
 
 
 def payment_eligible_count(spark: SparkSession, folder: str) -> DataFrame:
