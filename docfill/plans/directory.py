@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docfill.functions import as_text, json_object
+from docfill.functions import as_text
 from docfill.operators import classify_changes, require_key, upsert_by_key, with_batches, with_pages
 from docfill.schemas import BATCH_SIZE, WALLET_USER_FIELDS, WALLET_USER_INDEX
+from docfill.sinks.bulk import to_documents
 
 
 def wallet_directory(users: DataFrame) -> DataFrame:
@@ -72,7 +73,6 @@ def user_pages(users: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
 
 def directory_bulk_requests(documents: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Bulk index requests for the wallet_user_id collection."""
-    rendered = documents.select(
-        F.lit(WALLET_USER_INDEX).alias("_index"), F.col("doc_id").alias("_id"),
-        json_object(["userId", "walletNo"]).alias("_source"))
+    rendered = to_documents(documents, WALLET_USER_INDEX, "doc_id", ["userId", "walletNo"],
+                            sort_fields=False)
     return with_batches(rendered, size)

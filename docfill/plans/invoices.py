@@ -16,11 +16,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docfill.functions import json_body
 from docfill.operators import classify_changes, combine_feeds, upsert_by_key, with_batches
 from docfill.plans.ledger import refunded_pay_nos
 from docfill.plans.payments import payment_feed
 from docfill.plans.topups import Feed, topup_feed
+from docfill.sinks.bulk import to_documents
 from docfill.schemas import (
     BAD_AMOUNT,
     BAD_TIME,
@@ -121,7 +121,4 @@ def pending_totals(collection: DataFrame) -> DataFrame:
 def bulk_requests(documents: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Bulk index requests for the invoice collection, in batches of at most
     ``size`` documents."""
-    rendered = documents.select(
-        F.lit(INVOICE_INDEX).alias("_index"), F.col("doc_id").alias("_id"),
-        json_body(INVOICE_BODY_FIELDS).alias("_source"))
-    return with_batches(rendered, size)
+    return with_batches(to_documents(documents, INVOICE_INDEX, "doc_id", INVOICE_BODY_FIELDS), size)

@@ -1,7 +1,14 @@
 """Sinks: collection snapshots and bulk index requests."""
 
-from docfill.sinks.bulk import HttpTransport, bulk_lines, deliver, write_bulk_files
+from docfill.sinks.bulk import (
+    HttpTransport,
+    bulk_lines,
+    bulk_write,
+    deliver,
+    to_documents,
+    write_bulk_files,
+)
 from docfill.sinks.snapshots import current_snapshot, read_current, write_snapshot
 
-__all__ = ["HttpTransport", "bulk_lines", "current_snapshot", "deliver", "read_current",
-           "write_bulk_files", "write_snapshot"]
+__all__ = ["HttpTransport", "bulk_lines", "bulk_write", "current_snapshot", "deliver", "read_current",
+           "to_documents", "write_bulk_files", "write_snapshot"]

@@ -31,11 +31,33 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docfill.functions import json_body, json_object
+from docfill.operators.positions import with_batches
+from docfill.schemas import BATCH_SIZE
+
 TRANSIENT = frozenset({429, 500, 502, 503, 504})
 
 REFUSED_SCHEMA = "_id STRING, batch INT, status INT, error STRING"
 
 
+def to_documents(df: DataFrame, index: str, id_col: str = "doc_id",
+                 fields: Sequence[str] | None = None, sort_fields: bool = True) -> DataFrame:
+    """Wrap each record as ``(_index, _id, _source)``: the collection, the
+    document id and a JSON body of ``fields`` (all but the id by default),
+    alphabetical unless ``sort_fields`` is False; NULL fields are left out."""
+    names = list(fields) if fields is not None else [c for c in df.columns if c != id_col]
+    body = json_body(names) if sort_fields else json_object(names)
+    return df.select(F.lit(index).alias("_index"), F.col(id_col).cast("string").alias("_id"),
+                     body.alias("_source"))
+
+
+def bulk_write(documents: DataFrame, transport_factory: Callable[[], "Transport"],
+               batch_size: int = BATCH_SIZE, retries: int = 3, backoff: float = 1.0) -> DataFrame:
+    """Number ``documents`` (from :func:`to_documents`) into batches of at
+    most ``batch_size`` and deliver them; returns the refused documents."""
+    return deliver(with_batches(documents, batch_size), transport_factory, retries, backoff)
+
+
 def action_line(index_col: str = "_index", id_col: str = "_id"):
     """The bulk action line ``{"index":{"_index":...,"_id":...}}``."""
     return F.to_json(F.struct(F.struct(F.col(index_col).alias("_index"),

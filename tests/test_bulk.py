@@ -90,3 +90,15 @@ def test_bulk_files_round_trip(spark, tmp_path):
     ids = sorted(int(json.loads(a)["index"]["_id"]) for a in lines if a.startswith('{"index"'))
     assert ids == list(range(23))
     assert bulk_lines(requests).count() == 23
+
+
+def test_to_documents_and_bulk_write(spark, tmp_path):
+    from docfill.sinks.bulk import bulk_write, to_documents
+    df = spark.createDataFrame([(1, "b", None), (2, "a", 3)], "doc_id BIGINT, z STRING, a INT")
+    docs = {r["_id"]: r["_source"] for r in to_documents(df, "ix").collect()}
+    assert docs == {"1": '{"z":"b"}', "2": '{"a":3,"z":"a"}'}
+    log = tmp_path / "log"
+    refused = bulk_write(to_documents(df, "ix"), lambda: FakeTransport(log, refuse={"2"}),
+                         batch_size=1, backoff=0).collect()
+    assert [r["_id"] for r in refused] == ["2"]
+    assert recorded(log)[0] == [1, 1]

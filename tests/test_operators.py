@@ -153,3 +153,26 @@ def test_first_per_key_matches_brute_force_on_random_rows(spark):
             want[k] = (i, k, v)
     got = {r["k"]: tuple(r) for r in first_per_key(df, "k", "id", ["id", "k", "v"]).collect()}
     assert got == dict(want)
+
+
+def test_project_filter_constants_and_counts(spark, rows):
+    from pyspark.sql import types as T
+
+    from docfill.operators import (
+        conditional_count,
+        count_rows,
+        filter_equals,
+        project_fields,
+        with_constants,
+    )
+    projected = project_fields(rows, {"doc_id": F.col("id").cast("string"), "k": "key"})
+    assert projected.columns == ["doc_id", "k"]
+    assert filter_equals(rows, {"key": "a", "value": "x"}).count() == 1
+    assert filter_equals(rows, {"key": None}).count() == 0  # NULL never equals
+    stamped = with_constants(rows, {"costType": (1, T.IntegerType()), "version": "1", "app": None})
+    assert stamped.schema["costType"].dataType == T.IntegerType()
+    assert stamped.schema["app"].dataType == T.StringType()
+    assert count_rows(rows).first()["count"] == len(ROWS)
+    hits = {r["key"]: r["matches"] for r in conditional_count(
+        rows, "key", F.col("value").startswith("h"), having=F.col("matches") > 0).collect()}
+    assert hits == {"hot": 40}
