@@ -49,4 +49,5 @@ def test_hot_key_split_adds_a_salted_join(spark, data_dir, capsys):
         text = plan_text(spark, jobs.topup_invoices(spark, f"{data_dir}/sf0.001"), capsys)
     finally:
         spark.conf.unset("spark.docfill.hotKeyRows")
-    assert "_salt" in text and "TakeOrderedAndProject" in text and "limit=1000" in text
+    assert "_salt" in text
+    assert re.search(r"TakeOrderedAndProject\nInput \[2\]: .*\nArguments: 1000,", text)
