@@ -146,6 +146,18 @@ def pending_invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
     return invoices.pending_totals(invoice_backfill(spark, folder))
 
 
+def invoice_unknown_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Today's invoice documents attributed to no existing user."""
+    feeds = _feeds(spark, folder)
+    users = _users(spark, folder)
+    return invoices.unknown_users(feeds.documents, users, _hot_rows(spark, users))
+
+
+def invoice_nonpositive_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Today's invoice documents with a zero or negative amount."""
+    return invoices.nonpositive_amounts(_feeds(spark, folder).documents)
+
+
 # --- bulk requests ----------------------------------------------------------
 
 def invoice_bulk_requests(spark: SparkSession, folder: str) -> DataFrame:

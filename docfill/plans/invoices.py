@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docfill.operators import classify_changes, combine_feeds, upsert_by_key, with_batches
+from docfill.operators import classify_changes, combine_feeds, lookup_join, upsert_by_key, with_batches
 from docfill.plans.ledger import refunded_pay_nos
 from docfill.plans.payments import payment_feed
 from docfill.plans.topups import Feed, topup_feed
@@ -122,3 +122,17 @@ def bulk_requests(documents: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Bulk index requests for the invoice collection, in batches of at most
     ``size`` documents."""
     return with_batches(to_documents(documents, INVOICE_INDEX, "doc_id", INVOICE_BODY_FIELDS), size)
+
+
+def unknown_users(documents: DataFrame, users: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
+    """Documents whose userId is NULL or names no user: payments of unknown
+    users are invoiced as they are, so they need a look before invoicing.
+    A few users can hold many documents, hence the hot-key split."""
+    known = users.select(F.col("id").cast("string").alias("userId"))
+    return lookup_join(documents.select("doc_id", "userId", "form"), known, "userId", "left_anti",
+                       spread_by=["doc_id"], hot_key_rows=hot_key_rows).select("doc_id", "userId", "form")
+
+
+def nonpositive_amounts(documents: DataFrame) -> DataFrame:
+    """Documents whose amount is zero or negative."""
+    return documents.where(F.col("costCount") <= 0).select("doc_id", "userId", "costCount", "form")

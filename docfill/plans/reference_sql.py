@@ -175,6 +175,13 @@ PENDING_INVOICE_TOTALS_SQL = _INVOICE + """
 SELECT userId, count(*) AS documents, CAST(sum(costCount) AS BIGINT) AS cost_total
 FROM backfill WHERE status = 0 AND userId IS NOT NULL GROUP BY userId"""
 
+INVOICE_UNKNOWN_USERS_SQL = _INVOICE + """
+SELECT d.doc_id, d.userId, d.form FROM invoice_docs d
+WHERE NOT EXISTS (SELECT 1 FROM user_account u WHERE CAST(u.id AS VARCHAR) = d.userId)"""
+
+INVOICE_NONPOSITIVE_AMOUNTS_SQL = _INVOICE + """
+SELECT doc_id, userId, costCount, form FROM invoice_docs WHERE costCount <= 0"""
+
 STALE_REFUNDED_INVOICES_SQL = f"""
 SELECT doc_id, status, applicationId, costCount FROM invoice_index i
 WHERE form = 'wallet_account_record'

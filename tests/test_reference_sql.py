@@ -25,6 +25,7 @@ def test_hot_key_split_gives_the_same_rows(spark, data_dir):
     spark.conf.set("spark.docfill.hotKeyRows", "3")
     try:
         for name in ("topup_invoices", "ledger_with_owner", "invoice_backfill", "unrefunded_ledger_rows",
+                     "invoice_unknown_users",
                      "orphan_topups", "topup_owner_fanout", "topup_join_count"):
             sql = getattr(reference_sql, name.upper() + "_SQL")
             assert diff(getattr(jobs, name)(spark, folder), con, sql) is None, name
