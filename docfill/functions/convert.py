@@ -50,10 +50,12 @@ def text_epoch_millis(c: Column | str, zone: str = DEFAULT_ZONE) -> Column:
     """
     c = _col(c)
     head = F.substring(c, 1, 19)
-    parsed = F.try_to_timestamp(F.concat(head, F.lit(zone)), F.lit(WALL_CLOCK_PATTERN))
+    # Parse the wall clock as if it were UTC, then move it from ``zone`` to
+    # UTC; ``zone`` may be an offset (+08:00) or a region (Asia/Shanghai).
+    as_utc = F.try_to_timestamp(F.concat(head, F.lit("+00:00")), F.lit(WALL_CLOCK_PATTERN))
     return (
         F.when(is_missing(c) | c.startswith(ZERO_DATE), F.lit(0).cast("long"))
-        .when(head.rlike(WALL_CLOCK_PREFIX), F.unix_millis(parsed))
+        .when(head.rlike(WALL_CLOCK_PREFIX), F.unix_millis(F.to_utc_timestamp(as_utc, F.lit(zone))))
     )
 
 
@@ -71,7 +73,12 @@ def wall_clock_millis(c: Column | str, zone: str = DEFAULT_ZONE) -> Column:
 
 
 def epoch_millis(c: Column | str, dtype: T.DataType, zone: str = DEFAULT_ZONE) -> Column:
-    """Epoch milliseconds of a stored time of any supported type."""
+    """Epoch milliseconds of a stored time of any supported type.
+
+    A zone-aware timestamp is first turned back into its wall clock in the
+    session zone (how a reader that is not asked for zone-less times made
+    it), then read at ``zone`` like a zone-less one.
+    """
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
         if isinstance(dtype, T.TimestampType):
             c = _col(c).cast(T.TimestampNTZType())

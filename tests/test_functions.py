@@ -23,6 +23,19 @@ def test_text_epoch_millis(spark, text, expected):
     assert df.select(text_epoch_millis("t")).first()[0] == expected
 
 
+@pytest.mark.parametrize("session_zone", ["UTC", "America/New_York"])
+@pytest.mark.parametrize("zone", ["+08:00", "Asia/Shanghai"])
+def test_text_epoch_millis_zone_forms(spark, zone, session_zone):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        df = spark.createDataFrame([("2023-03-07 10:00:00",), ("2021-07-01 00:00:00.5",)], "t STRING")
+        got = [r[0] for r in df.select(text_epoch_millis("t", zone)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [T0, 1625068800000]
+
+
 @pytest.mark.parametrize("text,expected", [
     ("100", 100), ("+7", 7), ("-5", -5), ("007", 7), ("-9223372036854775808", -9223372036854775808),
     (None, None), ("", None), (" 12", None), ("12\n", None), ("12.50", None), ("100.00", None),
