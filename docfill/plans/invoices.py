@@ -74,10 +74,10 @@ def feed_summary(feeds: InvoiceFeeds) -> DataFrame:
         counts = feed.candidates.agg(
             F.count_distinct("source_id").alias("candidates"),
             F.count_distinct(F.when(F.col("reason") == BAD_TIME, F.col("source_id"))).alias("bad_time"),
-            F.count_distinct(F.when(F.col("reason") == BAD_AMOUNT, F.col("source_id"))).alias("bad_amount"))
-        docs = feed.documents.agg(F.count(F.lit(1)).alias("documents"))
-        return counts.crossJoin(docs).select(F.lit(form).alias("form"), "candidates", "bad_time",
-                                            "bad_amount", "documents")
+            F.count_distinct(F.when(F.col("reason") == BAD_AMOUNT, F.col("source_id"))).alias("bad_amount"),
+        ).withColumn("form", F.lit(form))
+        docs = feed.documents.agg(F.count(F.lit(1)).alias("documents")).withColumn("form", F.lit(form))
+        return counts.join(docs, "form").select("form", "candidates", "bad_time", "bad_amount", "documents")
     return one(feeds.topups, FORM_LEDGER).unionByName(one(feeds.payments, FORM_PAYMENT))
 
 

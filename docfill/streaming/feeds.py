@@ -43,6 +43,7 @@ from docfill.schemas import (
     INVOICE_FIELDS,
     REJECTS,
 )
+from docfill.session import materialize
 from docfill.streaming.changelog import DELETE, REJECT, UPSERT, log_state, run_to_end, work_folder
 
 _DOC_LOG = T.StructType(list(INVOICE.fields) + [T.StructField("op", T.StringType())])
@@ -88,13 +89,12 @@ def payment_rejects(spark: SparkSession, state: StreamState) -> DataFrame:
 
 # --- top-ups ----------------------------------------------------------------
 
-def topup_decisions(groups: DataFrame, users: DataFrame, zone: str, dtypes: dict) -> DataFrame:
+def topup_decisions(groups: DataFrame, owners: DataFrame, zone: str, dtypes: dict) -> DataFrame:
     """For the payments touched in one micro-batch: the change to log.
 
     ``groups`` holds one row per touched payment number with its lowest-id
-    row so far and the refund flag.
+    row so far and the refund flag; ``owners`` one row per wallet number.
     """
-    owners = wallet_owners(users).select("wallet_no", "owner_id")
     with_owner = groups.join(owners, "wallet_no", "left")
     accepted = ~F.col("_refunded") & F.coalesce(is_first_top_up(), F.lit(False)) & F.col("owner_id").isNotNull()
     pay_time = epoch_millis("booked_time", dtypes["booked_time"], zone)
@@ -119,9 +119,11 @@ def run_topup_stream(ledger: DataFrame, users: DataFrame, state: StreamState,
     """Process every available ledger row into the feed's log. ``users`` is
     a static table read whole."""
     dtypes = {f.name: f.dataType for f in ledger.schema.fields}
+    # The user table is static: resolve wallet owners once, not per batch.
+    owners = materialize(wallet_owners(users).select("wallet_no", "owner_id"))
     groups = payment_groups(require_key(ledger, "pay_no"), FIRST_ROW_COLUMNS)
     run_to_end(groups, state.documents_log, f"{state.checkpoints}/documents", "update",
-               transform=lambda batch: topup_decisions(batch, users, zone, dtypes))
+               transform=lambda batch: topup_decisions(batch, owners, zone, dtypes))
 
 
 def topup_state(spark: SparkSession, state: StreamState) -> DataFrame:
