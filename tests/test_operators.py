@@ -176,3 +176,30 @@ def test_project_filter_constants_and_counts(spark, rows):
     hits = {r["key"]: r["matches"] for r in conditional_count(
         rows, "key", F.col("value").startswith("h"), having=F.col("matches") > 0).collect()}
     assert hits == {"hot": 40}
+
+
+def test_hot_key_rows_are_spread_over_tasks(spark):
+    """A key holding a third of the rows lands in one task in a plain
+    sort-merge join and in many tasks with the hot-key split."""
+    n = 3000
+    facts = spark.range(0, n).select(
+        F.col("id"), F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(
+            F.concat(F.lit("k"), (F.col("id") % 97).cast("string"))).alias("key"))
+    dim = spark.range(0, 97).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("key"),
+                                    F.col("id").alias("attr")).union(
+        spark.createDataFrame([("hot", 1000)], "key STRING, attr BIGINT"))
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled",
+                                            "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        def tasks_for_hot(df):
+            return df.where(F.col("key") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
+        plain = lookup_join(facts, dim, "key")
+        salted = lookup_join(facts, dim, "key", spread_by=["id"], hot_key_rows=500, salts=8)
+        assert tasks_for_hot(plain) == 1
+        assert tasks_for_hot(salted) > 4
+        assert salted.count() == plain.count() == n
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
