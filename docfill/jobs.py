@@ -16,6 +16,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docfill.operators import count_rows
 from docfill.plans import directory, invoices, ledger, payments, topups
 from docfill.schemas import DEFAULT_ZONE
 from docfill.sources.tables import read_collection, read_table
@@ -112,37 +113,45 @@ def wallet_directory_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_change_set(spark: SparkSession, folder: str) -> DataFrame:
+    """insert / same / update for each of today's invoice documents against the current collection."""
     return invoices.change_set(_invoice_state(spark, folder), _feeds(spark, folder).documents)
 
 
 def wallet_directory_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """insert / same / update for each directory document, with the wallet number it replaces."""
     return directory.directory_changes(_directory_state(spark, folder),
                                        directory.wallet_directory(_users(spark, folder)))
 
 
 def invoice_overwrite_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Current invoice documents with invoicing progress that today's upsert will reset."""
     return invoices.overwrite_losses(_invoice_state(spark, folder), _feeds(spark, folder).documents)
 
 
 def stale_refunded_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-up documents in the current collection whose payment now has a blocking refund."""
     return invoices.stale_refunded(_invoice_state(spark, folder), _ledger(spark, folder))
 
 
 def stale_wallet_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Current directory documents the directory no longer produces, with the reason."""
     users = _users(spark, folder)
     return directory.stale_directory(_directory_state(spark, folder),
                                      directory.wallet_directory(users), users)
 
 
 def invoice_id_clashes(spark: SparkSession, folder: str) -> DataFrame:
+    """Document ids both invoice feeds produce, with both versions' user and cost."""
     return invoices.id_clashes(_feeds(spark, folder))
 
 
 def invoice_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and total cost per form of the collection after the upsert."""
     return invoices.reconciliation(invoice_backfill(spark, folder))
 
 
 def pending_invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user, the documents still awaiting an invoice after the upsert, and their cost."""
     return invoices.pending_totals(invoice_backfill(spark, folder))
 
 
@@ -161,63 +170,77 @@ def invoice_nonpositive_amounts(spark: SparkSession, folder: str) -> DataFrame:
 # --- bulk requests ----------------------------------------------------------
 
 def invoice_bulk_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Today's invoice documents as bulk index requests of at most 10,000 documents."""
     return invoices.bulk_requests(_feeds(spark, folder).documents)
 
 
 def wallet_directory_bulk_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The directory documents as bulk index requests of at most 10,000 documents."""
     return directory.directory_bulk_requests(directory.wallet_directory(_users(spark, folder)))
 
 
 # --- ledger and payment views -----------------------------------------------
 
 def ledger_refund_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payment number, the distinct blocking refund rows (only payments that have any)."""
     return ledger.refund_counts(_ledger(spark, folder))
 
 
 def unrefunded_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ledger row, once per id, of the payments without a blocking refund."""
     rows = _ledger(spark, folder)
     return ledger.unrefunded_rows(rows, _hot_rows(spark, rows))
 
 
 def ledger_first_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The lowest-id ledger row of each payment number."""
     return ledger.first_rows(_ledger(spark, folder))
 
 
 def ledger_latest_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest-id ledger row of each payment number."""
     return ledger.latest_rows(_ledger(spark, folder))
 
 
 def eligible_topups(spark: SparkSession, folder: str) -> DataFrame:
+    """First rows of unrefunded payments that are paid first top-ups, before owner attribution."""
     return ledger.eligible_topups(_ledger(spark, folder))
 
 
 def ledger_typed_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ledger row's booking time and amount converted, with flags for failures."""
     return ledger.typed_values(_ledger(spark, folder), _zone(spark))
 
 
 def payment_typed_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment row's time, amount and user in document types."""
     return payments.typed_values(_payments(spark, folder), _zone(spark))
 
 
 def payment_latest_per_trade(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest-id payment row of each transaction number."""
     return payments.latest_per_trade(_payments(spark, folder))
 
 
 def duplicate_trade_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction numbers with several paid invoiceable rows, and the row kept."""
     return payments.duplicate_trade_numbers(_payments(spark, folder))
 
 
 def ledger_with_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct ledger row paired with every user holding its wallet number."""
     rows = _ledger(spark, folder)
     return topups.ledger_with_owner(rows, _users(spark, folder), _hot_rows(spark, rows))
 
 
 def topup_owner_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted top-ups on wallets with several owners, and the owner attributed."""
     rows = _ledger(spark, folder)
     return topups.owner_fanout(rows, _users(spark, folder), _hot_rows(spark, rows))
 
 
 def orphan_topups(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted top-ups whose wallet number no user holds."""
     rows = _ledger(spark, folder)
     return topups.orphan_topups(rows, _users(spark, folder), _hot_rows(spark, rows))
 
@@ -225,34 +248,40 @@ def orphan_topups(spark: SparkSession, folder: str) -> DataFrame:
 # --- wallets and users --------------------------------------------------------
 
 def wallet_owner(spark: SparkSession, folder: str) -> DataFrame:
+    """Per wallet number, the owner (highest user id) and the number of holders."""
     return directory.wallet_owners(_users(spark, folder)).select("wallet_no", "owner_id", "users")
 
 
 def shared_wallets(spark: SparkSession, folder: str) -> DataFrame:
+    """Wallet numbers held by two or more users, with the owner and the others."""
     return directory.shared_wallets(_users(spark, folder))
 
 
 def user_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user with its page of 10,000 in id order."""
     return directory.user_pages(_users(spark, folder))
 
 
 # --- counts -------------------------------------------------------------------
 
 def topup_eligible_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of accepted top-up payments before the owner join."""
     return topups.eligible_count(_ledger(spark, folder))
 
 
 def topup_join_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of (accepted payment, owner) pairs the owner join returns."""
     rows = _ledger(spark, folder)
     return topups.join_pairs(rows, _users(spark, folder), _hot_rows(spark, rows))
 
 
 def payment_eligible_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of distinct paid invoiceable payment rows."""
     return payments.eligible_count(_payments(spark, folder))
 
 
 def user_account_count(spark: SparkSession, folder: str) -> DataFrame:
-    from docfill.operators import count_rows
+    """The number of users."""
     return count_rows(_users(spark, folder))
 
 
