@@ -28,15 +28,15 @@ def _zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.docfill.zone", DEFAULT_ZONE)
 
 
-def _hot_rows(spark: SparkSession, table: DataFrame | None = None) -> int | None:
+def _hot_rows(spark: SparkSession, *sources: DataFrame) -> int | None:
     """The hot-key threshold, or None when no key can reach it: a key never
-    holds more rows than the table it comes from, and counting a Parquet
-    table reads only file footers."""
+    holds more rows than the source tables its rows come from, and counting
+    a Parquet table reads only file footers."""
     value = spark.conf.get("spark.docfill.hotKeyRows", "2000000")
     if value.lower() == "off":
         return None
     threshold = int(value)
-    if table is not None and table.count() < threshold:
+    if sources and sum(t.count() for t in sources) < threshold:
         return None
     return threshold
 
@@ -157,9 +157,11 @@ def pending_invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_unknown_users(spark: SparkSession, folder: str) -> DataFrame:
     """Today's invoice documents attributed to no existing user."""
-    feeds = _feeds(spark, folder)
-    users = _users(spark, folder)
-    return invoices.unknown_users(feeds.documents, users, _hot_rows(spark, users))
+    ledger_rows, payment_rows = _ledger(spark, folder), _payments(spark, folder)
+    feeds = invoices.invoice_feeds(ledger_rows, _users(spark, folder), payment_rows, _zone(spark),
+                                   _hot_rows(spark, ledger_rows))
+    return invoices.unknown_users(feeds.documents, _users(spark, folder),
+                                  _hot_rows(spark, ledger_rows, payment_rows))
 
 
 def invoice_nonpositive_amounts(spark: SparkSession, folder: str) -> DataFrame:
