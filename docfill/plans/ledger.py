@@ -80,9 +80,13 @@ def refund_counts(ledger: DataFrame) -> DataFrame:
 
 
 def unrefunded_rows(ledger: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
-    """Every row, once per id, of the payments without a blocking refund."""
-    return exclude_groups(ledger, "pay_no", blocking_refund(), spread_by=["id"],
-                          hot_key_rows=hot_key_rows).dropDuplicates(["id"])
+    """Every row, once per id, of the payments without a blocking refund.
+
+    Copies are removed first (combined map-side), so the anti join spreads
+    distinct rows by id even within a hot payment number.
+    """
+    return exclude_groups(ledger.dropDuplicates(["id"]), "pay_no", blocking_refund(),
+                          spread_by=["id"], hot_key_rows=hot_key_rows)
 
 
 def first_rows(ledger: DataFrame) -> DataFrame:

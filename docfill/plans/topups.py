@@ -140,11 +140,12 @@ def join_pairs(ledger: DataFrame, users: DataFrame, hot_key_rows: int | None = N
 def ledger_with_owner(ledger: DataFrame, users: DataFrame,
                       hot_key_rows: int | None = None) -> DataFrame:
     """Each distinct ledger row paired with every user holding its wallet
-    number. The ledger side is spread by row id on hot wallets, so copies
-    of a row meet in one task and are removed there."""
-    rows = ledger.select("id", "wallet_no")
+    number. Copies of a row are removed first (combined map-side, so even a
+    row stored very many times costs one row per task), then hot wallets
+    are spread by row id."""
+    rows = ledger.select("id", "wallet_no").dropDuplicates(["id"])
     holders = users.where(F.col("wallet_no").isNotNull()).select(
         F.col("id").alias("user_id"), "wallet_no")
     joined = lookup_join(rows, holders, "wallet_no", "inner",
                          spread_by=["id"], hot_key_rows=hot_key_rows)
-    return joined.dropDuplicates(["wallet_no", "id", "user_id"]).select("id", "user_id", "wallet_no")
+    return joined.select("id", "user_id", "wallet_no")
