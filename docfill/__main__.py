@@ -32,7 +32,13 @@ def parse(argv: list[str]) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="docfill", description=__doc__,
                                 formatter_class=argparse.RawDescriptionHelpFormatter)
     p.add_argument("--table", required=True, choices=JOBS, help="source table, which picks the job")
-    p.add_argument("--sources", required=True, help="folder of <table>.parquet source tables")
+    p.add_argument("--sources", required=True,
+                   help="folder of <table>.parquet source tables, or a jdbc: URL of the database")
+    p.add_argument("--jdbc-user", help="database user, with a jdbc: URL")
+    p.add_argument("--jdbc-password-env", help="environment variable holding the database password")
+    p.add_argument("--jdbc-option", action="append", default=[], metavar="KEY=VALUE",
+                   help="extra JDBC reader option, e.g. driver=com.example.Driver (repeatable)")
+    p.add_argument("--jdbc-quote", default="", help='identifier quote for the key-bounds query, e.g. \'"\'')
     p.add_argument("--collection", required=True, help="snapshot folder of the target collection")
     p.add_argument("--quarantine", help="snapshot folder for rejected rows (invoice jobs)")
     p.add_argument("--strict", action="store_true", help="stop before writing if any row is rejected")
@@ -49,8 +55,13 @@ def parse(argv: list[str]) -> argparse.Namespace:
 def main(argv: list[str] | None = None) -> int:
     args = parse(sys.argv[1:] if argv is None else argv)
     spark = build_session(app_name=f"docfill-{args.table}")
+    jdbc = dict(opt.split("=", 1) for opt in args.jdbc_option)
+    if args.jdbc_user:
+        jdbc["user"] = args.jdbc_user
+    if args.jdbc_password_env:
+        jdbc["password"] = os.environ.get(args.jdbc_password_env, "")
     if args.table == "user_account":
-        report = run_directory_backfill(spark, args.sources, args.collection)
+        report = run_directory_backfill(spark, args.sources, args.collection, jdbc, args.jdbc_quote)
         requests = directory.directory_bulk_requests(report.documents)
     else:
         quarantine = args.quarantine or f"{args.collection.rstrip('/')}_rejects"
@@ -59,7 +70,8 @@ def main(argv: list[str] | None = None) -> int:
         try:
             report = run_invoice_backfill(spark, args.sources, args.collection, quarantine,
                                           strict=args.strict, zone=args.zone,
-                                          hot_key_rows=args.hot_key_rows, forms=forms)
+                                          hot_key_rows=args.hot_key_rows, forms=forms,
+                                          jdbc_options=jdbc, quote=args.jdbc_quote)
         except RejectedRows as err:
             print(str(err), file=sys.stderr)
             return 2

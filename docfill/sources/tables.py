@@ -1,11 +1,15 @@
-"""Reading source tables and collections stored as Parquet.
+"""Reading source tables and collections.
 
 Each table is read with its declared schema: the stored schema is checked
 first, so a renamed or retyped column stops the job before it writes.
+Tables come from a folder of Parquet files, or (:func:`read_source`) from a
+relational database over JDBC when the location is a ``jdbc:`` URL.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -54,3 +58,21 @@ def read_collection(spark: SparkSession, folder: str, name: str,
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
         return spark.createDataFrame([], declared)
+
+
+def read_source(spark: SparkSession, location: str, name: str,
+                jdbc_options: Mapping[str, str] | None = None, quote: str = "",
+                rows_per_partition: int = 100_000) -> DataFrame:
+    """Read table ``name`` from ``location``: a Parquet folder, or a database
+    given by a ``jdbc:`` URL. A database table is extracted in parallel
+    ranges of its ``id`` key (each stored row exactly once); ``quote`` wraps
+    the key and table names in the bounds query where the database needs it
+    (for example ``"`` for case-sensitive names)."""
+    if not location.startswith("jdbc:"):
+        return read_table(spark, location, name)
+    from docfill.sources.jdbc import partitioned_scan
+    declared = TABLES[name]
+    df = partitioned_scan(spark, location, name, "id", rows_per_partition, jdbc_options,
+                          quoted_key=f"{quote}id{quote}")
+    check_schema(df.schema, declared, name)
+    return df.select(*[f.name for f in declared.fields])

@@ -72,3 +72,26 @@ def test_schema_is_checked_before_reading(spark, tmp_path):
     spark.createDataFrame([(1, 2)], "id BIGINT, wallet_no BIGINT").write.parquet(str(bad / "user_account.parquet"))
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(bad), "user_account")
+
+
+def test_backfill_from_a_database_equals_parquet(spark, data_dir, tmp_path):
+    """Stage the smallest tables in an in-process Derby database and run the
+    same backfill from it."""
+    import uuid
+    folder = f"{data_dir}/sf0.001"
+    url = f"jdbc:derby:memory:src{uuid.uuid4().hex[:8]};create=true"
+    for name in ("user_account", "wallet_account_record", "pay_record"):
+        read_table(spark, folder, name).write.format("jdbc").option("url", url) \
+            .option("dbtable", name).save()
+    # Derby stores Spark's text as CLOB, which its WHERE clauses cannot
+    # compare, so filters run in Spark for this database.
+    options = {"pushDownPredicate": "false"}
+    from_db = run_invoice_backfill(spark, url, str(tmp_path / "db"), str(tmp_path / "qdb"),
+                                   jdbc_options=options, quote='"')
+    from_files = run_invoice_backfill(spark, folder, str(tmp_path / "pq"), str(tmp_path / "qpq"))
+    assert rows(read_current(spark, str(tmp_path / "db"), INVOICE)) == \
+        rows(read_current(spark, str(tmp_path / "pq"), INVOICE))
+    assert {k: vars(v) for k, v in from_db.feeds.items()} == {k: vars(v) for k, v in from_files.feeds.items()}
+    run_directory_backfill(spark, url, str(tmp_path / "dir"), jdbc_options=options, quote='"')
+    assert rows(read_current(spark, str(tmp_path / "dir"), WALLET_USER)) == \
+        rows(jobs.wallet_directory(spark, folder))
