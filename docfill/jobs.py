@@ -1,5 +1,7 @@
-"""Ready-to-run jobs, each taking a session and the folder holding the source
-tables (``<folder>/<table>.parquet``) and returning a lazy DataFrame.
+"""Ready-to-run jobs, each taking a session and the location of the source
+tables and returning a lazy DataFrame. The location is a folder holding
+``<table>.parquet`` files, or a ``jdbc:`` URL of the database holding the
+source tables (the current collections are always read from the folder).
 
 Settings read from the session:
 
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docfill.operators import count_rows
 from docfill.plans import directory, invoices, ledger, payments, topups
 from docfill.schemas import DEFAULT_ZONE
-from docfill.sources.tables import read_collection, read_table
+from docfill.sources.tables import read_collection, read_source
 
 _log = logging.getLogger(__name__)
 
@@ -42,15 +44,15 @@ def _hot_rows(spark: SparkSession, *sources: DataFrame) -> int | None:
 
 
 def _users(spark, folder):
-    return read_table(spark, folder, "user_account")
+    return read_source(spark, folder, "user_account")
 
 
 def _ledger(spark, folder):
-    return read_table(spark, folder, "wallet_account_record")
+    return read_source(spark, folder, "wallet_account_record")
 
 
 def _payments(spark, folder):
-    return read_table(spark, folder, "pay_record")
+    return read_source(spark, folder, "pay_record")
 
 
 def _feeds(spark, folder) -> invoices.InvoiceFeeds:
