@@ -8,6 +8,14 @@ every stored row is read exactly once whatever the gaps in the key. Ranges
 are equal-width in key space: a key with large gaps gives uneven tasks but
 never a missing or repeated row.
 
+With ``balance=True`` the ranges follow the data instead: one histogram query
+counts rows per bucket of the key (at most ``buckets`` result rows, whatever
+the table size), over-full buckets are counted again at a finer width, and
+neighbouring buckets are merged into ranges of about ``rows_per_partition``
+rows. Gaps and dense hot ranges of the key then no longer leave one task
+reading most of the table. The first range also takes NULL keys and keys
+below the bounds, the last keys above them.
+
 Rows come back with their stored values: text byte for byte and times as
 zone-less wall-clock values (``preferTimestampNTZ``).
 """
@@ -62,16 +70,71 @@ def key_bounds(spark: SparkSession, url: str, table: str, key: str,
     return KeyBounds(row[0], row[1], int(row[2]))
 
 
+def _histogram(spark, url, table, key, lower, width, options, within=None):
+    """Rows per bucket ``(key - lower) // width``, as {bucket: rows}. The
+    bucket number is written with MOD so that the SQL stays portable."""
+    offset = f"({key} - {lower})"
+    where = f"{key} IS NOT NULL"
+    if within is not None:
+        where += f" AND {key} >= {within[0]} AND {key} < {within[1]}"
+    query = (f"SELECT b, COUNT(*) AS n FROM (SELECT ({offset} - MOD({offset}, {width})) / {width} AS b "
+             f"FROM {table} WHERE {where}) t GROUP BY b")
+    return {int(r[0]): int(r[1]) for r in jdbc_scan(spark, url, query=query, options=options).collect()}
+
+
+def balanced_boundaries(spark: SparkSession, url: str, table: str, key: str, bounds: KeyBounds,
+                        rows_per_partition: int, buckets: int = 10000,
+                        options: Mapping[str, str] | None = None,
+                        max_refinements: int = 32) -> list[int]:
+    """Sorted range starts after the first range, so that each range holds
+    about ``rows_per_partition`` rows."""
+    span = bounds.upper - bounds.lower + 1
+    width = max(1, math.ceil(span / buckets))
+    counts = {bounds.lower + b * width: (n, width)
+              for b, n in _histogram(spark, url, table, key, bounds.lower, width, options).items()}
+    # Split the most crowded bucket again until none holds more than two
+    # ranges' worth of rows, within a fixed budget of histogram queries.
+    for _ in range(max_refinements):
+        crowded = [st for st, (n, w) in counts.items() if n > 2 * rows_per_partition and w > 1]
+        if not crowded:
+            break
+        start = max(crowded, key=lambda st: counts[st][0])
+        _, w = counts.pop(start)
+        fine = max(1, math.ceil(w / buckets))
+        for b, n in _histogram(spark, url, table, key, start, fine, options, (start, start + w)).items():
+            counts[start + b * fine] = (n, fine)
+    cuts, filled = [], 0
+    for start in sorted(counts):
+        if filled >= rows_per_partition:
+            cuts.append(start)
+            filled = 0
+        filled += counts[start][0]
+    return cuts
+
+
 def partitioned_scan(spark: SparkSession, url: str, table: str, key: str,
                      rows_per_partition: int = 10000,
                      options: Mapping[str, str] | None = None,
-                     quoted_key: str | None = None, quoted_table: str | None = None) -> DataFrame:
+                     quoted_key: str | None = None, quoted_table: str | None = None,
+                     balance: bool = False, buckets: int = 10000) -> DataFrame:
     """Read a whole table in parallel key ranges of about
     ``rows_per_partition`` rows each (see the module notes)."""
-    bounds = key_bounds(spark, url, quoted_table or table, quoted_key or key, options)
+    qkey, qtable = quoted_key or key, quoted_table or table
+    bounds = key_bounds(spark, url, qtable, qkey, options)
     reader = _reader(spark, url, options).option("dbtable", table)
     if bounds.rows == 0 or bounds.lower is None:
         return reader.load()
+    if balance:
+        cuts = balanced_boundaries(spark, url, qtable, qkey, bounds, rows_per_partition, buckets, options)
+        edges = [None] + cuts + [None]
+        predicates = []
+        for lo, hi in zip(edges, edges[1:]):
+            terms = ([f"{qkey} >= {lo}"] if lo is not None else []) + \
+                    ([f"{qkey} < {hi}"] if hi is not None else [])
+            clause = " AND ".join(terms) if terms else "1 = 1"
+            predicates.append(f"({clause}) OR {qkey} IS NULL" if lo is None else clause)
+        props = {"fetchsize": str(DEFAULT_FETCH_SIZE), "preferTimestampNTZ": "true", **(options or {})}
+        return spark.read.jdbc(url, table, predicates=predicates, properties=props)
     parts = max(1, math.ceil(bounds.rows / rows_per_partition))
     if bounds.upper == bounds.lower:
         parts = 1

@@ -65,7 +65,8 @@ def read_source(spark: SparkSession, location: str, name: str,
                 rows_per_partition: int = 100_000) -> DataFrame:
     """Read table ``name`` from ``location``: a Parquet folder, or a database
     given by a ``jdbc:`` URL. A database table is extracted in parallel
-    ranges of its ``id`` key (each stored row exactly once); ``quote`` wraps
+    ranges of its ``id`` key balanced by a histogram of the key (each stored
+    row exactly once); ``quote`` wraps
     the key and table names in the bounds query where the database needs it
     (for example ``"`` for case-sensitive names)."""
     if not location.startswith("jdbc:"):
@@ -73,6 +74,6 @@ def read_source(spark: SparkSession, location: str, name: str,
     from docfill.sources.jdbc import partitioned_scan
     declared = TABLES[name]
     df = partitioned_scan(spark, location, name, "id", rows_per_partition, jdbc_options,
-                          quoted_key=f"{quote}id{quote}")
+                          quoted_key=f"{quote}id{quote}", balance=True)
     check_schema(df.schema, declared, name)
     return df.select(*[f.name for f in declared.fields])

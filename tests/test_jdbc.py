@@ -60,3 +60,21 @@ def test_query_filters_in_the_database(spark, capsys):
     assert sorted(r["id"] for r in df.collect()) == [1, 4, 4]
     jdbc_scan(spark, url, table="p").where(F.col("status") == 2).explain()
     assert "PushedFilters: [*IsNotNull(status), *EqualTo(status,2)]" in capsys.readouterr().out
+
+
+def test_balanced_scan_follows_the_data(spark):
+    # Made-up ids: a dense hot range, a huge gap, a sparse tail and NULL keys.
+    ids = list(range(1000, 1600)) + [10**15 + i * 10**9 for i in range(50)] + [None, None]
+    rows = [(i, f"r{n}") for n, i in enumerate(ids)]
+    url = derby(spark, rows, "k BIGINT, txt STRING", "b")
+    plain = partitioned_scan(spark, url, "b", "k", rows_per_partition=100, quoted_key='"k"')
+    balanced = partitioned_scan(spark, url, "b", "k", rows_per_partition=100, quoted_key='"k"',
+                                balance=True, buckets=50)
+    want = multiset(spark.createDataFrame(rows, "k BIGINT, txt STRING"))
+    assert multiset(plain) == want and multiset(balanced) == want
+    sizes = [r["n"] for r in balanced.groupBy(F.spark_partition_id().alias("p")).agg(
+        F.count(F.lit(1)).alias("n")).collect()]
+    plain_sizes = [r["n"] for r in plain.groupBy(F.spark_partition_id().alias("p")).agg(
+        F.count(F.lit(1)).alias("n")).collect()]
+    assert max(plain_sizes) >= 600          # the stride puts the hot range in one task
+    assert max(sizes) <= 250 and len(sizes) >= 5
