@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from docfill.operators import classify_changes, combine_feeds, lookup_join, upsert_by_key, with_batches
 from docfill.plans.ledger import refunded_pay_nos
 from docfill.plans.payments import payment_feed
-from docfill.plans.topups import Feed, topup_feed
+from docfill.plans.documents import Feed
+from docfill.plans.topups import topup_feed
 from docfill.sinks.bulk import to_documents
 from docfill.schemas import (
     BAD_AMOUNT,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docfill.functions import as_text, epoch_millis, strict_long
 from docfill.operators import filter_equals, latest_per_key, reject_reason
-from docfill.plans.topups import Feed, invoice_fields
+from docfill.plans.documents import Feed, invoice_fields
 from docfill.schemas import (
     BAD_AMOUNT,
     BAD_TIME,

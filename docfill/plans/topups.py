@@ -8,8 +8,6 @@ amount, set unconvertible rows aside, and emit one document per payment.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +15,13 @@ from docfill.functions import as_text, epoch_millis, strict_long
 from docfill.operators import lookup_join, reject_reason, require_key
 from docfill.plans.directory import wallet_owners
 from docfill.plans.ledger import eligible_topups
+from docfill.plans.documents import Feed, invoice_fields
 from docfill.schemas import (
     BAD_AMOUNT,
     BAD_TIME,
-    COST_TYPE_SERVICE_FEE,
     DEFAULT_ZONE,
-    DOCUMENT_VERSION,
     FORM_LEDGER,
     INVOICE_FIELDS,
-    STATUS_AWAITING_INVOICE,
 )
 
 # The ledger columns the top-up job reads from a payment's first row.
@@ -33,31 +29,6 @@ FIRST_ROW_COLUMNS = ["id", "pay_no", "wallet_no", "amount", "booked_time",
                      "pay_status", "operate_type", "operate_des"]
 
 
-class Feed(NamedTuple):
-    """One invoice feed: rows that reached conversion (with a NULL or set
-    ``reason``), the resulting documents and the rejected rows."""
-    candidates: DataFrame
-    documents: DataFrame
-    rejects: DataFrame
-
-
-def invoice_fields(doc_id, user_id, cost, pay_time, trade_no, form: str) -> list:
-    """The invoice document columns in collection order, with the constant
-    fields of a new document."""
-    return [
-        doc_id.alias("doc_id"),
-        F.lit(None).cast("string").alias("applicationId"),
-        user_id.alias("userId"),
-        cost.alias("costCount"),
-        F.lit(COST_TYPE_SERVICE_FEE).cast("int").alias("costType"),
-        pay_time.alias("payTime"),
-        trade_no.alias("tradeNo"),
-        F.lit(STATUS_AWAITING_INVOICE).cast("int").alias("status"),
-        F.lit(form).alias("form"),
-        F.lit(DOCUMENT_VERSION).alias("version"),
-    ]
-
-
 def accepted_with_owner(ledger: DataFrame, users: DataFrame,
                         hot_key_rows: int | None = None) -> DataFrame:
     """Accepted top-ups with a usable payment number, each joined to its

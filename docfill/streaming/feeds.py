@@ -33,7 +33,8 @@ from docfill.plans.directory import wallet_owners
 from docfill.plans.invoices import invoice_backfill
 from docfill.plans.ledger import is_first_top_up, payment_groups
 from docfill.plans.payments import payment_feed
-from docfill.plans.topups import FIRST_ROW_COLUMNS, invoice_fields
+from docfill.plans.documents import invoice_fields
+from docfill.plans.topups import FIRST_ROW_COLUMNS
 from docfill.schemas import (
     BAD_AMOUNT,
     BAD_TIME,
