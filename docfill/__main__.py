@@ -21,7 +21,7 @@ import sys
 
 from docfill.backfill import RejectedRows, run_directory_backfill, run_invoice_backfill
 from docfill.plans import directory, invoices
-from docfill.schemas import DEFAULT_ZONE, FORM_LEDGER, FORM_PAYMENT
+from docfill.schemas import DEFAULT_ZONE, FORM_LEDGER, FORM_PAYMENT, INVOICE_INDEX, WALLET_USER_INDEX
 from docfill.session import build_session
 from docfill.sinks.bulk import HttpTransport, deliver, write_bulk_files
 
@@ -81,7 +81,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.deliver_to:
         hosts = args.deliver_to.split(",")
         password = os.environ.get(args.password_env) if args.password_env else None
-        refused = deliver(requests, lambda: HttpTransport(hosts, args.user, password))
+        index = WALLET_USER_INDEX if args.table == "user_account" else INVOICE_INDEX
+        refused = deliver(requests, lambda: HttpTransport(hosts, args.user, password), indices=[index])
         print(f"refused documents: {refused.count()}")
     print(json.dumps({"snapshot": report.snapshot, "rows": report.rows_written,
                       "quarantine": report.quarantine,

@@ -52,10 +52,11 @@ def to_documents(df: DataFrame, index: str, id_col: str = "doc_id",
 
 
 def bulk_write(documents: DataFrame, transport_factory: Callable[[], "Transport"],
-               batch_size: int = BATCH_SIZE, retries: int = 3, backoff: float = 1.0) -> DataFrame:
+               batch_size: int = BATCH_SIZE, retries: int = 3, backoff: float = 1.0,
+               indices: Sequence[str] | None = None) -> DataFrame:
     """Number ``documents`` (from :func:`to_documents`) into batches of at
     most ``batch_size`` and deliver them; returns the refused documents."""
-    return deliver(with_batches(documents, batch_size), transport_factory, retries, backoff)
+    return deliver(with_batches(documents, batch_size), transport_factory, retries, backoff, indices)
 
 
 def action_line(index_col: str = "_index", id_col: str = "_id"):
@@ -173,11 +174,14 @@ def _send_batch(transport: Transport, rows: pd.DataFrame, retries: int,
 
 
 def deliver(requests: DataFrame, transport_factory: Callable[[], Transport],
-            retries: int = 3, backoff: float = 1.0) -> DataFrame:
+            retries: int = 3, backoff: float = 1.0,
+            indices: Sequence[str] | None = None) -> DataFrame:
     """Send every batch and return the refused documents (lazy; runs when the
-    result is written or counted). Indices are created first, once, by the
-    Spark driver; the factory runs on the executors."""
-    indices = [r["_index"] for r in requests.select("_index").distinct().collect()]
+    result is written or counted). The ``indices`` the requests target (found
+    by a pass over them when not given) are created first, once, by the Spark
+    driver; the factory runs on the executors."""
+    if indices is None:
+        indices = [r["_index"] for r in requests.select("_index").distinct().collect()]
     setup = transport_factory()
     for index in indices:
         setup.ensure_index(index)
