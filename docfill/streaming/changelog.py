@@ -7,10 +7,16 @@ The state is, per key, the change of the highest batch id. A batch replayed
 after a restart appends the same changes again, which leaves the state
 unchanged, so the sink is idempotent and a restart neither loses nor repeats
 a change.
+
+:func:`compact` keeps reads cheap for long-running streams: it writes the
+state through the latest batch as a base snapshot (deleted keys left out),
+and later reads combine that base with the log entries of newer batches
+only; Parquet statistics on the batch id skip the older log files.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -65,17 +71,51 @@ def run_to_end(stream: DataFrame, log_path: str, checkpoint: str, output_mode: s
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def log_state(spark: SparkSession, log_path: str, schema: T.StructType, key: str,
-              columns: Sequence[str]) -> DataFrame:
-    """Per key, the latest change (``op`` plus ``columns``)."""
-    full = T.StructType(list(schema.fields) + [T.StructField("_batch", T.LongType())])
+def _read_log(spark: SparkSession, log_path: str, full: T.StructType) -> DataFrame:
     try:
-        log = spark.read.schema(full).parquet(log_path)
+        return spark.read.schema(full).parquet(log_path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
-        log = spark.createDataFrame([], full)
+        return spark.createDataFrame([], full)
+
+
+def _base(spark: SparkSession, log_path: str, full: T.StructType) -> tuple[DataFrame | None, int]:
+    from docfill.sinks.snapshots import current_snapshot
+    folder = current_snapshot(spark, f"{log_path}_base")
+    if folder is None:
+        return None, -1
+    through = int(re.search(r"through-(\d+)-", folder).group(1))
+    return spark.read.schema(full).parquet(folder), through
+
+
+def log_state(spark: SparkSession, log_path: str, schema: T.StructType, key: str,
+              columns: Sequence[str]) -> DataFrame:
+    """Per key, the latest change (``op`` plus ``columns``)."""
+    full = T.StructType(list(schema.fields) + [T.StructField("_batch", T.LongType())])
+    log = _read_log(spark, log_path, full)
+    base, through = _base(spark, log_path, full)
+    if base is not None:
+        log = base.unionByName(log.where(F.col("_batch") > through))
     cols = [c for c in columns if c not in (key, "op")]
     latest = log.groupBy(key).agg(
-        F.max_by(F.struct(F.col("op"), *[F.col(c) for c in cols]), F.col("_batch")).alias("_c"))
-    return latest.select(key, F.col("_c.op").alias("op"), *[F.col("_c")[c].alias(c) for c in cols])
+        F.max_by(F.struct(F.col("op"), F.col("_batch"), *[F.col(c) for c in cols]),
+                 F.col("_batch")).alias("_c"))
+    return latest.select(key, F.col("_c.op").alias("op"), F.col("_c._batch").alias("_batch"),
+                         *[F.col("_c")[c].alias(c) for c in cols])
+
+
+def compact(spark: SparkSession, log_path: str, schema: T.StructType, key: str,
+            columns: Sequence[str]) -> int | None:
+    """Write the state through the latest logged batch as the log's base;
+    returns that batch id (None for an empty log). Nothing is deleted."""
+    full = T.StructType(list(schema.fields) + [T.StructField("_batch", T.LongType())])
+    latest_batch = _read_log(spark, log_path, full).agg(F.max("_batch")).first()[0]
+    if latest_batch is None:
+        return None
+    from docfill.sinks.snapshots import write_snapshot
+    # Keys changed by a batch appended meanwhile are left to the log.
+    state = log_state(spark, log_path, schema, key, columns).where(
+        (F.col("op") != DELETE) & (F.col("_batch") <= latest_batch)).select(*[f.name for f in full.fields])
+    write_snapshot(state, f"{log_path}_base", label=f"through-{latest_batch:012d}")
+    return latest_batch

@@ -45,7 +45,15 @@ from docfill.schemas import (
     REJECTS,
 )
 from docfill.session import materialize
-from docfill.streaming.changelog import DELETE, REJECT, UPSERT, log_state, run_to_end, work_folder
+from docfill.streaming.changelog import (
+    DELETE,
+    REJECT,
+    UPSERT,
+    compact,
+    log_state,
+    run_to_end,
+    work_folder,
+)
 
 _DOC_LOG = T.StructType(list(INVOICE.fields) + [T.StructField("op", T.StringType())])
 _REJECT_LOG = T.StructType(list(REJECTS.fields) + [T.StructField("op", T.StringType())])
@@ -88,6 +96,12 @@ def payment_rejects(spark: SparkSession, state: StreamState) -> DataFrame:
     return rej.where(F.col("op") == REJECT).select("form", "source_id", "reason")
 
 
+def compact_payments(spark: SparkSession, state: StreamState) -> None:
+    """Compact the payment feed's logs (see ``changelog.compact``)."""
+    compact(spark, state.documents_log, _DOC_LOG, "doc_id", INVOICE_FIELDS)
+    compact(spark, state.rejects_log, _REJECT_LOG, "source_id", ["form", "source_id", "reason"])
+
+
 # --- top-ups ----------------------------------------------------------------
 
 def topup_decisions(groups: DataFrame, owners: DataFrame, zone: str, dtypes: dict) -> DataFrame:
@@ -132,6 +146,11 @@ def topup_state(spark: SparkSession, state: StreamState) -> DataFrame:
                      [f.name for f in _TOPUP_LOG.fields])
 
 
+def compact_topups(spark: SparkSession, state: StreamState) -> None:
+    """Compact the top-up feed's log (see ``changelog.compact``)."""
+    compact(spark, state.documents_log, _TOPUP_LOG, "pay_no", [f.name for f in _TOPUP_LOG.fields])
+
+
 def topup_documents(spark: SparkSession, state: StreamState) -> DataFrame:
     return topup_state(spark, state).where(F.col("op") == UPSERT).select(*INVOICE_FIELDS)
 

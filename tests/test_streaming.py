@@ -68,10 +68,13 @@ def test_restart_resumes_from_checkpoint(spark, tables, tmp_path):
         feeds.run_payment_stream(stream_source(spark, psrc, PAY_RECORD), pay)
 
     run()
+    feeds.compact_topups(spark, top)
+    feeds.compact_payments(spark, pay)
     spill(rest, lsrc, 3, F.col("id"))
     spill(payments.where(F.col("id") % 3 != 0), psrc, 2, F.col("id"))
     run()
     run()  # nothing new: changes nothing
+    feeds.compact_topups(spark, top)
     start = read_table(spark, folder, "invoice_index")
     state = feeds.collection_state(spark, start, top, pay)
     assert rows(state) == rows(jobs.invoice_backfill(spark, folder))
