@@ -110,7 +110,11 @@ def topup_decisions(groups: DataFrame, owners: DataFrame, zone: str, dtypes: dic
     ``groups`` holds one row per touched payment number with its lowest-id
     row so far and the refund flag; ``owners`` one row per wallet number.
     """
-    with_owner = groups.join(owners, "wallet_no", "left")
+    # Only the owners of the wallets this batch touched; the semi join can
+    # broadcast the touched wallets, so the owner table is scanned, not
+    # shuffled, in every batch.
+    touched = owners.join(groups.select("wallet_no").distinct(), "wallet_no", "left_semi")
+    with_owner = groups.join(touched, "wallet_no", "left")
     accepted = ~F.col("_refunded") & F.coalesce(is_first_top_up(), F.lit(False)) & F.col("owner_id").isNotNull()
     pay_time = epoch_millis("booked_time", dtypes["booked_time"], zone)
     cost = strict_long("amount", dtypes["amount"])
