@@ -1,5 +1,31 @@
 """Sources: Parquet tables with declared schemas, and JDBC extracts."""
 
-from docfill.sources.tables import SchemaMismatch, check_schema, read_collection, read_table
+from docfill.sources.jdbc import (
+    KeyBounds,
+    balanced_boundaries,
+    extract_table,
+    jdbc_scan,
+    key_bounds,
+    partitioned_scan,
+)
+from docfill.sources.tables import (
+    SchemaMismatch,
+    check_schema,
+    read_collection,
+    read_source,
+    read_table,
+)
 
-__all__ = ["SchemaMismatch", "check_schema", "read_collection", "read_table"]
+__all__ = [
+    "KeyBounds",
+    "SchemaMismatch",
+    "balanced_boundaries",
+    "check_schema",
+    "extract_table",
+    "jdbc_scan",
+    "key_bounds",
+    "partitioned_scan",
+    "read_collection",
+    "read_source",
+    "read_table",
+]
