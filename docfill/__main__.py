@@ -10,6 +10,12 @@ The job is chosen by the source table it backfills from:
 Each run upserts into a collection snapshot folder, sets rejected rows aside
 in a quarantine folder, and can also write bulk request files or deliver the
 documents to a search service.
+
+With ``--stream`` the invoice feeds run continuously instead: new Parquet
+files arriving in ``--sources/<table>/`` (or, with ``--flat``, files named
+``<table>*`` directly in ``--sources``) are processed every ``--every``
+interval into the feeds' change logs under ``--state``, resuming from their
+checkpoints after a stop (read the collection with ``docfill.streaming.feeds``).
 """
 
 from __future__ import annotations
@@ -49,12 +55,51 @@ def parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--deliver-to", help="comma-separated host:port list of a search service")
     p.add_argument("--user", help="user for the search service")
     p.add_argument("--password-env", help="environment variable holding the password")
+    p.add_argument("--stream", action="store_true", help="run the invoice feeds continuously")
+    p.add_argument("--every", default="1 minute", help="micro-batch interval with --stream")
+    p.add_argument("--state", help="folder of the feeds' logs and checkpoints with --stream")
+    p.add_argument("--users", help="location of user_account with --stream (default: --sources)")
+    p.add_argument("--flat", action="store_true",
+                   help="with --stream, the tables' files lie directly in --sources")
     return p.parse_args(argv)
 
 
+def run_streams(spark, args) -> int:
+    from docfill.schemas import TABLES
+    from docfill.sources.tables import read_source
+    from docfill.streaming import feeds
+    from docfill.streaming.changelog import stream_source
+
+    base = (args.state or f"{args.collection.rstrip('/')}_stream").rstrip("/")
+    root = args.sources.rstrip("/")
+
+    def arriving(name):
+        if args.flat:
+            return stream_source(spark, root, TABLES[name], file_glob=f"{name}*")
+        return stream_source(spark, f"{root}/{name}", TABLES[name])
+
+    queries = []
+    if args.table in ("pay_record", "invoice"):
+        payments = arriving("pay_record")
+        queries += feeds.start_payment_stream(payments, feeds.state_at(f"{base}/payments"),
+                                              args.zone, every=args.every)
+    if args.table in ("wallet_account_record", "invoice"):
+        ledger = arriving("wallet_account_record")
+        users = read_source(spark, args.users or root, "user_account")
+        queries.append(feeds.start_topup_stream(ledger, users, feeds.state_at(f"{base}/topups"),
+                                                args.zone, every=args.every))
+    if not queries:
+        print("--stream runs the invoice feeds only", file=sys.stderr)
+        return 2
+    spark.streams.awaitAnyTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     args = parse(sys.argv[1:] if argv is None else argv)
     spark = build_session(app_name=f"docfill-{args.table}")
+    if args.stream:
+        return run_streams(spark, args)
     jdbc = dict(opt.split("=", 1) for opt in args.jdbc_option)
     if args.jdbc_user:
         jdbc["user"] = args.jdbc_user

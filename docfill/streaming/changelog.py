@@ -22,6 +22,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,14 +59,23 @@ def appender(log_path: str, transform: Callable[[DataFrame], DataFrame] | None =
     return write
 
 
+def start(stream: DataFrame, log_path: str, checkpoint: str, output_mode: str,
+          transform: Callable[[DataFrame], DataFrame] | None = None,
+          every: str | None = None) -> StreamingQuery:
+    """Start appending the stream's changes to the log: a micro-batch
+    ``every`` interval (e.g. "1 minute"), or, without one, everything
+    available now and then stop."""
+    writer = (stream.writeStream.outputMode(output_mode)
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(appender(log_path, transform)))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def run_to_end(stream: DataFrame, log_path: str, checkpoint: str, output_mode: str,
                transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Process everything available now, then stop."""
-    query = (stream.writeStream.outputMode(output_mode)
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(appender(log_path, transform))
-             .trigger(availableNow=True)
-             .start())
+    query = start(stream, log_path, checkpoint, output_mode, transform)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream failed: {query.exception()}")

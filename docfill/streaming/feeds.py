@@ -26,6 +26,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from docfill.functions import as_text, epoch_millis, strict_long
 from docfill.operators import combine_feeds, reject_reason, require_key
@@ -52,6 +53,7 @@ from docfill.streaming.changelog import (
     compact,
     log_state,
     run_to_end,
+    start,
     work_folder,
 )
 
@@ -70,13 +72,32 @@ class StreamState(NamedTuple):
     checkpoints: str
 
 
-def new_state(spark: SparkSession, prefix: str) -> StreamState:
-    base = work_folder(spark, prefix)
+def state_at(base: str) -> StreamState:
+    """The logs and checkpoints of one feed under the folder ``base``; the
+    same folder resumes the feed where it stopped."""
+    base = base.rstrip("/")
     return StreamState(f"{base}/documents", f"{base}/rejects", f"{base}/checkpoints")
 
 
+def new_state(spark: SparkSession, prefix: str) -> StreamState:
+    """A fresh feed state under the session's checkpoint folder."""
+    return state_at(work_folder(spark, prefix))
+
+
 # --- payments ---------------------------------------------------------------
 
+def start_payment_stream(payments: DataFrame, state: StreamState, zone: str = DEFAULT_ZONE,
+                         every: str | None = None) -> list[StreamingQuery]:
+    """Start the payment feed: documents and rejects, each its own query."""
+    feed = payment_feed(payments, zone)
+    return [
+        start(feed.documents.withColumn("op", F.lit(UPSERT)), state.documents_log,
+              f"{state.checkpoints}/documents", "update", every=every),
+        start(feed.rejects.withColumn("op", F.lit(REJECT)), state.rejects_log,
+              f"{state.checkpoints}/rejects", "append", every=every),
+    ]
+
+
 def run_payment_stream(payments: DataFrame, state: StreamState, zone: str = DEFAULT_ZONE) -> None:
     """Process every available payment row into the feed's logs."""
     feed = payment_feed(payments, zone)
@@ -133,16 +154,29 @@ def topup_decisions(groups: DataFrame, owners: DataFrame, zone: str, dtypes: dic
     return typed.select("pay_no", op.alias("op"), *fields[1:], fields[0], "source_id", "reason")
 
 
-def run_topup_stream(ledger: DataFrame, users: DataFrame, state: StreamState,
-                     zone: str = DEFAULT_ZONE) -> None:
-    """Process every available ledger row into the feed's log. ``users`` is
-    a static table read whole."""
+def _topup_parts(ledger: DataFrame, users: DataFrame, zone: str):
     dtypes = {f.name: f.dataType for f in ledger.schema.fields}
     # The user table is static: resolve wallet owners once, not per batch.
     owners = materialize(wallet_owners(users).select("wallet_no", "owner_id"))
     groups = payment_groups(require_key(ledger, "pay_no"), FIRST_ROW_COLUMNS)
+    return groups, (lambda batch: topup_decisions(batch, owners, zone, dtypes))
+
+
+def start_topup_stream(ledger: DataFrame, users: DataFrame, state: StreamState,
+                       zone: str = DEFAULT_ZONE, every: str | None = None) -> StreamingQuery:
+    """Start the top-up feed. ``users`` is a static table read whole."""
+    groups, decide = _topup_parts(ledger, users, zone)
+    return start(groups, state.documents_log, f"{state.checkpoints}/documents", "update",
+                 transform=decide, every=every)
+
+
+def run_topup_stream(ledger: DataFrame, users: DataFrame, state: StreamState,
+                     zone: str = DEFAULT_ZONE) -> None:
+    """Process every available ledger row into the feed's log. ``users`` is
+    a static table read whole."""
+    groups, decide = _topup_parts(ledger, users, zone)
     run_to_end(groups, state.documents_log, f"{state.checkpoints}/documents", "update",
-               transform=lambda batch: topup_decisions(batch, owners, zone, dtypes))
+               transform=decide)
 
 
 def topup_state(spark: SparkSession, state: StreamState) -> DataFrame:

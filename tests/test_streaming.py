@@ -78,3 +78,21 @@ def test_restart_resumes_from_checkpoint(spark, tables, tmp_path):
     start = read_table(spark, folder, "invoice_index")
     state = feeds.collection_state(spark, start, top, pay)
     assert rows(state) == rows(jobs.invoice_backfill(spark, folder))
+
+
+def test_continuous_trigger(spark, tables, tmp_path):
+    folder, _, payments = tables
+    src = str(tmp_path / "pay")
+    spill(payments.where(F.col("id") % 2 == 0), src, 2, F.col("id"))
+    state = feeds.state_at(str(tmp_path / "state"))
+    queries = feeds.start_payment_stream(stream_source(spark, src, PAY_RECORD), state, every="1 second")
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        spill(payments.where(F.col("id") % 2 == 1), src, 2, F.col("id"))
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    assert rows(feeds.payment_documents(spark, state)) == rows(jobs.payment_invoices(spark, folder))
