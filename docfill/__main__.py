@@ -55,6 +55,9 @@ def parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--deliver-to", help="comma-separated host:port list of a search service")
     p.add_argument("--user", help="user for the search service")
     p.add_argument("--password-env", help="environment variable holding the password")
+    p.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
+                   help="Spark setting for the session (repeatable); for --stream, "
+                        "spark.sql.shuffle.partitions fixes the state partitions at the first run")
     p.add_argument("--stream", action="store_true", help="run the invoice feeds continuously")
     p.add_argument("--every", default="1 minute", help="micro-batch interval with --stream")
     p.add_argument("--state", help="folder of the feeds' logs and checkpoints with --stream")
@@ -97,7 +100,8 @@ def run_streams(spark, args) -> int:
 
 def main(argv: list[str] | None = None) -> int:
     args = parse(sys.argv[1:] if argv is None else argv)
-    spark = build_session(app_name=f"docfill-{args.table}")
+    spark = build_session(app_name=f"docfill-{args.table}",
+                          conf=dict(opt.split("=", 1) for opt in args.conf))
     if args.stream:
         return run_streams(spark, args)
     jdbc = dict(opt.split("=", 1) for opt in args.jdbc_option)
