@@ -70,3 +70,49 @@ def test_text_epoch_millis_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t STRING")
     got = [r[0] for r in df.select(text_epoch_millis("t")).collect()]
     assert got == [python_millis(v) for v in values]
+
+
+keys = st.one_of(st.none(), st.sampled_from(["", "a", "a ", "hot", "b", "ß", "x"]))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(keys, st.integers(0, 3)), min_size=0, max_size=60),
+       st.lists(st.tuples(keys, st.integers(0, 9)), min_size=0, max_size=12),
+       st.sampled_from(["inner", "left", "left_anti", "left_semi"]),
+       st.integers(1, 6), st.integers(1, 5))
+def test_salted_join_equals_plain_join(spark, facts, dims, how, hot_rows, salts):
+    from docfill.operators import lookup_join
+    f = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(facts)], "id BIGINT, key STRING, v INT")
+    d = spark.createDataFrame(dims, "key STRING, attr INT")
+    plain = sorted(map(tuple, lookup_join(f, d, "key", how).collect()), key=repr)
+    salted = sorted(map(tuple, lookup_join(f, d, "key", how, spread_by=["id"], hot_key_rows=hot_rows,
+                                           salts=salts).collect()), key=repr)
+    assert salted == plain
+
+
+@SETTINGS
+@given(st.integers(0, 300), st.integers(1, 40), st.integers(1, 7))
+def test_batches_and_positions(spark, n, size, parts):
+    from collections import Counter
+
+    from docfill.operators import with_batches, with_global_position
+    df = spark.range(0, n, numPartitions=parts)
+    counts = Counter(r["batch"] for r in with_batches(df, size).collect())
+    assert sum(counts.values()) == n
+    assert all(0 < c <= size for c in counts.values())
+    assert sorted(counts) == list(range(len(counts)))
+    positions = sorted((r["position"], r["id"]) for r in with_global_position(df, ["id"]).collect())
+    assert positions == [(i, i) for i in range(n)]
+
+
+@SETTINGS
+@given(st.dictionaries(st.sampled_from(list("abcdefgh")), st.integers(0, 5), max_size=8),
+       st.dictionaries(st.sampled_from(list("abcdefgh")), st.integers(0, 5), max_size=8))
+def test_upsert_laws(spark, current, updates):
+    from docfill.operators import upsert_by_key
+    cur = spark.createDataFrame(list(current.items()), "doc_id STRING, v INT")
+    upd = spark.createDataFrame(list(updates.items()), "doc_id STRING, v INT")
+    once = upsert_by_key(cur, upd)
+    got = dict(map(tuple, once.collect()))
+    assert got == {**current, **updates}
+    assert dict(map(tuple, upsert_by_key(once, upd).collect())) == got
