@@ -1,7 +1,8 @@
 """Ready-to-run jobs, each taking a session and the location of the source
 tables and returning a lazy DataFrame. The location is a folder holding
 ``<table>.parquet`` files, or a ``jdbc:`` URL of the database holding the
-source tables (the current collections are always read from the folder).
+tables (source tables are then extracted in balanced key ranges, current
+collections read as tables).
 
 Settings read from the session:
 
@@ -10,6 +11,10 @@ Settings read from the session:
   is spread over several tasks (default 2,000,000; ``off`` disables it).
 * ``spark.checkpoint.dir`` - shared folder used to cut lineage, needed by the
   jobs that number pages or batches.
+* ``spark.docfill.jdbcQuote`` - identifier quote for the key-bounds queries
+  of a ``jdbc:`` location (default none), and ``spark.docfill.jdbc.<option>``
+  - JDBC reader options (credentials are better given in the runner API or
+  the URL than in session settings).
 """
 
 from __future__ import annotations
@@ -43,16 +48,30 @@ def _hot_rows(spark: SparkSession, *sources: DataFrame) -> int | None:
     return threshold
 
 
+_JDBC_PREFIX = "spark.docfill.jdbc."
+
+
+def _jdbc_options(spark: SparkSession) -> dict[str, str]:
+    return {k[len(_JDBC_PREFIX):]: v for k, v in spark.conf.getAll.items() if k.startswith(_JDBC_PREFIX)}
+
+
+def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    if not folder.startswith("jdbc:"):
+        return read_source(spark, folder, name)
+    return read_source(spark, folder, name, _jdbc_options(spark),
+                       spark.conf.get("spark.docfill.jdbcQuote", ""))
+
+
 def _users(spark, folder):
-    return read_source(spark, folder, "user_account")
+    return _read(spark, folder, "user_account")
 
 
 def _ledger(spark, folder):
-    return read_source(spark, folder, "wallet_account_record")
+    return _read(spark, folder, "wallet_account_record")
 
 
 def _payments(spark, folder):
-    return read_source(spark, folder, "pay_record")
+    return _read(spark, folder, "pay_record")
 
 
 def _feeds(spark, folder) -> invoices.InvoiceFeeds:
@@ -62,11 +81,11 @@ def _feeds(spark, folder) -> invoices.InvoiceFeeds:
 
 
 def _invoice_state(spark, folder) -> DataFrame:
-    return read_collection(spark, folder, "invoice_index")
+    return read_collection(spark, folder, "invoice_index", jdbc_options=_jdbc_options(spark))
 
 
 def _directory_state(spark, folder) -> DataFrame:
-    return read_collection(spark, folder, "wallet_user_index")
+    return read_collection(spark, folder, "wallet_user_index", jdbc_options=_jdbc_options(spark))
 
 
 # --- the three document jobs ------------------------------------------------

@@ -49,9 +49,16 @@ def read_table(spark: SparkSession, folder: str, name: str,
 
 
 def read_collection(spark: SparkSession, folder: str, name: str,
-                    schema: T.StructType | None = None) -> DataFrame:
-    """Read a stored collection; a missing one is an empty collection."""
+                    schema: T.StructType | None = None,
+                    jdbc_options: Mapping[str, str] | None = None) -> DataFrame:
+    """Read a stored collection; a missing one is an empty collection. With
+    a ``jdbc:`` location the collection is read as a database table."""
     declared = schema or TABLES[name]
+    if folder.startswith("jdbc:"):
+        from docfill.sources.jdbc import jdbc_scan
+        df = jdbc_scan(spark, folder, table=name, options=jdbc_options)
+        check_schema(df.schema, declared, name)
+        return df.select(*[f.name for f in declared.fields])
     try:
         return read_table(spark, folder, name, declared)
     except AnalysisException as err:

@@ -78,3 +78,24 @@ def test_balanced_scan_follows_the_data(spark):
         F.count(F.lit(1)).alias("n")).collect()]
     assert max(plain_sizes) >= 600          # the stride puts the hot range in one task
     assert max(sizes) <= 250 and len(sizes) >= 5
+
+
+def test_jobs_read_from_a_database(spark, data_dir):
+    from docfill import jobs
+    from docfill.sources.tables import read_table
+    folder = f"{data_dir}/sf0.001"
+    url = f"jdbc:derby:memory:jobs{uuid.uuid4().hex[:8]};create=true"
+    for name in ("user_account", "wallet_account_record", "pay_record", "invoice_index"):
+        read_table(spark, folder, name).write.format("jdbc").option("url", url).option("dbtable", name).save()
+    # Derby keeps Spark's text as CLOB, which its WHERE clauses cannot compare,
+    # and Spark created its columns with quoted lower-case names.
+    spark.conf.set("spark.docfill.jdbc.pushDownPredicate", "false")
+    spark.conf.set("spark.docfill.jdbcQuote", '"')
+    try:
+        from_db = jobs.payment_invoices(spark, url)
+        from_files = jobs.payment_invoices(spark, folder)
+        assert multiset(from_db) == multiset(from_files)
+        assert jobs.invoice_backfill(spark, url).count() == jobs.invoice_backfill(spark, folder).count()
+    finally:
+        spark.conf.unset("spark.docfill.jdbc.pushDownPredicate")
+        spark.conf.unset("spark.docfill.jdbcQuote")
