@@ -123,7 +123,11 @@ class HttpTransport:
             raise RuntimeError(f"checking index {index} failed with HTTP {status}")
 
     def bulk(self, body: str) -> dict:
-        status, payload = self._request("POST", "/_bulk", body.encode("utf-8"), "application/x-ndjson")
+        try:
+            status, payload = self._request("POST", "/_bulk", body.encode("utf-8"), "application/x-ndjson")
+        except (urllib.error.URLError, TimeoutError, ConnectionError):
+            # network trouble (refused, reset, timed out) is retried like a 503
+            return {"errors": True, "status": 503}
         if status in TRANSIENT:
             return {"errors": True, "status": status}
         if status >= 300:

@@ -102,3 +102,10 @@ def test_to_documents_and_bulk_write(spark, tmp_path):
                          batch_size=1, backoff=0).collect()
     assert [r["_id"] for r in refused] == ["2"]
     assert recorded(log)[0] == [1, 1]
+
+
+def test_http_transport_treats_network_errors_as_transient():
+    from docfill.sinks.bulk import HttpTransport
+    # port 9 on localhost has no listener here, so the connection is refused
+    transport = HttpTransport(["127.0.0.1:9"], timeout=2)
+    assert transport.bulk('{"index":{"_index":"i","_id":"1"}}\n{}\n') == {"errors": True, "status": 503}
