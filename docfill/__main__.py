@@ -30,6 +30,7 @@ from docfill.plans import directory, invoices
 from docfill.schemas import DEFAULT_ZONE, FORM_LEDGER, FORM_PAYMENT, INVOICE_INDEX, WALLET_USER_INDEX
 from docfill.session import build_session
 from docfill.sinks.bulk import HttpTransport, deliver, write_bulk_files
+from docfill.sinks.snapshots import write_snapshot
 
 JOBS = ("user_account", "wallet_account_record", "pay_record", "invoice")
 
@@ -132,9 +133,13 @@ def main(argv: list[str] | None = None) -> int:
         password = os.environ.get(args.password_env) if args.password_env else None
         index = WALLET_USER_INDEX if args.table == "user_account" else INVOICE_INDEX
         refused = deliver(requests, lambda: HttpTransport(hosts, args.user, password), indices=[index])
-        print(f"refused documents: {refused.count()}")
+        # One action sends everything; the refused documents land beside the collection.
+        refused_at = write_snapshot(refused, f"{args.collection.rstrip('/')}_refused")
+        delivery = {"refused": refused_at, "refused_documents": spark.read.parquet(refused_at).count()}
+    else:
+        delivery = None
     print(json.dumps({"snapshot": report.snapshot, "rows": report.rows_written,
-                      "quarantine": report.quarantine,
+                      "quarantine": report.quarantine, "delivery": delivery,
                       "feeds": {k: vars(v) for k, v in report.feeds.items()}}))
     return 0
 
