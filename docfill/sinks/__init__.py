@@ -8,7 +8,7 @@ from docfill.sinks.bulk import (
     to_documents,
     write_bulk_files,
 )
-from docfill.sinks.snapshots import current_snapshot, read_current, write_snapshot
+from docfill.sinks.snapshots import current_snapshot, read_current, rollback, snapshots, write_snapshot
 
 __all__ = ["HttpTransport", "bulk_lines", "bulk_write", "current_snapshot", "deliver", "read_current",
-           "to_documents", "write_bulk_files", "write_snapshot"]
+           "rollback", "snapshots", "to_documents", "write_bulk_files", "write_snapshot"]

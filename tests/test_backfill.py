@@ -95,3 +95,16 @@ def test_backfill_from_a_database_equals_parquet(spark, data_dir, tmp_path):
     run_directory_backfill(spark, url, str(tmp_path / "dir"), jdbc_options=options, quote='"')
     assert rows(read_current(spark, str(tmp_path / "dir"), WALLET_USER)) == \
         rows(jobs.wallet_directory(spark, folder))
+
+
+def test_rollback_makes_an_earlier_snapshot_current(spark, tmp_path):
+    from docfill.sinks.snapshots import rollback, snapshots
+    root = str(tmp_path / "c")
+    first = write_snapshot(spark.createDataFrame([("1", "a", "w")], WALLET_USER), root)
+    write_snapshot(spark.createDataFrame([("2", "b", "w")], WALLET_USER), root)
+    assert [folder for _, folder in snapshots(spark, root)][0] == first
+    rollback(spark, root, first)
+    assert current_snapshot(spark, root) == first
+    assert rows(read_current(spark, root, WALLET_USER)) == [("1", "a", "w")]
+    with pytest.raises(ValueError):
+        rollback(spark, root, str(tmp_path / "c" / "not-a-snapshot"))
