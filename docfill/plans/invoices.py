@@ -70,12 +70,16 @@ def id_clashes(feeds: InvoiceFeeds) -> DataFrame:
 
 
 def feed_summary(feeds: InvoiceFeeds) -> DataFrame:
-    """Per feed: candidates, rejects per reason and resulting documents."""
+    """Per feed: candidates, rejects per reason and resulting documents.
+
+    Copies of a source row are removed once (combined map-side) and the rows
+    then counted plainly, instead of three distinct counts over the rows.
+    """
     def one(feed: Feed, form: str) -> DataFrame:
-        counts = feed.candidates.agg(
-            F.count_distinct("source_id").alias("candidates"),
-            F.count_distinct(F.when(F.col("reason") == BAD_TIME, F.col("source_id"))).alias("bad_time"),
-            F.count_distinct(F.when(F.col("reason") == BAD_AMOUNT, F.col("source_id"))).alias("bad_amount"),
+        counts = feed.candidates.dropDuplicates(["source_id"]).agg(
+            F.count(F.lit(1)).alias("candidates"),
+            F.count_if(F.col("reason") == BAD_TIME).alias("bad_time"),
+            F.count_if(F.col("reason") == BAD_AMOUNT).alias("bad_amount"),
         ).withColumn("form", F.lit(form))
         docs = feed.documents.agg(F.count(F.lit(1)).alias("documents")).withColumn("form", F.lit(form))
         return counts.join(docs, "form").select("form", "candidates", "bad_time", "bad_amount", "documents")
