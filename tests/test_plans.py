@@ -51,3 +51,14 @@ def test_hot_key_split_adds_a_salted_join(spark, data_dir, capsys):
         spark.conf.unset("spark.docfill.hotKeyRows")
     assert "_salt" in text
     assert re.search(r"TakeOrderedAndProject\nInput \[2\]: .*\nArguments: 1000,", text)
+
+
+BATCH_JOBS = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
+              and getattr(getattr(jobs, n), "__module__", "") == "docfill.jobs"
+              and not n.endswith("_stream") and n not in ("invoice_backfill_strict",)]
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_job_plans_a_cross_product(spark, data_dir, capsys, name):
+    text = plan_text(spark, getattr(jobs, name)(spark, f"{data_dir}/sf0.001"), capsys)
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
