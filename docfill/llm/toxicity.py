@@ -178,8 +178,11 @@ def symbol_counts(docs: DataFrame) -> dict[int, int]:
 
 
 def _logistic(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Coefficients of a lightly damped logistic regression, by Newton's method."""
+    """Coefficients of a lightly damped logistic regression, by Newton's method;
+    without positive labels, some that score everything near 0."""
     w = np.zeros(rows.shape[1])
+    if not labels.any():
+        return np.append(-30.0, w[1:])
     for _ in range(25):
         p = 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
         slope = rows.T @ (labels - p) - 0.1 * w
@@ -207,7 +210,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restorer = Restorer(sent.value)
         for batch in batches:
-            for toxic, texts in batch.groupby("toxic")["text"]:
+            # a few at a time, as a document has thousands of pieces
+            for (toxic, _), texts in batch.groupby(["toxic", np.arange(len(batch)) // 500])["text"]:
                 found, n = np.unique(np.concatenate([restorer.pieces(t) for t in texts]), return_counts=True)
                 yield pd.DataFrame({"piece": found, "toxic": n * int(toxic), "clean": n * (1 - int(toxic))})
 
