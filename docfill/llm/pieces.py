@@ -13,7 +13,6 @@ import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -31,8 +30,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2                        # model types
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6  # piece types
-BATCH_CHARS = 4_000_000                    # of text to encode at a time
-REMEMBERED_WORDS = 500_000                 # and their ids, before a task starts anew
+BATCH_CHARS = 2_000_000                    # of text to encode at a time
+REMEMBERED_WORDS = 200_000                 # and their ids, before a task starts anew
 CHECKED_WORDS = 1000                       # of each batch to compare with the original library
 
 
@@ -129,7 +128,7 @@ class Codec:
         self.tokenizer = self.model.tokenizer()
         self.original = sentencepiece.SentencePieceProcessor(model_proto=data)
         self.by_word = self.model.add_prefix and self.model.single_words()
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}      # ids as 32-bit numbers
         self.octets = [bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(SPACE, " ").encode()
                        for p, _, kind in self.model.pieces]
 
@@ -161,12 +160,12 @@ class Codec:
         prefix = SPACE if self.model.add_prefix else ""
         found = self.tokenizer.encode_batch_fast([prefix + w for w in new], add_special_tokens=False)
         self._verify(new[:CHECKED_WORDS], found)
-        self.known.update(zip(new, (e.ids for e in found), strict=True))
+        self.known.update(zip(new, (np.array(e.ids, np.int32).tobytes() for e in found), strict=True))
         ids = [self.known[w] for w in distinct]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, lengths.sum())
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.int32)
         word = coded.indices.to_numpy()
         size = lengths[word]
         ends = np.cumsum(size)
