@@ -47,8 +47,9 @@ def align(item: bytes, text: bytes, edits: int) -> tuple[int, int, int] | None:
     """The stretch of ``text`` with the fewest edits to ``item``: start, end,
     edits; None if it takes more than ``edits``. Only the band of diagonals
     that such an alignment can use is computed."""
+    text = bytes(edits) + text                      # letters missing at the start are aligned with these
     width = len(text) - len(item) + edits + 1
-    if width < 1:
+    if len(text) < len(item):
         return None
     letters = np.frombuffer(text.ljust(len(item) + width, b"\0"), dtype=np.uint8)
     ramp = np.arange(width) << 32                   # a cell holds its cost above the bits of its start
@@ -57,10 +58,10 @@ def align(item: bytes, text: bytes, edits: int) -> tuple[int, int, int] | None:
         changed = state + ((letters[i:i + width] != letter).astype(np.int64) << 32)
         changed[:-1] = np.minimum(changed[:-1], state[1:] + (1 << 32))
         state = np.minimum.accumulate(changed - ramp) + ramp
-    state = state[:max(0, len(text) - len(item)) + 1]
+    state = state[:len(text) - len(item) + 1]
     best = int(state.argmin())
     found, start = int(state[best]) >> 32, int(state[best]) & 0xFFFFFFFF
-    return (start, min(len(item) + best, len(text)), found) if found <= edits else None
+    return (max(0, start - edits), len(item) + best - edits, found) if found <= edits else None
 
 
 class PassageIndex:

@@ -30,7 +30,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2                        # model types
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6  # piece types
-BATCH_CHARS = 2_000_000                    # of text to encode at a time
+BATCH_CHARS = 1_000_000                    # of text to encode at a time
 REMEMBERED_WORDS = 200_000                 # and their ids, before a task starts anew
 CHECKED_WORDS = 1000                       # of each batch to compare with the original library
 
@@ -150,7 +150,7 @@ class Codec:
             texts = [self.tokenizer.normalizer.normalize_str(t) for t in texts]
         if self.by_word:
             # a word owns the spaces before it: all but the last space of a run are written as markers
-            texts = [re.sub("(?<= ) ", SPACE, t) if "  " in t else t for t in texts]
+            texts = [re.sub("(?<= ) |^ ", SPACE, t) if "  " in t or t.startswith(" ") else t for t in texts]
             words = pc.split_pattern(pa.array([t or None for t in texts], pa.large_string()), " ")
         else:
             words = pa.array([[t] if t else None for t in texts], pa.large_list(pa.large_string()))
@@ -158,9 +158,12 @@ class Codec:
         distinct = coded.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.known]
         prefix = SPACE if self.model.add_prefix else ""
-        found = self.tokenizer.encode_batch_fast([prefix + w for w in new], add_special_tokens=False)
-        self._verify(new[:CHECKED_WORDS], found)
-        self.known.update(zip(new, (np.array(e.ids, np.int32).tobytes() for e in found), strict=True))
+        for start in range(0, len(new), 10_000):
+            part = new[start:start + 10_000]
+            found = self.tokenizer.encode_batch_fast([prefix + w for w in part], add_special_tokens=False)
+            if not start:
+                self._verify(part[:CHECKED_WORDS], found)
+            self.known.update(zip(part, (np.array(e.ids, np.int32).tobytes() for e in found), strict=True))
         ids = [self.known[w] for w in distinct]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
