@@ -50,8 +50,9 @@ def parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--quarantine", help="snapshot folder for rejected rows (invoice jobs)")
     p.add_argument("--strict", action="store_true", help="stop before writing if any row is rejected")
     p.add_argument("--zone", default=DEFAULT_ZONE, help="zone of stored wall-clock times")
-    p.add_argument("--hot-key-rows", type=int, default=2_000_000,
-                   help="rows from which a wallet counts as hot in the owner join")
+    p.add_argument("--hot-key-rows", type=int,
+                   help="split a wallet with more rows over tasks in the owner join; by default "
+                        "adaptive execution splits skewed joins")
     p.add_argument("--bulk-files", help="also write the documents as NDJSON bulk requests here")
     p.add_argument("--deliver-to", help="comma-separated host:port list of a search service")
     p.add_argument("--user", help="user for the search service")

@@ -7,8 +7,9 @@ collections read as tables).
 Settings read from the session:
 
 * ``spark.docfill.zone`` - zone of stored wall-clock times (default +08:00).
-* ``spark.docfill.hotKeyRows`` - rows from which a join key counts as hot and
-  is spread over several tasks (default 2,000,000; ``off`` disables it).
+* ``spark.docfill.hotKeyRows`` - rows from which a join key is split over
+  several tasks explicitly (default ``off``: adaptive execution splits skewed
+  joins).
 * ``spark.checkpoint.dir`` - shared folder used to cut lineage, needed by the
   jobs that number pages or batches.
 * ``spark.docfill.jdbcQuote`` - identifier quote for the key-bounds queries
@@ -35,19 +36,13 @@ def _zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.docfill.zone", DEFAULT_ZONE)
 
 
-def _hot_rows(spark: SparkSession, *sources: DataFrame) -> int | None:
-    """The hot-key threshold, or None when no key can reach it: a key never
-    holds more rows than the source tables its rows come from, and counting
-    a Parquet table reads only file footers."""
-    value = spark.conf.get("spark.docfill.hotKeyRows", "2000000")
-    if value.lower() == "off":
-        return None
-    threshold = int(value)
-    if sources and sum(t.count() for t in sources) < threshold:
-        return None
-    return threshold
+def _hot_rows(spark: SparkSession) -> int | None:
+    """Rows from which a join key is split explicitly, if the session asks for it."""
+    value = spark.conf.get("spark.docfill.hotKeyRows", "off")
+    return None if value.lower() == "off" else int(value)
 
 
+FILES_PER_BATCH = 1000  # that a stream reads at most at a time
 _JDBC_PREFIX = "spark.docfill.jdbc."
 
 
@@ -75,9 +70,8 @@ def _payments(spark, folder):
 
 
 def _feeds(spark, folder) -> invoices.InvoiceFeeds:
-    ledger_rows = _ledger(spark, folder)
-    return invoices.invoice_feeds(ledger_rows, _users(spark, folder), _payments(spark, folder),
-                                  _zone(spark), _hot_rows(spark, ledger_rows))
+    return invoices.invoice_feeds(_ledger(spark, folder), _users(spark, folder), _payments(spark, folder),
+                                  _zone(spark), _hot_rows(spark))
 
 
 def _invoice_state(spark, folder) -> DataFrame:
@@ -97,7 +91,7 @@ def wallet_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 def topup_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice documents of paid, unrefunded first top-ups."""
-    return _feeds(spark, folder).topups.documents
+    return topups.topup_invoices(_ledger(spark, folder), _users(spark, folder), _zone(spark), _hot_rows(spark))
 
 
 def payment_invoices(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,9 +174,9 @@ def invoice_unknown_users(spark: SparkSession, folder: str) -> DataFrame:
     """Today's invoice documents attributed to no existing user."""
     ledger_rows, payment_rows = _ledger(spark, folder), _payments(spark, folder)
     feeds = invoices.invoice_feeds(ledger_rows, _users(spark, folder), payment_rows, _zone(spark),
-                                   _hot_rows(spark, ledger_rows))
+                                   _hot_rows(spark))
     return invoices.unknown_users(feeds.documents, _users(spark, folder),
-                                  _hot_rows(spark, ledger_rows, payment_rows))
+                                  _hot_rows(spark))
 
 
 def invoice_nonpositive_amounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +206,7 @@ def ledger_refund_counts(spark: SparkSession, folder: str) -> DataFrame:
 def unrefunded_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every ledger row, once per id, of the payments without a blocking refund."""
     rows = _ledger(spark, folder)
-    return ledger.unrefunded_rows(rows, _hot_rows(spark, rows))
+    return ledger.unrefunded_rows(rows, _hot_rows(spark))
 
 
 def ledger_first_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,19 +247,19 @@ def duplicate_trade_numbers(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_with_owner(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct ledger row paired with every user holding its wallet number."""
     rows = _ledger(spark, folder)
-    return topups.ledger_with_owner(rows, _users(spark, folder), _hot_rows(spark, rows))
+    return topups.ledger_with_owner(rows, _users(spark, folder), _hot_rows(spark))
 
 
 def topup_owner_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted top-ups on wallets with several owners, and the owner attributed."""
     rows = _ledger(spark, folder)
-    return topups.owner_fanout(rows, _users(spark, folder), _hot_rows(spark, rows))
+    return topups.owner_fanout(rows, _users(spark, folder), _hot_rows(spark))
 
 
 def orphan_topups(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted top-ups whose wallet number no user holds."""
     rows = _ledger(spark, folder)
-    return topups.orphan_topups(rows, _users(spark, folder), _hot_rows(spark, rows))
+    return topups.orphan_topups(rows, _users(spark, folder), _hot_rows(spark))
 
 
 # --- wallets and users --------------------------------------------------------
@@ -295,7 +289,7 @@ def topup_eligible_count(spark: SparkSession, folder: str) -> DataFrame:
 def topup_join_count(spark: SparkSession, folder: str) -> DataFrame:
     """The number of (accepted payment, owner) pairs the owner join returns."""
     rows = _ledger(spark, folder)
-    return topups.join_pairs(rows, _users(spark, folder), _hot_rows(spark, rows))
+    return topups.join_pairs(rows, _users(spark, folder), _hot_rows(spark))
 
 
 def payment_eligible_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,7 +323,9 @@ def invoice_backfill_strict(spark: SparkSession, folder: str) -> DataFrame:
 def _stream(spark, folder, name):
     from docfill.schemas import TABLES
     from docfill.streaming.changelog import stream_source
-    return stream_source(spark, folder, TABLES[name], file_glob=f"{name}.parquet")
+    # a pattern matches the table stored as one file as well as a folder of files
+    return stream_source(spark, f"{folder.rstrip('/')}/{name}.parque[t]", TABLES[name],
+                         max_files_per_trigger=FILES_PER_BATCH)
 
 
 def payment_invoices_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,17 +66,19 @@ def null_safe_key(key: str) -> Column:
                     F.coalesce(F.col(key).cast("string"), F.lit("")).alias("value"))
 
 
-def exclude_groups(df: DataFrame, key: str, predicate: Column,
+def exclude_groups(df: DataFrame, key: str, predicate: Column, source: DataFrame | None = None,
                    spread_by: Sequence[str] | None = None,
                    hot_key_rows: int | None = None) -> DataFrame:
     """Remove every row of a key if any of its rows matches ``predicate``.
 
     NULL keys form one group; a NULL predicate does not match. Written as a
     left anti join against the matching keys, which carries one row per key.
+    ``source`` is where matching rows are looked for, ``df`` itself by default;
+    a stored table there lets the predicate reach its files.
     With ``spread_by`` and ``hot_key_rows``, a key holding many rows (the NULL
     group, say) is checked by several tasks (see ``lookup_join``).
     """
-    matching = (df.where(F.coalesce(predicate, F.lit(False)))
+    matching = ((df if source is None else source).where(predicate)
                 .select(null_safe_key(key).alias("_k")).distinct())
     keyed = df.withColumn("_k", null_safe_key(key))
     return lookup_join(keyed, matching, "_k", "left_anti",

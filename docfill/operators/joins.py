@@ -1,14 +1,9 @@
-"""Equi-joins that stay balanced when a few keys hold most of the rows.
+"""Equi-joins, and an explicit split of keys that hold very many rows.
 
-A sort-merge join sends every row of one key to one task. When a single
-wallet carries a third of the ledger, that task does a third of the work.
-:func:`lookup_join` finds such hot keys with an exact, partially aggregated
-count, then spreads each hot key's fact rows over ``salts`` tasks and copies
-only the hot keys' dimension rows to each of them. Cold keys join as usual.
-The result is exactly the plain join's result.
-
-Adaptive execution's skew-join splitting (enabled by
-:func:`docfill.session.tuned_conf`) covers what the explicit split leaves.
+Adaptive execution (enabled by :func:`docfill.session.tuned_conf`) splits a
+skewed partition of a sort-merge join by itself, at every size. Where it
+cannot, as in a stream's micro-batches, :func:`lookup_join` can spread a hot
+key's rows over tasks explicitly. The result is exactly the plain join's.
 """
 
 from __future__ import annotations
@@ -18,27 +13,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_SALTS = 32
-DEFAULT_MAX_HOT_KEYS = 1000
-
 
-def hot_keys(facts: DataFrame, key: str, min_rows: int,
-             max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """The (at most ``max_keys``) heaviest non-NULL keys holding at least
-    ``min_rows`` rows. The row bound makes the result safe to broadcast."""
+def hot_keys(facts: DataFrame, key: str, min_rows: int) -> DataFrame:
+    """The non-NULL keys holding at least ``min_rows`` rows, each with the
+    number of tasks (``_salts``) that gives a task about that many rows."""
     return (facts.where(F.col(key).isNotNull())
             .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
             .where(F.col("_rows") >= min_rows)
-            .orderBy(F.desc("_rows"), F.asc(key))
-            .limit(max_keys)
-            .select(key))
+            .select(key, F.ceil(F.col("_rows") / F.lit(min_rows)).alias("_salts")))
 
 
 def lookup_join(facts: DataFrame, dim: DataFrame, on: str, how: str = "inner",
                 spread_by: Sequence[str] | None = None,
-                hot_key_rows: int | None = None,
-                salts: int = DEFAULT_SALTS,
-                max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                hot_key_rows: int | None = None) -> DataFrame:
     """Join ``facts`` to ``dim`` on equal ``on`` values (NULL matches nothing).
 
     ``how`` is one of inner, left, left_semi, left_anti. Unmatched fact rows
@@ -46,24 +33,17 @@ def lookup_join(facts: DataFrame, dim: DataFrame, on: str, how: str = "inner",
     in any equi-join.
 
     With ``hot_key_rows`` and ``spread_by`` set, keys of ``facts`` holding at
-    least ``hot_key_rows`` rows are split over ``salts`` tasks by a hash of the
-    ``spread_by`` columns (rows equal in those columns stay together).
+    least ``hot_key_rows`` rows are split into parts of about that many by a hash
+    of the ``spread_by`` columns (rows equal in those columns stay together).
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
     if hot_key_rows is None or not spread_by:
         return facts.join(dim, on, how)
-    hot = F.broadcast(hot_keys(facts, on, hot_key_rows, max_hot_keys)
-                      .withColumn("_hot", F.lit(True)))
+    hot = hot_keys(facts, on, hot_key_rows)
+    salts = F.coalesce("_salts", F.lit(1).cast("long"))
     salted_facts = (facts.join(hot, on, "left")
-                    .withColumn("_salt", F.when(
-                        F.col("_hot"),
-                        F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salts)))
-                        .otherwise(F.lit(0).cast("long")))
-                    .drop("_hot"))
+                    .withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts)).drop("_salts"))
     salted_dim = (dim.join(hot, on, "left")
-                  .withColumn("_salt", F.explode(F.when(
-                      F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
-                      .otherwise(F.array(F.lit(0).cast("long")))))
-                  .drop("_hot"))
+                  .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))).drop("_salts"))
     return salted_facts.join(salted_dim, [on, "_salt"], how).drop("_salt")

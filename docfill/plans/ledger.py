@@ -29,11 +29,9 @@ LEDGER_COLUMNS = [f.name for f in WALLET_ACCOUNT_RECORD.fields]
 
 
 def blocking_refund() -> Column:
-    """True for a refund row that blocks its payment's invoice; NULL codes
-    count as false."""
-    return F.coalesce(
-        (F.col("operate_type") == REFUND) & F.col("refund_status").isin(*BLOCKING_REFUND_STATES),
-        F.lit(False))
+    """True for a refund row that blocks its payment's invoice; not true, but
+    maybe NULL, for others, so that a filter reaches the stored files."""
+    return (F.col("operate_type") == REFUND) & F.col("refund_status").isin(*BLOCKING_REFUND_STATES)
 
 
 def is_first_top_up() -> Column:
@@ -42,6 +40,10 @@ def is_first_top_up() -> Column:
             & (F.col("operate_des") == F.lit(FIRST_TOP_UP_LABEL)))
 
 
+def _refunded() -> Column:
+    return F.bool_or(F.coalesce(blocking_refund(), F.lit(False))).alias("_refunded")
+
+
 def payment_groups(ledger: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ``pay_no``: the listed columns of its lowest-id row and
     ``_refunded``, whether any of its rows is a blocking refund.
@@ -55,7 +57,7 @@ def payment_groups(ledger: DataFrame, columns: Sequence[str]) -> DataFrame:
         cols = ["id"] + cols
     grouped = ledger.groupBy("pay_no").agg(
         F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("id")).alias("_first"),
-        F.bool_or(blocking_refund()).alias("_refunded"))
+        _refunded())
     return grouped.select("pay_no", *[F.col("_first")[c].alias(c) for c in cols], "_refunded")
 
 
@@ -67,9 +69,12 @@ def eligible_topups(ledger: DataFrame, columns: Sequence[str] | None = None) ->
     payment numbers are kept when they pass.
     """
     cols = list(columns) if columns is not None else LEDGER_COLUMNS
-    tested = ["pay_status", "operate_type", "operate_des"]
-    groups = payment_groups(ledger, cols + [c for c in tested if c not in cols])
-    return groups.where(~F.col("_refunded") & is_first_top_up()).select(*cols)
+    # Only rows that can pass carry their columns through the shuffle; the
+    # others still count as first rows, with nothing to show.
+    shown = F.when(is_first_top_up(), F.struct(*[F.col(c) for c in cols if c != "pay_no"]))
+    groups = ledger.groupBy("pay_no").agg(F.min_by(shown, F.col("id")).alias("_first"), _refunded())
+    return (groups.where(~F.col("_refunded") & F.col("_first").isNotNull())
+            .select(*["pay_no" if c == "pay_no" else F.col("_first")[c].alias(c) for c in cols]))
 
 
 def refund_counts(ledger: DataFrame) -> DataFrame:
@@ -82,10 +87,10 @@ def refund_counts(ledger: DataFrame) -> DataFrame:
 def unrefunded_rows(ledger: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
     """Every row, once per id, of the payments without a blocking refund.
 
-    Copies are removed first (combined map-side), so the anti join spreads
-    distinct rows by id even within a hot payment number.
+    The refunds are looked up in the stored ledger, copies and all: its filter
+    reaches the files, and copies are removed only once.
     """
-    return exclude_groups(ledger.dropDuplicates(["id"]), "pay_no", blocking_refund(),
+    return exclude_groups(ledger.dropDuplicates(["id"]), "pay_no", blocking_refund(), source=ledger,
                           spread_by=["id"], hot_key_rows=hot_key_rows)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docfill.session import CheckpointDirMissing, checkpoint_dir
+from docfill.session import CheckpointDirMissing, checkpoint_dir, materialize
 
 UPSERT, DELETE, REJECT = "upsert", "delete", "reject"
 
@@ -54,7 +54,8 @@ def stream_source(spark: SparkSession, folder: str, schema: T.StructType,
 def appender(log_path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """A foreachBatch function that appends a batch's changes to the log."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        changes = transform(batch) if transform is not None else batch
+        # a transform reads the batch several times; the stateful result is computed once
+        changes = transform(materialize(batch)) if transform is not None else batch
         changes.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(log_path)
     return write
 

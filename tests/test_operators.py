@@ -67,7 +67,7 @@ def test_lookup_join_with_hot_keys_equals_plain_join(spark, rows, how):
         [("a", 10), ("hot", 20), ("hot", 21), ("", 30), (None, 40), ("zz", 50)],
         "key STRING, attr INT")
     plain = lookup_join(rows, dim, "key", how)
-    salted = lookup_join(rows, dim, "key", how, spread_by=["id"], hot_key_rows=5, salts=4)
+    salted = lookup_join(rows, dim, "key", how, spread_by=["id"], hot_key_rows=5)
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, salted.collect()), key=repr)
     assert salted.columns == plain.columns
 
@@ -76,15 +76,17 @@ def test_lookup_join_brute_force(spark, rows):
     dim_rows = [("a", 10), ("hot", 20), ("hot", 21), ("", 30), (None, 40)]
     dim = spark.createDataFrame(dim_rows, "key STRING, attr INT")
     got = sorted(tuple(r) for r in lookup_join(rows, dim, "key", "inner", spread_by=["id"],
-                                               hot_key_rows=5, salts=3).collect())
+                                               hot_key_rows=5).collect())
     want = sorted((k, i, v, a) for i, k, v in ROWS for dk, a in dim_rows
                   if k is not None and dk is not None and k == dk)
     assert got == want
 
 
-def test_hot_keys_is_bounded(rows):
-    assert [r["key"] for r in hot_keys(rows, "key", 2).collect()] == ["hot", "a", "b"]
-    assert [r["key"] for r in hot_keys(rows, "key", 2, max_keys=1).collect()] == ["hot"]
+def test_hot_keys_get_a_part_for_every_so_many_rows(rows):
+    counts = Counter(k for _, k, _ in ROWS if k is not None)
+    for least in (2, 7):
+        assert {r["key"]: r["_salts"] for r in hot_keys(rows, "key", least).collect()} == {
+            k: -(-n // least) for k, n in counts.items() if n >= least}
 
 
 def test_upsert_is_idempotent(spark):
@@ -196,7 +198,7 @@ def test_hot_key_rows_are_spread_over_tasks(spark):
         def tasks_for_hot(df):
             return df.where(F.col("key") == "hot").select(F.spark_partition_id().alias("p")).distinct().count()
         plain = lookup_join(facts, dim, "key")
-        salted = lookup_join(facts, dim, "key", spread_by=["id"], hot_key_rows=500, salts=8)
+        salted = lookup_join(facts, dim, "key", spread_by=["id"], hot_key_rows=100)
         assert tasks_for_hot(plain) == 1
         assert tasks_for_hot(salted) > 4
         assert salted.count() == plain.count() == n

@@ -50,7 +50,35 @@ def test_hot_key_split_adds_a_salted_join(spark, data_dir, capsys):
     finally:
         spark.conf.unset("spark.docfill.hotKeyRows")
     assert "_salt" in text
-    assert re.search(r"TakeOrderedAndProject\nInput \[2\]: .*\nArguments: 1000,", text)
+    assert "TakeOrderedAndProject" not in text  # no limit on the number of such keys
+
+
+def test_refund_codes_reach_the_ledger_scan(spark, data_dir, capsys):
+    folder = f"{data_dir}/sf0.001"
+    (scan,) = scans_of(plan_text(spark, jobs.ledger_refund_counts(spark, folder), capsys), "wallet_account_record")
+    assert "EqualTo(operate_type,4)" in scan
+    scans = scans_of(plan_text(spark, jobs.unrefunded_ledger_rows(spark, folder), capsys), "wallet_account_record")
+    assert sorted("EqualTo(operate_type,4)" in s for s in scans) == [False, True]
+
+
+def test_skewed_owner_join_is_split_at_run_time(spark):
+    """A wallet with half of the ledger is split by adaptive execution."""
+    from docfill.operators import lookup_join
+    facts = spark.range(0, 40_000, 1, 8).selectExpr("id", "if(id % 2 = 0, 'hot', concat('k', id % 997)) key", "repeat('x', 50) note")
+    dim = spark.range(0, 997).selectExpr("concat('k', id) key", "id attr").union(spark.sql("select 'hot', 1L"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    saved = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = lookup_join(facts, dim, "key")
+        assert len(joined.collect()) == 40_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
 
 
 BATCH_JOBS = [n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))

@@ -79,14 +79,14 @@ keys = st.one_of(st.none(), st.sampled_from(["", "a", "a ", "hot", "b", "ß", "x
 @given(st.lists(st.tuples(keys, st.integers(0, 3)), min_size=0, max_size=60),
        st.lists(st.tuples(keys, st.integers(0, 9)), min_size=0, max_size=12),
        st.sampled_from(["inner", "left", "left_anti", "left_semi"]),
-       st.integers(1, 6), st.integers(1, 5))
-def test_salted_join_equals_plain_join(spark, facts, dims, how, hot_rows, salts):
+       st.integers(1, 6))
+def test_salted_join_equals_plain_join(spark, facts, dims, how, hot_rows):
     from docfill.operators import lookup_join
     f = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(facts)], "id BIGINT, key STRING, v INT")
     d = spark.createDataFrame(dims, "key STRING, attr INT")
     plain = sorted(map(tuple, lookup_join(f, d, "key", how).collect()), key=repr)
-    salted = sorted(map(tuple, lookup_join(f, d, "key", how, spread_by=["id"], hot_key_rows=hot_rows,
-                                           salts=salts).collect()), key=repr)
+    salted = sorted(map(tuple, lookup_join(f, d, "key", how, spread_by=["id"],
+                                           hot_key_rows=hot_rows).collect()), key=repr)
     assert salted == plain
 
 

@@ -96,3 +96,27 @@ def test_continuous_trigger(spark, tables, tmp_path):
         for q in queries:
             q.stop()
     assert rows(feeds.payment_documents(spark, state)) == rows(jobs.payment_invoices(spark, folder))
+
+
+def test_stream_jobs_read_tables_of_several_files(spark, data_dir, tmp_path):
+    """A table may be a folder of part files; streams then give the batch result."""
+    from docfill import jobs
+    for name in ("wallet_account_record", "pay_record", "user_account", "invoice_index"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for stream, batch in ((jobs.payment_invoices_stream, jobs.payment_invoices),
+                          (jobs.topup_invoices_stream, jobs.topup_invoices),
+                          (jobs.invoice_backfill_stream, jobs.invoice_backfill)):
+        got, want = stream(spark, str(tmp_path)), batch(spark, str(tmp_path))
+        assert want.count() > 0 and got.count() == want.count()
+        assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_topups_need_only_their_own_tables(spark, data_dir, tmp_path):
+    from docfill import jobs
+    from docfill.backfill import run_invoice_backfill
+    from docfill.schemas import FORM_LEDGER
+    for name in ("wallet_account_record", "user_account"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    documents = jobs.topup_invoices(spark, str(tmp_path)).count()
+    report = run_invoice_backfill(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/rejects", forms=(FORM_LEDGER,))
+    assert report.feeds[FORM_LEDGER].documents == documents > 0
