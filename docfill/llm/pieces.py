@@ -31,7 +31,7 @@ SPACE = "▁"
 UNIGRAM, BPE = 1, 2                        # model types
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6  # piece types
 BATCH_CHARS = 1_000_000                    # of text to encode at a time
-REMEMBERED_WORDS = 200_000                 # and their ids, before a task starts anew
+REMEMBERED_WORDS = 400_000                 # and their ids, before a task starts anew
 CHECKED_WORDS = 1000                       # of each batch to compare with the original library
 
 
@@ -224,9 +224,25 @@ def with_decoded(docs: DataFrame, model_file: str | None = None, ids: str = "pie
     return docs.withColumn(name, decoded(docs[ids]))
 
 
+def with_checked_piece_ids(docs: DataFrame, model_file: str | None = None, text: str = "text",
+                           name: str = "pieces") -> DataFrame:
+    """Add a struct of ``ids``, as :func:`with_piece_ids` gives them, and
+    ``same_text``, whether they decode to exactly the text. Both come from one
+    pass, as asking for them apart would encode twice."""
+    sent = docs.sparkSession.sparkContext.broadcast(_model(model_file))
+
+    @F.pandas_udf("ids array<int>, same_text boolean")
+    def checked(texts: pd.Series) -> pd.DataFrame:
+        codec = _codec(sent.value)
+        ids = list(codec.encode(texts))
+        same = [codec.decode(i.tolist()) == (t or "") for i, t in zip(ids, texts, strict=True)]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "same_text": same})
+
+    return docs.withColumn(name, checked(docs[text]))
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every stored document, and whether they decode to its text."""
     docs = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
-    return with_decoded(with_piece_ids(docs)).select(
-        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("same_text"))
+    return with_checked_piece_ids(docs).select(
+        "doc_id", F.size("pieces.ids").alias("n_pieces"), F.col("pieces.ids").alias("piece_ids"), "pieces.same_text")
