@@ -23,10 +23,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from docfill.backfill import BackfillReport, RejectedRows, strict_documents, write_invoices
 from docfill.operators import count_rows
 from docfill.plans import directory, invoices, ledger, payments, topups
-from docfill.schemas import DEFAULT_ZONE
+from docfill.schemas import DEFAULT_ZONE, FORM_LEDGER, FORM_PAYMENT, INVOICE, INVOICE_INDEX, WALLET_USER_INDEX
+from docfill.session import work_folder
+from docfill.sinks import delivery_outcomes, read_current, write_snapshot
 from docfill.sources.tables import read_collection, read_source
 
 _log = logging.getLogger(__name__)
@@ -116,11 +120,67 @@ def invoice_feed_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- collection upserts and their reports ----------------------------------
 
-def invoice_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """The invoice collection after upserting today's documents."""
+def _new_run(spark: SparkSession) -> tuple[str, str]:
+    """New folders for the collection and the rejects of a run."""
+    folder = work_folder(spark, "invoice-run")
+    return f"{folder}/collection", f"{folder}/rejects"
+
+
+def _planned_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return invoices.invoice_backfill(_invoice_state(spark, folder), _feeds(spark, folder).documents)
 
 
+def _write(spark: SparkSession, feeds: invoices.InvoiceFeeds, run: tuple[str, str], start: DataFrame) -> BackfillReport:
+    return write_invoices(spark, {FORM_LEDGER: feeds.topups, FORM_PAYMENT: feeds.payments}, *run, start=start)
+
+
+def invoice_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoice collection after upserting today's documents, written as a new snapshot."""
+    run = _new_run(spark)
+    _write(spark, _feeds(spark, folder), run, _invoice_state(spark, folder))
+    return read_current(spark, run[0], INVOICE)
+
+
+def invoice_backfill_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed, the counts that a backfill takes while it writes the collection."""
+    report = _write(spark, _feeds(spark, folder), _new_run(spark), _invoice_state(spark, folder))
+    return spark.createDataFrame(
+        [(form, c.candidates, c.bad_time, c.bad_amount, c.documents, c.written) for form, c in report.feeds.items()],
+        "form string, candidates long, bad_time long, bad_amount long, documents long, written long")
+
+
+def invoice_backfill_incremental(spark: SparkSession, folder: str, since: str = "2023-01-01 00:00:00") -> DataFrame:
+    """The invoice collection after upserting only the payments with a row
+    stored at or after ``since``; other documents keep their progress."""
+    run = _new_run(spark)
+    feeds = invoices.changed_feeds(_ledger(spark, folder), _users(spark, folder), _payments(spark, folder), since,
+                                   _zone(spark), _hot_rows(spark))
+    _write(spark, feeds, run, _invoice_state(spark, folder))
+    return read_current(spark, run[0], INVOICE)
+
+
+def invoice_backfill_yearly_runs(spark: SparkSession, folder: str,
+                                 until: tuple[str | None, ...] = ("2022-01-01", "2023-01-01", None)) -> DataFrame:
+    """The invoice collection after one backfill per entry of ``until``, each
+    over the rows stored before then (None: all) and upon the one before it."""
+    run = _new_run(spark)
+    for end in until:
+        seen = F.lit(True) if end is None else F.col("create_time") < F.lit(end).cast("timestamp_ntz")
+        feeds = invoices.invoice_feeds(_ledger(spark, folder).where(seen), _users(spark, folder),
+                                       _payments(spark, folder).where(seen), _zone(spark), _hot_rows(spark))
+        _write(spark, feeds, run, _invoice_state(spark, folder))
+    return read_current(spark, run[0], INVOICE)
+
+
+def invoice_refund_marking(spark: SparkSession, folder: str) -> DataFrame:
+    """The collection after the upsert, with the documents of refunded top-ups
+    marked as refunded in a further snapshot."""
+    run = _new_run(spark)
+    _write(spark, _feeds(spark, folder), run, _invoice_state(spark, folder))
+    write_snapshot(invoices.mark_refunded(read_current(spark, run[0], INVOICE), _ledger(spark, folder)), run[0])
+    return read_current(spark, run[0], INVOICE)
+
+
 def wallet_directory_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The wallet_user_id collection after upserting the directory."""
     return directory.directory_backfill(_directory_state(spark, folder),
@@ -162,12 +222,12 @@ def invoice_id_clashes(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and total cost per form of the collection after the upsert."""
-    return invoices.reconciliation(invoice_backfill(spark, folder))
+    return invoices.reconciliation(_planned_backfill(spark, folder))
 
 
 def pending_invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per user, the documents still awaiting an invoice after the upsert, and their cost."""
-    return invoices.pending_totals(invoice_backfill(spark, folder))
+    return invoices.pending_totals(_planned_backfill(spark, folder))
 
 
 def invoice_unknown_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,6 +256,18 @@ def wallet_directory_bulk_requests(spark: SparkSession, folder: str) -> DataFram
     return directory.directory_bulk_requests(directory.wallet_directory(_users(spark, folder)))
 
 
+def invoice_index_delivery_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each invoice document, by the search service's recorded answers."""
+    requests = _feeds(spark, folder).documents.select(F.col("doc_id").alias("_id"))
+    return delivery_outcomes(requests, _read(spark, folder, "search_responses"), INVOICE_INDEX)
+
+
+def wallet_directory_delivery_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each directory document, by the search service's recorded answers."""
+    requests = directory.wallet_directory(_users(spark, folder)).select(F.col("doc_id").alias("_id"))
+    return delivery_outcomes(requests, _read(spark, folder, "search_responses"), WALLET_USER_INDEX)
+
+
 # --- ledger and payment views -----------------------------------------------
 
 def ledger_refund_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,6 +296,11 @@ def eligible_topups(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.eligible_topups(_ledger(spark, folder))
 
 
+def repeated_first_topups(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted first top-ups whose wallet had an earlier paid top-up."""
+    return ledger.repeated_first_topups(_ledger(spark, folder), _hot_rows(spark))
+
+
 def ledger_typed_values(spark: SparkSession, folder: str) -> DataFrame:
     """Each ledger row's booking time and amount converted, with flags for failures."""
     return ledger.typed_values(_ledger(spark, folder), _zone(spark))
@@ -308,7 +385,6 @@ def invoice_backfill_strict(spark: SparkSession, folder: str) -> DataFrame:
     """The invoice collection after a fail-fast run: if any source row is
     rejected the run stops before writing (the error, with the reject count,
     is logged) and the collection is returned exactly as it was."""
-    from docfill.backfill import RejectedRows, strict_documents
     current = _invoice_state(spark, folder)
     try:
         documents = strict_documents(_feeds(spark, folder))

@@ -17,7 +17,7 @@ from docfill.operators.relational import (
     split_rejects,
     with_constants,
 )
-from docfill.operators.upsert import classify_changes, combine_feeds, upsert_by_key
+from docfill.operators.upsert import classify_changes, combine_feeds, overlay, upsert_by_key
 
 __all__ = [
     "classify_changes",
@@ -30,6 +30,7 @@ __all__ = [
     "hot_keys",
     "latest_per_key",
     "lookup_join",
+    "overlay",
     "page_slice",
     "project_fields",
     "reject_reason",

@@ -34,6 +34,19 @@ def combine_feeds(feeds: Sequence[DataFrame], key: str = "doc_id") -> DataFrame:
     return result
 
 
+def overlay(layers: Sequence[DataFrame], key: str, layer: str) -> DataFrame:
+    """The rows of several tables, each unique on ``key``; of rows with one
+    key, that of the last table. ``layer`` tells which table (from 0) a row is
+    from. Every table is evaluated once, and shuffled together with the others."""
+    columns = layers[0].columns
+    rows = layers[0].withColumn(layer, F.lit(0))
+    for n, table in enumerate(layers[1:], 1):
+        rows = rows.unionByName(table.select(*columns).withColumn(layer, F.lit(n)))
+    rest = [c for c in columns if c != key]
+    last = rows.groupBy(key).agg(F.max_by(F.struct(*rest), layer).alias("_row"), F.max(layer).alias(layer))
+    return last.select(*[key if c == key else F.col("_row")[c].alias(c) for c in columns], layer)
+
+
 def classify_changes(current: DataFrame, updates: DataFrame, key: str,
                      compare: Sequence[str], keep_old: dict[str, str] | None = None) -> DataFrame:
     """One row per update with ``action``: insert, same or update.

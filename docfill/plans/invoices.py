@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from docfill.operators import classify_changes, combine_feeds, lookup_join, upsert_by_key, with_batches
 from docfill.plans.ledger import refunded_pay_nos
-from docfill.plans.payments import payment_feed
+from docfill.plans.payments import payment_doc_id, payment_feed
 from docfill.plans.documents import Feed
 from docfill.plans.topups import topup_feed
 from docfill.sinks.bulk import to_documents
@@ -32,7 +32,9 @@ from docfill.schemas import (
     INVOICE_BODY_FIELDS,
     INVOICE_FIELDS,
     INVOICE_INDEX,
+    STATUS_REFUNDED,
 )
+from docfill.session import materialize
 
 
 class InvoiceFeeds(NamedTuple):
@@ -108,6 +110,32 @@ def stale_refunded(current: DataFrame, ledger: DataFrame) -> DataFrame:
             .select("doc_id", "status", "applicationId", "costCount"))
 
 
+def mark_refunded(collection: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The collection with the top-up documents of refunded payments marked as
+    refunded, which an upsert leaves as they are. All else is unchanged."""
+    refunded = refunded_pay_nos(ledger).select(F.col("pay_no").alias("doc_id"), F.lit(True).alias("_refunded"))
+    marked = F.when(F.col("_refunded") & (F.col("form") == FORM_LEDGER), STATUS_REFUNDED).otherwise(F.col("status"))
+    return collection.join(refunded, "doc_id", "left").withColumn("status", marked).select(*INVOICE_FIELDS)
+
+
+def changed_ids(ledger: DataFrame, payments: DataFrame, since: str) -> DataFrame:
+    """The distinct document ids with a source row stored at or after ``since``."""
+    recent = F.col("create_time") >= F.lit(since).cast("timestamp_ntz")
+    return (ledger.where(recent & F.col("pay_no").isNotNull()).select(F.col("pay_no").alias("doc_id"))
+            .union(payments.where(recent).select(payment_doc_id())).distinct())
+
+
+def changed_feeds(ledger: DataFrame, users: DataFrame, payments: DataFrame, since: str,
+                  zone: str = DEFAULT_ZONE, hot_key_rows: int | None = None) -> InvoiceFeeds:
+    """Both feeds over the payments that changed at or after ``since``, each
+    judged by all its rows, older ones included."""
+    changed = materialize(changed_ids(ledger, payments, since))
+    return invoice_feeds(
+        ledger.join(changed.withColumnRenamed("doc_id", "pay_no"), "pay_no", "left_semi"), users,
+        payments.withColumn("doc_id", payment_doc_id()).join(changed, "doc_id", "left_semi").drop("doc_id"),
+        zone, hot_key_rows)
+
+
 def overwrite_losses(current: DataFrame, documents: DataFrame) -> DataFrame:
     """Current documents with invoicing progress that the upsert replaces."""
     progressed = current.where(

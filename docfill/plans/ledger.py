@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfill.functions import epoch_millis, strict_long
-from docfill.operators import exclude_groups, first_per_key, latest_per_key
+from docfill.operators import exclude_groups, first_per_key, latest_per_key, lookup_join, require_key
 from docfill.schemas import (
     BLOCKING_REFUND_STATES,
     DEFAULT_ZONE,
@@ -119,3 +119,15 @@ def typed_values(ledger: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 def refunded_pay_nos(ledger: DataFrame) -> DataFrame:
     """The distinct payment numbers that have a blocking refund row."""
     return ledger.where(blocking_refund() & F.col("pay_no").isNotNull()).select("pay_no").distinct()
+
+
+def repeated_first_topups(ledger: DataFrame, hot_key_rows: int | None = None) -> DataFrame:
+    """Accepted first top-ups of wallets with an earlier paid top-up under
+    another payment number, and that earlier row. A wallet's earliest top-up is
+    its lowest-id paid one, whatever its label or later refunds."""
+    accepted = require_key(eligible_topups(require_key(ledger, "pay_no"), ["pay_no", "wallet_no", "id"]), "wallet_no")
+    earliest = (require_key(ledger, "wallet_no").where((F.col("pay_status") == PAID) & (F.col("operate_type") == TOP_UP))
+                .groupBy("wallet_no").agg(F.min("id").alias("first_id"), F.min_by("pay_no", "id").alias("first_pay_no")))
+    return (lookup_join(accepted, earliest, "wallet_no", "inner", spread_by=["pay_no"], hot_key_rows=hot_key_rows)
+            .where(~F.col("pay_no").eqNullSafe(F.col("first_pay_no")))
+            .select("pay_no", "wallet_no", "id", "first_id", "first_pay_no"))

@@ -251,3 +251,69 @@ SELECT trade_no, count(DISTINCT id) AS row_count,
        max(CASE WHEN fee_amount IS NOT NULL THEN id END) AS kept_id
 FROM pay_record WHERE pay_biz = 4 AND status = 2 AND trade_no <> ''
 GROUP BY trade_no HAVING count(DISTINCT id) >= 2"""
+
+
+REPEATED_FIRST_TOPUPS_SQL = "WITH" + _ELIGIBLE + """
+SELECT e.pay_no, e.wallet_no, e.id, f.id AS first_id, f.pay_no AS first_pay_no
+FROM eligible e JOIN ledger f ON f.wallet_no = e.wallet_no
+WHERE e.pay_no <> '' AND e.wallet_no <> '' AND f.pay_no IS DISTINCT FROM e.pay_no
+  AND f.id = (SELECT min(id) FROM wallet_account_record w
+              WHERE w.wallet_no = e.wallet_no AND w.pay_status = 2 AND w.operate_type = 1)"""
+
+INVOICE_REFUND_MARKING_SQL = _INVOICE + f"""
+SELECT * REPLACE (CASE WHEN form = 'wallet_account_record' AND doc_id IN (
+         SELECT pay_no FROM wallet_account_record WHERE pay_no IS NOT NULL AND {_BLOCKING}) THEN 9 ELSE status END AS status)
+FROM backfill"""
+
+INVOICE_BACKFILL_RUN_REPORT_SQL = INVOICE_FEED_SUMMARY_SQL.replace("AS documents\n", """AS documents,
+       (SELECT count(*) FROM invoice_docs WHERE form = 'wallet_account_record') AS written
+""").replace("payment_docs)\nFROM", """payment_docs),
+       (SELECT count(*) FROM invoice_docs WHERE form = 'pay_record')
+FROM""")
+
+INVOICE_BACKFILL_INCREMENTAL_SQL = _INVOICE + """,
+changed AS (
+  SELECT pay_no AS doc_id FROM wallet_account_record WHERE create_time >= TIMESTAMP '2023-01-01'
+  UNION SELECT coalesce(nullif(trade_no, ''), 'pay_record:' || CAST(id AS VARCHAR)) FROM pay_record
+  WHERE create_time >= TIMESTAMP '2023-01-01'),
+new_docs AS (SELECT * FROM invoice_docs WHERE doc_id IN (SELECT doc_id FROM changed WHERE doc_id IS NOT NULL))
+SELECT * FROM new_docs
+UNION ALL SELECT * FROM invoice_index i WHERE NOT EXISTS (SELECT 1 FROM new_docs d WHERE d.doc_id = i.doc_id)"""
+
+
+def _backfill_until(end: str, found: str) -> str:
+    """A backfill over the rows stored before ``end``, upon the collection ``found``."""
+    return f"""
+WITH wallet_account_record AS (SELECT * FROM main.wallet_account_record WHERE create_time < TIMESTAMP '{end}'),
+pay_record AS (SELECT * FROM main.pay_record WHERE create_time < TIMESTAMP '{end}'),
+invoice_index AS ({found}),""" + _INVOICE.removeprefix("WITH") + "SELECT * FROM backfill"
+
+
+INVOICE_BACKFILL_YEARLY_RUNS_SQL = _backfill_until("9999-01-01", _backfill_until(
+    "2023-01-01", _backfill_until("2022-01-01", "SELECT * FROM main.invoice_index")))
+
+
+def _delivery(documents: str, index: str) -> str:
+    """Follow each document from attempt to attempt, as a sender would."""
+    return f""",
+answers AS (
+  SELECT * FROM search_responses WHERE _index = '{index}'
+  QUALIFY row_number() OVER (PARTITION BY _id, attempt ORDER BY response_id) = 1),
+sent AS (
+  SELECT a._id, a.attempt, a.status, a.error FROM {documents} d JOIN answers a ON a._id = d.doc_id AND a.attempt = 1
+  UNION ALL
+  SELECT a._id, a.attempt, a.status, a.error FROM sent s JOIN answers a ON a._id = s._id AND a.attempt = s.attempt + 1
+  WHERE s.status = 429 OR s.status BETWEEN 500 AND 599)
+SELECT d.doc_id AS _id,
+       CASE WHEN s._id IS NULL OR s.status = 429 OR s.status BETWEEN 500 AND 599 THEN 'failed'
+            WHEN s.status BETWEEN 200 AND 299 THEN 'delivered' ELSE 'refused' END AS outcome,
+       coalesce(s.attempt, 0) AS attempts, s.status, s.error
+FROM {documents} d LEFT JOIN (
+  SELECT * FROM sent QUALIFY row_number() OVER (PARTITION BY _id ORDER BY attempt DESC) = 1) s ON s._id = d.doc_id"""
+
+
+INVOICE_INDEX_DELIVERY_REPLAY_SQL = (
+    _INVOICE.replace("WITH", "WITH RECURSIVE", 1) + _delivery("invoice_docs", "invoice"))
+
+WALLET_DIRECTORY_DELIVERY_REPLAY_SQL = (
+    _DIRECTORY.replace("WITH", "WITH RECURSIVE", 1) + _delivery("directory", "wallet_user_id"))

@@ -66,6 +66,16 @@ WALLET_USER = T.StructType([
     T.StructField("walletNo", T.StringType()),
 ])
 
+# What a search service answered to each document of each bulk request.
+SEARCH_RESPONSES = T.StructType([
+    T.StructField("response_id", T.LongType(), False),
+    T.StructField("_index", T.StringType()),
+    T.StructField("_id", T.StringType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("error", T.StringType()),
+])
+
 REJECTS = T.StructType([
     T.StructField("form", T.StringType(), False),
     T.StructField("source_id", T.LongType(), False),
@@ -78,6 +88,7 @@ TABLES = {
     "pay_record": PAY_RECORD,
     "invoice_index": INVOICE,
     "wallet_user_index": WALLET_USER,
+    "search_responses": SEARCH_RESPONSES,
 }
 
 INVOICE_FIELDS = [f.name for f in INVOICE.fields]
@@ -111,6 +122,7 @@ PAYMENT_PAID = 2
 # fee), status 0 (awaiting invoice) and version "1".
 COST_TYPE_SERVICE_FEE = 1
 STATUS_AWAITING_INVOICE = 0
+STATUS_REFUNDED = 9
 DOCUMENT_VERSION = "1"
 
 FORM_LEDGER = "wallet_account_record"

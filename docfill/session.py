@@ -9,6 +9,7 @@ a new folder of its own.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +70,14 @@ class CheckpointDirMissing(RuntimeError):
     """Raised when a job needs to cut lineage but no checkpoint folder is set."""
 
 
+def work_folder(spark: SparkSession, prefix: str) -> str:
+    """The name of a new folder under the session's checkpoint folder, for one run."""
+    base = checkpoint_dir(spark)
+    if base is None:
+        raise CheckpointDirMissing("set spark.checkpoint.dir to a shared folder")
+    return f"{base.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and read it back.
 

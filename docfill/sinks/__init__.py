@@ -8,7 +8,8 @@ from docfill.sinks.bulk import (
     to_documents,
     write_bulk_files,
 )
+from docfill.sinks.outcomes import delivery_outcomes
 from docfill.sinks.snapshots import current_snapshot, read_current, rollback, snapshots, write_snapshot
 
-__all__ = ["HttpTransport", "bulk_lines", "bulk_write", "current_snapshot", "deliver", "read_current",
-           "rollback", "snapshots", "to_documents", "write_bulk_files", "write_snapshot"]
+__all__ = ["HttpTransport", "bulk_lines", "bulk_write", "current_snapshot", "deliver", "delivery_outcomes",
+           "read_current", "rollback", "snapshots", "to_documents", "write_bulk_files", "write_snapshot"]

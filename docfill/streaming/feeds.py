@@ -54,7 +54,6 @@ from docfill.streaming.changelog import (
     log_state,
     run_to_end,
     start,
-    work_folder,
 )
 
 _DOC_LOG = T.StructType(list(INVOICE.fields) + [T.StructField("op", T.StringType())])
