@@ -28,6 +28,7 @@ SAMPLE_ROWS = 20_000   # labelled documents that a classifier is fitted on, at m
 LEXICON = 50_000       # word pieces it may hold
 PIECE = 5              # characters in a word piece, word ends included
 MIN_DOCS = 4           # labelled toxic documents that must share a piece
+SURE_WORDS = 200       # of clean text from which the share of words with a piece is believed
 
 #: Letters that digits and signs are written for.
 STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -109,9 +110,11 @@ class Restorer:
         ends = [(score + float(logs[a, b, 0]), read) for (a, b), (score, read, _) in best.items()]
         return max(ends)[1] or written
 
-    def pieces(self, text: str | None) -> np.ndarray:
-        """Distinct word pieces of the restored text, as numbers."""
-        symbols = _tables()[0][_codes(f" {self.restore(text or '')} ")].astype(np.int64)
+    def pieces(self, text: str | None) -> tuple[np.ndarray, np.ndarray, int]:
+        """Word pieces of the restored text, as numbers, with how many different
+        words hold each, and how many different words there are."""
+        words = set(self.restore(text or "").split())
+        symbols = _tables()[0][_codes(f" {' '.join(words)} ")].astype(np.int64)
         inner = np.ones(max(0, len(symbols) - PIECE + 1), dtype=bool)
         number = np.zeros(len(inner), dtype=np.int64)
         for k in range(PIECE):
@@ -119,7 +122,7 @@ class Restorer:
             number = (number << 6) | part
             if 0 < k < PIECE - 1:
                 inner &= part > 0
-        return np.unique(number[inner])
+        return *np.unique(number[inner], return_counts=True), len(words)
 
 
 @dataclass
@@ -127,7 +130,9 @@ class ToxicityModel:
     """What fitting learns; small enough to send to every task."""
     symbol_counts: dict[int, int]
     pieces: np.ndarray         # sorted
-    weights: np.ndarray
+    odds: np.ndarray           # log of how much more toxic than clean documents have the piece
+    toxic: np.ndarray          # share of words with it, in the toxic documents that have it
+    clean: np.ndarray          # the same for clean documents
     coefficients: np.ndarray
 
     @cached_property
@@ -138,13 +143,20 @@ class ToxicityModel:
         return {k: v for k, v in self.__dict__.items() if k != "restorer"}
 
     def evidence(self, text: str | None) -> list[float]:
-        """The constant 1, the weight of the most telling piece and how many there are."""
-        found = self.restorer.pieces(text)
+        """The constant 1, how much likelier the most telling piece is in a toxic
+        text, and how many pieces are likelier there.
+
+        A piece may well occur by chance in a long clean text, so what counts is
+        how many of the words hold it."""
+        found, n, words = self.restorer.pieces(text)
         if not len(self.pieces) or not len(found):
             return [1.0, 0.0, 0.0]
         at = np.minimum(np.searchsorted(self.pieces, found), len(self.pieces) - 1)
-        weights = self.weights[at[self.pieces[at] == found]]
-        return [1.0, float(weights.max(initial=0.0)), float(np.log1p(len(weights)))]
+        known = self.pieces[at] == found
+        at, n = at[known], n[known]
+        likelier = (self.odds[at] + n * np.log(self.toxic[at] / self.clean[at])
+                    - words * (self.toxic[at] - self.clean[at]))
+        return [1.0, float(np.log1p(likelier.max(initial=0.0))), float(np.log1p((likelier > 0).sum()))]
 
     def score(self, texts: pd.Series) -> pd.Series:
         rows = np.array([self.evidence(t) for t in texts]).reshape(-1, 3)
@@ -212,19 +224,30 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> T
         for batch in batches:
             # a few at a time, as a document has thousands of pieces
             for (toxic, _), texts in batch.groupby(["toxic", np.arange(len(batch)) // 500])["text"]:
-                found, n = np.unique(np.concatenate([restorer.pieces(t) for t in texts]), return_counts=True)
-                yield pd.DataFrame({"piece": found, "toxic": n * int(toxic), "clean": n * (1 - int(toxic))})
-
+                found, n, words = zip(*[restorer.pieces(t) for t in texts], strict=True)
+                part = pd.DataFrame({"piece": np.concatenate(found), "n": np.concatenate(n), "docs": 1,
+                                     "words": np.repeat(words, [len(f) for f in found])})
+                yield part.groupby("piece", as_index=False).sum().assign(toxic=toxic)
+
+    def total(column: str, toxic: int):
+        return F.sum(F.when(F.col("toxic") == toxic, F.col(column)).otherwise(0))
+
+    columns = ("n", "docs", "words")
+    counted = (sample.where("weighs").select("text", "toxic")
+               .mapInPandas(weigh, "piece bigint, n bigint, docs bigint, words bigint, toxic int")
+               .groupBy("piece").agg(*[total(c, 1).alias(c) for c in columns], *[total(c, 0).alias(f"clean_{c}") for c in columns]))
     totals = {r.toxic: r.n for r in sample.where("weighs").groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    weight = (F.log((F.col("toxic") + 0.5) / F.lit(totals.get(1, 0) + 1.0))
-              - F.log((F.col("clean") + 0.5) / F.lit(totals.get(0, 0) + 1.0)))
-    telling = (sample.where("weighs").select("text", "toxic")
-               .mapInPandas(weigh, "piece bigint, toxic bigint, clean bigint")
-               .groupBy("piece").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-               .where(F.col("toxic") >= MIN_DOCS).select("piece", weight.alias("weight")).where("weight > 2")
-               .orderBy(F.desc("weight"), "piece").limit(LEXICON).toPandas().sort_values("piece"))
-    model = ToxicityModel(counts, telling["piece"].to_numpy(np.int64), telling["weight"].to_numpy(np.float64),
-                          np.zeros(3))
+    rate = F.col("n") / F.col("words")
+    # a few documents may share a piece by chance, so two of them do not count
+    toxic_share = (F.col("docs") - 2) / F.lit(totals.get(1, 0) + 1)
+    clean_share = (F.col("clean_docs") + 0.5) / F.lit(totals.get(0, 0) + 1)
+    telling = (counted.where(F.col("docs") >= MIN_DOCS).select(
+        "piece", F.log(toxic_share / clean_share).alias("odds"),
+        rate.alias("toxic"), ((F.col("clean_n") + rate * SURE_WORDS) / (F.col("clean_words") + SURE_WORDS)).alias("clean"))
+        .withColumn("weight", F.col("odds") + F.log(F.col("toxic") / F.col("clean"))).where("weight > 1 and toxic >= clean")
+        .orderBy(F.desc("weight"), "piece").limit(LEXICON).toPandas().sort_values("piece"))
+    model = ToxicityModel(counts, telling["piece"].to_numpy(np.int64),
+                          *[telling[c].to_numpy(np.float64) for c in ("odds", "toxic", "clean")], np.zeros(3))
     shared = spark.sparkContext.broadcast(model)
 
     def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
