@@ -45,7 +45,7 @@ from docfill.schemas import (
     INVOICE_FIELDS,
     REJECTS,
 )
-from docfill.session import materialize
+from docfill.session import materialize, work_folder
 from docfill.streaming.changelog import (
     DELETE,
     REJECT,
