@@ -1,10 +1,10 @@
-"""Long passages that several documents share, by a sparse suffix array.
+"""Long passages that several documents share, exactly, by runs of words.
 
-A full suffix array has an entry for every word. Here only the suffixes that
-start at minimisers are kept: words chosen by the text itself, so that equal
-passages choose equal places. Suffixes are brought together by their first
-words and compared with their neighbours; matches are extended to the left in
-steps, and to the right by the suffixes that follow.
+Any run of words longer than a passage may be shared, and comparing them all
+would cost a row for every word. So documents first compare minimisers: places
+chosen by the text itself, so that equal passages choose equal places. Only
+around the places that documents have in common is every run compared; runs
+that follow each other in both documents are then joined to passages.
 """
 
 from __future__ import annotations
@@ -23,17 +23,20 @@ from docfill.sources.tables import table_path
 PASSAGE_WORDS = 50  # every shared passage of more words is found
 WINDOW = 32         # places of which one is kept; a power of two
 GRAM = 8            # words that decide which
-STEP = 8            # words by which matches are extended to the left
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+# a run's places in a document are one number: the first, the step between them (6 bits), how many follow (27 bits)
+_STEP_BITS, _COUNT_BITS = 6, 27
 
 
 class _Hashes:
     """Hashes of all runs of words, each in constant time."""
 
-    def __init__(self, words: list[bytes]):
+    def __init__(self, text: str | None):
+        words = (text or "").encode("utf-8", "surrogatepass").split()
         digest = xxhash.xxh64_intdigest
         one = np.array([digest(w) for w in words], dtype=np.uint64)
+        self.words = len(words)
         self.inverse = np.cumprod(np.r_[np.uint64(1), np.full(len(words), _INVERSE)])
         self.sums = np.r_[np.uint64(0), np.cumsum(one * np.cumprod(np.r_[np.uint64(1), np.full(len(words), _BASE)])[:-1])]
 
@@ -41,33 +44,68 @@ class _Hashes:
         return (self.sums[starts + length] - self.sums[starts]) * self.inverse[starts]
 
 
-def suffixes(text: str | None, passage_words: int = PASSAGE_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Starts (in words) and hashes of the runs of words that are compared.
-
-    A run begins at a minimiser or up to ``WINDOW`` words before it, in steps,
-    and is ``STEP`` words short of a passage.
-    """
-    words = (text or "").encode("utf-8", "surrogatepass").split()
-    length = passage_words + 1 - STEP + 1
-    if len(words) < length:
+def _minimisers(hashes: _Hashes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places, and hashes of the words there, of which every run of ``length``
+    words holds at least one, whole."""
+    count = hashes.words - length + 1
+    if count < 1:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    hashes = _Hashes(words)
-    grams = hashes.runs(np.arange(len(words) - GRAM + 1), GRAM)
+    grams = hashes.runs(np.arange(hashes.words - GRAM + 1), GRAM)
     rank = grams * _BASE ^ (grams >> np.uint64(29))
-    rank[1:][grams[1:] == grams[:-1]] = np.iinfo(np.uint64).max   # of a word repeated on end, the first place
-    least = rank
-    reach = 1
-    while reach < WINDOW and len(least) > reach:
+    least, reach = rank, 1
+    while reach < WINDOW:
         least = np.minimum(least[:-reach], least[reach:])
         reach *= 2
-    padded = np.r_[np.full(reach - 1, least[0]), least, np.full(reach - 1, least[-1])]
     chosen = np.zeros(len(rank), dtype=bool)
-    for shift in range(reach):
-        chosen |= rank == padded[shift:shift + len(rank)]
-    places = np.flatnonzero(chosen & (rank < np.iinfo(np.uint64).max))
-    starts = np.unique((places[:, None] - np.arange(0, WINDOW, STEP)).ravel())
-    starts = starts[(starts >= 0) & (starts + length <= len(words))]
-    return starts, hashes.runs(starts, length).view(np.int64)
+    for shift in range(WINDOW):
+        chosen[shift:shift + count] |= rank[shift:shift + count] == least[:count]
+    places = np.flatnonzero(chosen)
+    return places, hashes.runs(places, length - WINDOW + 1).view(np.int64)
+
+
+def _runs(text: str, shared: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every run of ``length`` words around the ``shared`` minimisers: its hash,
+    its places, and whether they are the first with this hash.
+
+    Where text repeats itself on end, a run's places are evenly spaced and
+    become one row."""
+    hashes = _Hashes(text)
+    places, keys = _minimisers(hashes, length)
+    places = places[np.isin(keys, shared)]
+    starts = np.unique((places[:, None] - np.arange(WINDOW)).ravel())
+    starts = starts[(starts >= 0) & (starts + length <= hashes.words)]
+    if not len(starts):
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
+    runs = hashes.runs(starts, length).view(np.int64)
+    order = np.argsort(runs, kind="stable")
+    starts, runs = starts[order], runs[order]
+    first = np.r_[True, runs[1:] != runs[:-1]]
+    far = 1 << _STEP_BITS
+    gaps = np.where(first, far, np.diff(starts, prepend=0))
+    step = np.minimum.reduceat(gaps, np.flatnonzero(first))[np.cumsum(first) - 1]
+    heads = first | (gaps != step) | (step >= far)
+    heads[::1 << _COUNT_BITS] = True
+    at = np.flatnonzero(heads)
+    follow = np.diff(np.r_[at, len(starts)]) - 1
+    packed = ((starts[at] << _STEP_BITS | np.minimum(step[at], far - 1)) << _COUNT_BITS) | follow
+    return runs[at], packed, first[at]
+
+
+def _join(rows: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
+    """Passages from shared runs in order of document and start."""
+    doc = start = end = other = None
+    for batch in rows:
+        found = []
+        for d, s, o in zip(*(batch[c].tolist() for c in ("doc_id", "start", "other_id")), strict=True):
+            if d == doc and s <= end:
+                end = s + length
+                continue
+            if doc is not None:
+                found.append((doc, start, end, other))
+            doc, start, end, other = d, s, s + length, o
+        yield pd.DataFrame(found, columns=["doc_id", "start_word", "end_word", "other_id"])
+    if doc is not None:
+        yield pd.DataFrame([(doc, start, end, other)], columns=["doc_id", "start_word", "end_word", "other_id"])
 
 
 def shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -76,41 +114,51 @@ def shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
     Returns a row per passage: ``doc_id``, ``start_word`` and ``end_word``
     (exclusive) and ``other_id``, one of the documents that share it. Words are
     compared exactly, the white space between them is not. Every shared passage
-    of more than ``passage_words`` words is found; up to 7 words at either end
-    may be left out, and passages up to 7 words shorter may be found too. Null
-    and short texts share nothing; rows without a ``doc_id`` are left out.
+    of more than ``passage_words`` words (at least 38) is found, from its first
+    word to its last, and no shorter one. Null and short texts share nothing;
+    rows without a ``doc_id`` are left out.
     """
-    length = passage_words + 1 - STEP + 1
+    length = passage_words + 1
+    if length < WINDOW + GRAM - 1:
+        raise ValueError(f"passage_words must be at least {WINDOW + GRAM - 2}")
+    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
 
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for begin in range(0, len(batch), 500):
                 part = batch.iloc[begin:begin + 500]
-                found = [suffixes(t, passage_words) for t in part["text"]]
-                yield pd.DataFrame({
-                    "doc_id": np.repeat(part["doc_id"].to_numpy(), [len(s) for s, _ in found]),
-                    "start": np.concatenate([s for s, _ in found]).astype(np.int32),
-                    "suffix": np.concatenate([h for _, h in found])})
-
-    kept = materialize(docs.select("doc_id", "text").where("doc_id is not null and text is not null")
-                       .mapInPandas(keep, "doc_id long, start int, suffix long"))
-    # in suffix order, equal suffixes are neighbours: the ends of such a run tell if it spans documents
-    runs = (kept.groupBy("suffix").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-            .where("first_id < last_id"))
-    matched = kept.join(runs, "suffix").select(
-        "doc_id", "start", F.when(F.col("doc_id") == F.col("first_id"), F.col("last_id")).otherwise(F.col("first_id")).alias("other_id"))
-
-    def extend(matches, match):
-        last = F.element_at(matches, -1)
-        joined = F.concat(F.slice(matches, 1, F.size(matches) - 1), F.array(F.struct(
-            last["start_word"].alias("start_word"), (match["start"] + length).alias("end_word"), last["other_id"].alias("other_id"))))
-        new = F.concat(matches, F.array(F.struct(
-            match["start"].alias("start_word"), (match["start"] + length).alias("end_word"), match["other_id"].alias("other_id"))))
-        return F.when((F.size(matches) > 0) & (match["start"] <= F.get(matches, F.size(matches) - 1)["end_word"]), joined).otherwise(new)
-
-    none = F.expr("cast(array() as array<struct<start_word:int,end_word:int,other_id:bigint>>)")
-    return (matched.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "other_id"))).alias("matches"))
-            .select("doc_id", F.explode(F.aggregate("matches", none, extend)).alias("p")).select("doc_id", "p.*"))
+                found = [np.unique(_minimisers(_Hashes(t), length)[1]) for t in part["text"]]
+                yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), [len(f) for f in found]),
+                                    "place": np.concatenate(found)})
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for begin in range(0, len(batch), 100):
+                part = batch.iloc[begin:begin + 100]
+                found = [_runs(t, s, length) for t, s in zip(part["text"], part["shared"], strict=True)]
+                runs, places, first = (np.concatenate(c) for c in zip(*found, strict=True))
+                yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found]),
+                                    "run": runs, "places": places, "first": first})
+
+    chosen = materialize(texts.mapInPandas(choose, "doc_id long, place long"))
+    common = chosen.groupBy("place").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("place")
+    around = chosen.join(common, "place").groupBy("doc_id").agg(F.collect_set("place").alias("shared"))
+    runs = materialize(texts.join(around, "doc_id").mapInPandas(compare, "doc_id long, run long, places long, first boolean"))
+    # each document is matched with the one of the least id, and that one with the one of the greatest
+    holder = F.when(F.col("first"), F.col("doc_id"))
+    ends = runs.groupBy("run").agg(
+        F.min(holder).alias("low"), F.min_by("places", holder).alias("low_places"),
+        F.max(holder).alias("high"), F.max_by("places", holder).alias("high_places")).where("low < high")
+    lowest = F.col("doc_id") == F.col("low")
+    start = F.shiftright("places", _STEP_BITS + _COUNT_BITS)
+    step = F.shiftright("places", _COUNT_BITS).bitwiseAND(F.lit((1 << _STEP_BITS) - 1))
+    follow = F.col("places").bitwiseAND(F.lit((1 << _COUNT_BITS) - 1))
+    matched = runs.join(ends, "run").select(
+        "doc_id", F.explode(F.sequence(start, start + step * follow, step)).alias("start"),
+        F.when(lowest, F.col("high")).otherwise(F.col("low")).alias("other_id"),
+        F.when(lowest, F.col("high_places")).otherwise(F.col("low_places")).alias("other_places"))
+    return (matched.repartition("doc_id").sortWithinPartitions("doc_id", "start")
+            .mapInPandas(lambda rows: _join(rows, length), "doc_id long, start_word int, end_word int, other_id long"))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
