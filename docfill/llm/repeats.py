@@ -92,28 +92,33 @@ def _runs(text: str, shared: np.ndarray, length: int) -> tuple[np.ndarray, np.nd
 
 
 def _join(rows: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
-    """Passages from shared runs in order of document and start."""
-    doc = start = end = other = None
+    """Passages from shared runs in order of document and start: runs are joined
+    as long as the same other document goes on with the same words."""
+    names = ["doc_id", "start_word", "end_word", "other_id"]
+    doc = start = end = other = at = None
     for batch in rows:
         found = []
-        for d, s, o in zip(*(batch[c].tolist() for c in ("doc_id", "start", "other_id")), strict=True):
-            if d == doc and s <= end:
-                end = s + length
+        for d, s, o, places in zip(*(batch[c].tolist() for c in ("doc_id", "start", "other_id", "other_places")), strict=True):
+            first, step = places >> _STEP_BITS + _COUNT_BITS, places >> _COUNT_BITS & (1 << _STEP_BITS) - 1
+            last = first + step * (places & (1 << _COUNT_BITS) - 1)
+            if d == doc and o == other and s + length == end + 1 and first <= at + 1 <= last and (at + 1 - first) % step == 0:
+                end, at = end + 1, at + 1
                 continue
             if doc is not None:
                 found.append((doc, start, end, other))
-            doc, start, end, other = d, s, s + length, o
-        yield pd.DataFrame(found, columns=["doc_id", "start_word", "end_word", "other_id"])
+            doc, start, end, other, at = d, s, s + length, o, first
+        yield pd.DataFrame(found, columns=names)
     if doc is not None:
-        yield pd.DataFrame([(doc, start, end, other)], columns=["doc_id", "start_word", "end_word", "other_id"])
+        yield pd.DataFrame([(doc, start, end, other)], columns=names)
 
 
 def shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Passages of ``text`` that occur in documents with another ``doc_id``.
 
     Returns a row per passage: ``doc_id``, ``start_word`` and ``end_word``
-    (exclusive) and ``other_id``, one of the documents that share it. Words are
-    compared exactly, the white space between them is not. Every shared passage
+    (exclusive) and ``other_id``, a document that holds all of it. Where parts of
+    a passage are shared with different documents, each part has its row, and the
+    rows overlap. Words are compared exactly, the white space between them is not. Every shared passage
     of more than ``passage_words`` words (at least 38) is found, from its first
     word to its last, and no shorter one. Null and short texts share nothing;
     rows without a ``doc_id`` are left out.
