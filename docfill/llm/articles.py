@@ -134,11 +134,10 @@ def main_text(html: str | None) -> str:
     innermost element that holds it all. Everything in it but marked noise is kept,
     however short. Null and blank pages give an empty text.
     """
-    html = html or ""
-    if html.rfind("<!--") > html.rfind("-->"):                       # cut off within a comment
-        html = html[:html.rfind("<!--")]
     page = _Page()
-    page.feed(re.sub(r"<[/!A-Za-z][^<>]*\Z", "", html))              # or within a tag
+    page.feed(html or "")
+    if page.rawdata.startswith("<!--") or re.fullmatch(r"<[/!A-Za-z][^<>]*", page.rawdata):
+        page.rawdata = ""                                            # cut off within a comment or a tag
     page.close()
     page._flush()
     if not page.blocks:

@@ -26,6 +26,12 @@ def test_main_text_of_odd_pages():
     assert main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_comment_signs_in_scripts_are_no_comments():
+    script = '<script>if (s.indexOf("<!--") >= 0) run()</script>'
+    assert main_text(f"<html><head>{script}</head><body><p>The text, whole.</p></body></html>") == "The text, whole."
+    assert main_text(f"<p>The text, whole.</p>{script}<!-- cut <p>off") == "The text, whole."
+
+
 def test_near_duplicate_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "CELL_ROWS", 60)
     rng = np.random.default_rng(4)
