@@ -26,7 +26,7 @@ BLOCK = set("""address article aside blockquote body caption center dd details d
     figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre search section
     select summary table tbody td tfoot th thead title tr ul""".split())
 #: Elements that are never part of the main text.
-NOISE = set("""aside button dialog embed footer form head iframe input menu nav noscript object script search select style
+NOISE = set("""aside button dialog embed footer head iframe input menu nav noscript object script search select style
     svg template textarea title""".split())
 #: Words in class, id or role that mark such parts in other elements.
 NOISE_NAMES = set("""ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
@@ -46,25 +46,70 @@ THRESHOLD = 0.5  # of the mean path score
 
 
 class _Page(HTMLParser):
-    """Reads a page into nodes (parent, path, noise) and blocks of text."""
+    """Reads a page into nodes (parent, path, noise, mark) and blocks of text.
+
+    Noise is left out at once. A mark (by name, or a form) only says that an
+    element may be noise; see :meth:`drop_marked`.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parent, self.path, self.noise, self.tag = [-1], [0], [False], [""]
+        self.marks: dict[int, bool] = {}                             # marked nodes, and whether as comments
         self.paths: dict[tuple[int, str], int] = {}
         self.open = [0]
-        self.blocks: list[tuple[int, str]] = []
-        self.text: list[str] = []
+        self.parts: list[tuple[int, list[tuple[int, str]]]] = []     # of each block, with the nodes they are in
+        self.text: list[tuple[int, str]] = []
 
     def _flush(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
+        if self.text:
             node = next((n for n in reversed(self.open) if self.tag[n] in BLOCK), 0)
-            self.blocks.append((node, text))
+            self.parts.append((node, self.text))
         self.text = []
 
-    def _is_noise(self, tag: str, attributes: dict[str, str | None]) -> bool:
-        if tag in NOISE or "hidden" in attributes:
+    def blocks(self) -> list[tuple[int, str]]:
+        """The text of each block that is not noise, with its node."""
+        joined = ((n, " ".join("".join([t for at, t in parts if not self.noise[at]]).split())) for n, parts in self.parts)
+        return [(n, text) for n, text in joined if text]
+
+    def drop_marked(self) -> None:
+        """Turn marked elements into noise, but not those around the article.
+
+        These hold the only ``article`` or ``main`` element with running text, or
+        most of the running text of the page. Long comments or a long advert may be
+        most of it too, so elements marked as comments or without inner elements
+        must also hold a main heading, or all text there is.
+        """
+        if not self.marks:
+            return
+        blocks = self.blocks()
+        if not blocks:
+            return
+        held, text = _held(self, blocks, _running(self, blocks)), _held(self, blocks, np.ones(len(blocks), dtype=bool))
+        named, headed = [], set()
+        for node, tag in enumerate(self.tag):
+            if tag in ("article", "main", "h1") and not self.noise[node] and not self.marks.get(node):
+                above = self._above(node)
+                headed.update(above)
+                if tag != "h1" and held[node] and not any(n in named or self.marks.get(n) for n in above):
+                    named.append(node)
+        around = set(self._above(named[0])) if len(named) == 1 else set()
+        parents = set(self.parent)
+        for node, comments in self.marks.items():
+            most = 2 * held[node] > held[0] and (
+                not comments and node in parents or node in headed or text[node] == text[0])
+            self.noise[node] |= not (most or node in around)
+        for node in range(1, len(self.parent)):
+            self.noise[node] |= self.noise[self.parent[node]]
+
+    def _above(self, node: int) -> list[int]:
+        above = []
+        while (node := self.parent[node]) > 0:
+            above.append(node)
+        return above
+
+    def _is_marked(self, tag: str, attributes: dict[str, str | None]) -> bool:
+        if tag == "form":
             return True
         inside = any(self.tag[n] in ("article", "main") for n in self.open)
         if tag == "header":
@@ -81,7 +126,7 @@ class _Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
-            self.text.append(" ")
+            self.text.append((self.open[-1], " "))
         if tag in BLOCK:
             self._flush()
             for at in range(len(self.open) - 1, 0, -1):
@@ -96,7 +141,9 @@ class _Page(HTMLParser):
         step = f"{tag} {attributes.get('class') or ''}"
         self.parent.append(parent)
         self.path.append(self.paths.setdefault((self.path[parent], step), len(self.paths) + 1))
-        self.noise.append(self.noise[parent] or self._is_noise(tag, attributes))
+        self.noise.append(self.noise[parent] or tag in NOISE or "hidden" in attributes)
+        if not self.noise[-1] and self._is_marked(tag, attributes):
+            self.marks[len(self.parent) - 1] = bool(COMMENT_NAMES & self._names(attributes))
         self.tag.append(tag)
         self.open.append(len(self.parent) - 1)
 
@@ -110,7 +157,7 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.noise[self.open[-1]]:
-            self.text.append(data)
+            self.text.append((self.open[-1], data))
 
 
 def _content_paths(paths: np.ndarray, lengths: np.ndarray, marks: np.ndarray) -> np.ndarray:
@@ -126,6 +173,23 @@ def _content_paths(paths: np.ndarray, lengths: np.ndarray, marks: np.ndarray) ->
     return (score >= THRESHOLD * score.mean())[of]
 
 
+def _running(page: _Page, blocks: list[tuple[int, str]]) -> np.ndarray:
+    """For each block whether it is running text."""
+    paths = np.array([page.path[n] for n, _ in blocks])
+    marks = np.array([len(_PUNCTUATION.findall(t)) for _, t in blocks])
+    return _content_paths(paths, np.array([len(t) for _, t in blocks]), marks)
+
+
+def _held(page: _Page, blocks: list[tuple[int, str]], chosen: np.ndarray) -> np.ndarray:
+    """How much text of the chosen blocks each node holds."""
+    held = [0] * len(page.parent)
+    for (node, text), taken in zip(blocks, chosen.tolist(), strict=True):
+        held[node] += len(text) * taken
+    for node in range(len(held) - 1, 0, -1):                         # children come after their parents
+        held[page.parent[node]] += held[node]
+    return np.array(held)
+
+
 def main_text(html: str | None) -> str:
     """The article in a page: its blocks in page order, one to a line.
 
@@ -140,16 +204,11 @@ def main_text(html: str | None) -> str:
         page.rawdata = ""                                            # cut off within a comment or a tag
     page.close()
     page._flush()
-    if not page.blocks:
+    page.drop_marked()
+    blocks = page.blocks()
+    if not blocks:
         return ""
-    at = np.array([n for n, _ in page.blocks])
-    lengths = np.array([len(t) for _, t in page.blocks])
-    marks = np.array([len(_PUNCTUATION.findall(t)) for _, t in page.blocks])
-    chosen = _content_paths(np.array(page.path)[at], lengths, marks)
-    held = np.zeros(len(page.parent), dtype=np.int64)
-    np.add.at(held, at[chosen], lengths[chosen])
-    for node in range(len(held) - 1, 0, -1):                         # children come after their parents
-        held[page.parent[node]] += held[node]
+    held = _held(page, blocks, _running(page, blocks))
     named = [n for n, tag in enumerate(page.tag) if tag in ("article", "main") and not page.noise[n]
              and 2 * held[n] > held[0]]
     region = named[0] if named else int(np.flatnonzero(held == held[0])[-1])
@@ -159,7 +218,7 @@ def main_text(html: str | None) -> str:
     inside[region] = True
     for node in range(region + 1, len(held)):
         inside[node] = inside[page.parent[node]]
-    return "\n".join(text for node, text in page.blocks if inside[node])
+    return "\n".join(text for node, text in blocks if inside[node])
 
 
 def with_main_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:

@@ -1,6 +1,7 @@
 """Pages, archived captures and embeddings. All rows are made up for the tests."""
 
 import numpy as np
+import pytest
 
 from docfill.llm import embeddings
 from docfill.llm.articles import main_text
@@ -32,6 +33,17 @@ def test_comment_signs_in_scripts_are_no_comments():
     assert main_text(f"<p>The text, whole.</p>{script}<!-- cut <p>off") == "The text, whole."
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="layout has-sidebar">{}</div>', '<div class="post comments-open">{}</div>', "<form>{}</form>"])
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<div>{}</div>"])
+def test_marks_around_the_article_do_not_remove_it(wrapper, article):
+    text = "<h1>Title</h1><p>A first paragraph, with words. And more of them.</p><p>A second one, as long, with words.</p>"
+    comments = '<div class="comments">' + "<p>I read this, and I liked it, as ever.</p>" * 9 + "</div>"
+    page = '<div class="sidebar">Links</div>' + article.format(text) + comments
+    assert main_text(f"<body>{wrapper.format(page)}<footer>Imprint</footer></body>") == (
+        "Title\nA first paragraph, with words. And more of them.\nA second one, as long, with words.")
+
+
 def test_near_duplicate_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "CELL_ROWS", 60)
     rng = np.random.default_rng(4)
