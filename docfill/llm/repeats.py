@@ -25,7 +25,8 @@ WINDOW = 32         # places of which one is kept; a power of two
 GRAM = 8            # words that decide which
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-# a run's places in a document are one number: the first, the step between them (6 bits), how many follow (27 bits)
+# a run's places in a document are one number: the first, the step between them (6 bits), how many follow (27 bits);
+# it is negative unless they are the first places of the run there
 _STEP_BITS, _COUNT_BITS = 6, 27
 
 
@@ -63,9 +64,9 @@ def _minimisers(hashes: _Hashes, length: int) -> tuple[np.ndarray, np.ndarray]:
     return places, hashes.runs(places, length - WINDOW + 1).view(np.int64)
 
 
-def _runs(text: str, shared: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every run of ``length`` words around the ``shared`` minimisers: its hash,
-    its places, and whether they are the first with this hash.
+def _runs(text: str, shared: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of ``length`` words around the ``shared`` minimisers: its hash
+    and its places.
 
     Where text repeats itself on end, a run's places are evenly spaced and
     become one row."""
@@ -75,7 +76,7 @@ def _runs(text: str, shared: np.ndarray, length: int) -> tuple[np.ndarray, np.nd
     starts = np.unique((places[:, None] - np.arange(WINDOW)).ravel())
     starts = starts[(starts >= 0) & (starts + length <= hashes.words)]
     if not len(starts):
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, bool)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     runs = hashes.runs(starts, length).view(np.int64)
     order = np.argsort(runs, kind="stable")
     starts, runs = starts[order], runs[order]
@@ -88,7 +89,7 @@ def _runs(text: str, shared: np.ndarray, length: int) -> tuple[np.ndarray, np.nd
     at = np.flatnonzero(heads)
     follow = np.diff(np.r_[at, len(starts)]) - 1
     packed = ((starts[at] << _STEP_BITS | np.minimum(step[at], far - 1)) << _COUNT_BITS) | follow
-    return runs[at], packed, first[at]
+    return runs[at], np.where(first[at], packed, packed | np.iinfo(np.int64).min)
 
 
 def _join(rows: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:
@@ -141,21 +142,23 @@ def shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Data
             for begin in range(0, len(batch), 100):
                 part = batch.iloc[begin:begin + 100]
                 found = [_runs(t, s, length) for t, s in zip(part["text"], part["shared"], strict=True)]
-                runs, places, first = (np.concatenate(c) for c in zip(*found, strict=True))
+                runs, places = (np.concatenate(c) for c in zip(*found, strict=True))
                 yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), [len(f[0]) for f in found]),
-                                    "run": runs, "places": places, "first": first})
+                                    "run": runs, "places": places})
 
     chosen = materialize(texts.mapInPandas(choose, "doc_id long, place long"))
     common = chosen.groupBy("place").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("place")
     around = chosen.join(common, "place").groupBy("doc_id").agg(F.collect_set("place").alias("shared"))
-    runs = materialize(texts.join(around, "doc_id").mapInPandas(compare, "doc_id long, run long, places long, first boolean"))
+    # dealt once, for the groups and for the join with them
+    runs = (texts.join(around, "doc_id").mapInPandas(compare, "doc_id long, run long, places long")
+            .repartition("run"))
     # each document is matched with the one of the least id, and that one with the one of the greatest
-    holder = F.when(F.col("first"), F.col("doc_id"))
+    holder = F.when(F.col("places") >= 0, F.col("doc_id"))
     ends = runs.groupBy("run").agg(
         F.min(holder).alias("low"), F.min_by("places", holder).alias("low_places"),
         F.max(holder).alias("high"), F.max_by("places", holder).alias("high_places")).where("low < high")
     lowest = F.col("doc_id") == F.col("low")
-    start = F.shiftright("places", _STEP_BITS + _COUNT_BITS)
+    start = F.shiftright("places", _STEP_BITS + _COUNT_BITS).bitwiseAND(F.lit((1 << 30) - 1))
     step = F.shiftright("places", _COUNT_BITS).bitwiseAND(F.lit((1 << _STEP_BITS) - 1))
     follow = F.col("places").bitwiseAND(F.lit((1 << _COUNT_BITS) - 1))
     matched = runs.join(ends, "run").select(
