@@ -33,11 +33,12 @@ SURE_WORDS = 200       # of clean text from which the share of words with a piec
 #: Letters that digits and signs are written for.
 STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou", "#": "aeiou", "€": "e", "£": "l"}
-SIGN_COST, SKIP_COST = 1.0, 0.5    # of reading a sign as a letter, of skipping a repeat or separator
+SIGN_COST, SKIP_COST = 1.0, 0.5    # of reading a sign as a letter, of skipping a separator
 _SIGNS = re.escape("".join(STANDS_FOR))
 DISGUISED = re.compile(
-    rf"(?<![\w{_SIGNS}])[\w{_SIGNS}](?:[ ._\-][\w{_SIGNS}]){{2,}}(?![\w{_SIGNS}])"                # spaced out
-    rf"|(?<![\w{_SIGNS}])(?=[\w{_SIGNS}]*?(?:[{_SIGNS}][^\W\d_]|([^\W\d_])\1\1))[\w{_SIGNS}]+")   # signs, repeats
+    rf"(?<![\w{_SIGNS}])[\w{_SIGNS}](?:(?:[^\w{_SIGNS}]+|_+)[\w{_SIGNS}]){{2,}}(?![\w{_SIGNS}])"      # spaced out
+    rf"|(?<![\w{_SIGNS}])(?=[\w{_SIGNS}]*?(?:[{_SIGNS}][^\W\d_]|([^\W\d_])(?:[{_SIGNS}]|\1)))[\w{_SIGNS}]+")   # signs, repeats
+_SPACED_BY_SIGN = re.compile(r"\w([^\w\s])\w(?:\1\w)+")
 
 
 @lru_cache(maxsize=1)
@@ -60,16 +61,6 @@ def _codes(text: str) -> np.ndarray:
     return np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4"), 0xFFFF)
 
 
-def _looks_disguised(codes: np.ndarray) -> bool:
-    """Whether :data:`DISGUISED` may match: a quick test for whole texts."""
-    symbols, signs = _tables()
-    letter, sign = symbols[codes] > 0, signs[codes]
-    if (sign[:-1] & letter[1:]).any() or ((codes[:-2] == codes[2:]) & (codes[:-2] == codes[1:-1]) & letter[:-2]).any():
-        return True
-    shown = letter | sign
-    return bool((shown[:-4] & ~shown[1:-3] & shown[2:-2] & ~shown[3:-1] & shown[4:]).any())
-
-
 class Restorer:
     """Reads disguised words as the likeliest letters.
 
@@ -83,26 +74,36 @@ class Restorer:
         n = n.reshape(64, 64, 64)
         pairs = (n.sum(axis=0) + 0.1) / (n.sum(axis=(0, 2))[:, None] + 6.4)
         self.logs = np.log((n + 2 * pairs[None]) / (n.sum(axis=2, keepdims=True) + 2)).astype(np.float32)
+        # what a letter costs on average, so that readings of different lengths compare
+        seen = n[:, :, 1:]
+        self.letter_cost = -float((seen * self.logs[:, :, 1:]).sum() / max(seen.sum(), 1))
         self.decode = lru_cache(maxsize=100_000)(self._decode)
 
     def restore(self, text: str) -> str:
         """``text`` in lower case with disguised words restored."""
-        text = text.lower()
-        return DISGUISED.sub(lambda m: self.decode(m[0]), text) if _looks_disguised(_codes(text)) else text
+        return DISGUISED.sub(lambda m: self.decode(m[0]), text.lower())
 
     def _decode(self, written: str) -> str:
-        """Viterbi search: the best reading for each last two symbols so far."""
+        """Viterbi search: the best reading for each last two symbols so far.
+
+        Repeats may be left out for the cost of a letter, though words of three
+        characters have none to spare, and signs at the end may be punctuation."""
         symbols, logs = _tables()[0], self.logs
+        if _SPACED_BY_SIGN.fullmatch(written):
+            written = written[::2]
+        word_end = len(written.rstrip("!*#|"))
         best = {(0, 0): (0.0, "", "")}                            # score, reading, character last written
-        for char in written:
+        for at, char in enumerate(written):
             code = min(ord(char), 0xFFFF)
             readings = [(char, 0.0)] if symbols[code] else [(c, SIGN_COST) for c in STANDS_FOR.get(char, "")]
             following: dict[tuple[int, int], tuple[float, str, str]] = {}
             for (a, b), (score, read, last) in best.items():
                 steps = [(b, int(symbols[min(ord(c), 0xFFFF)]), score - cost, read + c) for c, cost in readings]
                 steps = [(b2, c, s + float(logs[a, b2, c]), r) for b2, c, s, r in steps]
-                if char == last or not readings:
+                if not readings or at >= word_end:
                     steps.append((a, b, score - SKIP_COST, read))
+                elif len(written) > 3 and char == last:
+                    steps.append((a, b, score - self.letter_cost - SKIP_COST, read))
                 for first, second, total, reading in steps:
                     if total > following.get((first, second), (-np.inf,))[0]:
                         following[first, second] = (total, reading, char)
