@@ -7,6 +7,7 @@ byte fallback. Tasks encode whole batches on several threads.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 import struct
@@ -16,7 +17,6 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -29,10 +29,10 @@ from docfill.sources.tables import table_path
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 UNIGRAM, BPE = 1, 2                        # model types
-NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6  # piece types
-BATCH_CHARS = 1_000_000                    # of text to encode at a time
-REMEMBERED_WORDS = 400_000                 # and their ids, before a task starts anew
-CHECKED_WORDS = 1000                       # of each batch to compare with the original library
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6  # piece types
+UNKNOWN_TEXT = " ⁇ "                       # what an unknown piece is decoded to
+PART_BYTES = 1_000_000                     # of text to encode at a time
+REMEMBERED_BYTES = 4_000_000               # of words and their ids, before the rarer ones are forgotten
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -129,21 +129,45 @@ class Codec:
         self.original = sentencepiece.SentencePieceProcessor(model_proto=data)
         self.by_word = self.model.add_prefix and self.model.single_words()
         self.known: dict[str, bytes] = {}      # ids as 32-bit numbers
-        self.octets = [bytes([int(p[3:5], 16)]) if kind == BYTE else p.replace(SPACE, " ").encode()
-                       for p, _, kind in self.model.pieces]
-
-    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-        """Piece ids of each text; a null text has none."""
-        part, size = [], 0
-        for text in texts:
-            part.append(text or "")
-            size += len(part[-1])
-            if size > BATCH_CHARS:
-                yield from self._encode(part)
-                part, size = [], 0
-        yield from self._encode(part)
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        self.known_bytes = 0
+        self.older: dict[str, bytes] = {}      # words met before those, forgotten unless met again
+        self.octets = pa.array([self._octets(*piece) for piece in self.model.pieces], pa.large_binary())
+        self.marked = np.array([piece.startswith(SPACE) for piece, _, _ in self.model.pieces])
+        self.silent = np.array([kind == CONTROL for _, _, kind in self.model.pieces])
+
+    @staticmethod
+    def _octets(piece: str, _score: float, kind: int) -> bytes:
+        if kind == BYTE:
+            return bytes([int(piece[3:5], 16)])
+        if kind == CONTROL:
+            return b""
+        return UNKNOWN_TEXT.encode() if kind == UNKNOWN else piece.replace(SPACE, " ").encode()
+
+    def encode_parts(self, texts: pa.Array) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+        """The column part by part: texts, a null one as an empty one, their
+        piece ids in a row, and how many ids each text has."""
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < len(texts):
+            stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + PART_BYTES, "right")))
+            part = [t or "" for t in texts[start:stop].to_pylist()]
+            yield part, *self._encode(part)
+            start = stop
+
+    def encode(self, texts: pa.Array, check: bool = False) -> tuple[pa.ListArray, list[bool]]:
+        """Piece ids of each text, none for a null text, and if asked whether
+        each text decodes to itself."""
+        flat, sizes, same = bytearray(), [np.zeros(1, np.int64)], []
+        for part, ids, size in self.encode_parts(texts):
+            flat += ids.data
+            sizes.append(size)
+            if check:
+                same += [a == b for a, b in zip(self.decode(ids, size), part, strict=True)]
+        offsets = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
+        values = pa.Array.from_buffers(pa.int32(), len(flat) // 4, [None, pa.py_buffer(flat)])
+        return pa.ListArray.from_arrays(offsets, values), same
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encodes each new word once, on all threads, and puts its ids wherever
         the word stands."""
         if self.model.char_map or self.model.squeeze_spaces:
@@ -156,36 +180,60 @@ class Codec:
             words = pa.array([[t] if t else None for t in texts], pa.large_list(pa.large_string()))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.known]
-        prefix = SPACE if self.model.add_prefix else ""
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            found = self.tokenizer.encode_batch_fast([prefix + w for w in part], add_special_tokens=False)
-            if not start:
-                self._verify(part[:CHECKED_WORDS], found)
-            self.known.update(zip(part, (np.array(e.ids, np.int32).tobytes() for e in found), strict=True))
+        missing = [w for w in distinct if w not in self.known]
+        self._remember({w: self.older[w] for w in missing if w in self.older})
+        self._learn([w for w in missing if w not in self.older])
         ids = [self.known[w] for w in distinct]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        if self.known_bytes > REMEMBERED_BYTES:
+            self.older, self.known, self.known_bytes = self.known, {}, 0
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.int32)
         word = coded.indices.to_numpy()
         size = lengths[word]
         ends = np.cumsum(size)
         places = np.repeat((np.cumsum(lengths) - lengths)[word] - ends + size, size) + np.arange(size.sum())
-        last = np.cumsum(pc.list_value_length(words).fill_null(0).to_numpy())
-        return np.split(flat[places], np.append(0, ends)[last[:-1]]) if texts else []
+        last = np.append(0, np.cumsum(pc.list_value_length(words).fill_null(0).to_numpy()))
+        return flat[places], np.diff(np.append(0, ends)[last])
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``, each compared with the original library's."""
+        prefix = SPACE if self.model.add_prefix else ""
+        for start in range(0, len(words), 5000):
+            part = words[start:start + 5000]
+            found = self.tokenizer.encode_batch_fast([prefix + w for w in part], add_special_tokens=False)
+            ids = [e.ids for e in found]
+            # an empty word, a space at the end, is only in a text a space
+            wanted = [i if w else e for w, e, i in zip(part, ids, self.original.encode(part, num_threads=1), strict=True)]
+            if ids != wanted:
+                word, ours, theirs = next(x for x in zip(part, ids, wanted, strict=True) if x[1] != x[2])
+                raise ValueError(f"{word!r} is encoded as {ours}, but SentencePiece gives {theirs}")
+            self._remember({w: np.array(i, np.int32).tobytes() for w, i in zip(part, ids, strict=True)})
+
+    def _remember(self, words: dict[str, bytes]) -> None:
+        self.known.update(words)
+        self.known_bytes += sum(len(w) + len(ids) for w, ids in words.items())
+
+    def decode(self, ids: np.ndarray, sizes: np.ndarray) -> Iterator[str]:
+        """The texts of piece ids in a row, ``sizes`` of them each. Each byte
+        that belongs to no character becomes U+FFFD."""
+        pieces = self.octets.take(pa.array(ids))
+        at = np.frombuffer(pieces.buffers()[1], np.int64)
+        data = memoryview(pieces.buffers()[2] or b"")
+        controls = self.silent[ids].any()
+        starts = np.cumsum(sizes) - sizes
+        for start, size in zip(starts.tolist(), sizes.tolist(), strict=True):
+            if controls and self.silent[ids[start:start + size]].any():
+                yield self.original.decode(ids[start:start + size].tolist())
+                continue
+            text = str(data[at[start]:at[start + size]], "utf-8", "each byte")
+            yield text[1:] if self.model.add_prefix and size and self.marked[ids[start]] else text
+
+
+def _each_byte(error: UnicodeError) -> tuple[str, int]:
+    return "\ufffd" * (error.end - error.start), error.end
 
-    def _verify(self, words: list[str], found: list) -> None:
-        """Compare with the original library."""
-        for word, ours, wanted in zip(words, found, self.original.encode(words, num_threads=1), strict=False):
-            if word and ours.ids != wanted:
-                raise ValueError(f"{word!r} is encoded as {ours.ids}, but SentencePiece gives {wanted}")
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of some piece ids; bytes that form no character become U+FFFD."""
-        text = b"".join([self.octets[i] for i in ids]).decode("utf-8", "replace")
-        return text[1:] if self.model.add_prefix and text.startswith(" ") else text
+codecs.register_error("each byte", _each_byte)
 
 
 @lru_cache(maxsize=2)
@@ -204,9 +252,9 @@ def with_piece_ids(docs: DataFrame, model_file: str | None = None, text: str = "
     by default it is the model in the folder that ``TOKENIZER_DIR`` names."""
     sent = docs.sparkSession.sparkContext.broadcast(_model(model_file))
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(_codec(sent.value).encode(texts)), dtype=object)
+    @F.arrow_udf("array<int>")
+    def encoded(texts: pa.Array) -> pa.Array:
+        return _codec(sent.value).encode(texts)[0]
 
     return docs.withColumn(name, encoded(docs[text]))
 
@@ -216,10 +264,12 @@ def with_decoded(docs: DataFrame, model_file: str | None = None, ids: str = "pie
     """Add the text that SentencePiece ids stand for; null for null ids."""
     sent = docs.sparkSession.sparkContext.broadcast(_model(model_file))
 
-    @F.pandas_udf("string")
-    def decoded(arrays: pd.Series) -> pd.Series:
-        codec = _codec(sent.value)
-        return pd.Series([None if a is None else codec.decode(a.tolist()) for a in arrays], dtype=object)
+    @F.arrow_udf("string")
+    def decoded(arrays: pa.Array) -> pa.Array:
+        sizes = pc.fill_null(pc.list_value_length(arrays), 0).to_numpy(zero_copy_only=False)
+        texts = _codec(sent.value).decode(arrays.flatten().to_numpy(), sizes)
+        return pa.array([t if there else None for t, there in zip(texts, arrays.is_valid().to_pylist(), strict=True)],
+                        pa.string())
 
     return docs.withColumn(name, decoded(docs[ids]))
 
@@ -231,12 +281,10 @@ def with_checked_piece_ids(docs: DataFrame, model_file: str | None = None, text:
     pass, as asking for them apart would encode twice."""
     sent = docs.sparkSession.sparkContext.broadcast(_model(model_file))
 
-    @F.pandas_udf("ids array<int>, same_text boolean")
-    def checked(texts: pd.Series) -> pd.DataFrame:
-        codec = _codec(sent.value)
-        ids = list(codec.encode(texts))
-        same = [codec.decode(i.tolist()) == (t or "") for i, t in zip(ids, texts, strict=True)]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "same_text": same})
+    @F.arrow_udf("ids array<int>, same_text boolean")
+    def checked(texts: pa.Array) -> pa.Array:
+        ids, same = _codec(sent.value).encode(texts, check=True)
+        return pa.StructArray.from_arrays([ids, pa.array(same, pa.bool_())], ["ids", "same_text"])
 
     return docs.withColumn(name, checked(docs[text]))
 

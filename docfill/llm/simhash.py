@@ -145,6 +145,21 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = MAX_BITS) -> DataFr
             .groupBy("band", "bits", "left", "right").applyInPandas(_links(radius), "u long, v long"))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, radius: int, doc_id: str, text: str) -> DataFrame:
+    """:func:`near_duplicates` with ``root``, a fingerprint that names the group."""
+    marked = materialize(with_fingerprint(
+        docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle_words)
+        .select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"))
+    classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    roots = connected_components(fingerprint_links(classes.select("fingerprint"), radius))
+    rooted = (classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+              .withColumn("root", F.coalesce("root", "fingerprint")))
+    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    components = materialize(rooted.join(named, "root").select("fingerprint", "root", "component_id"))
+    return marked.join(components, "fingerprint", "left").select(
+        "doc_id", "text_hash", "fingerprint", "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked, directly or in a chain.
@@ -155,29 +170,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     form a group. Rows without a ``doc_id`` join groups but name none; a group
     of only such rows has a null ``component_id``. Repeated rows each return.
     """
-    marked = materialize(with_fingerprint(
-        docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle_words)
-        .select("doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"))
-    classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(fingerprint_links(classes.select("fingerprint"), radius))
-    rooted = (classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .withColumn("root", F.coalesce("root", "fingerprint")))
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = materialize(rooted.join(named, "root").select("fingerprint", "component_id"))
-    return marked.join(components, "fingerprint", "left").select(
-        "doc_id", "text_hash", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, radius, doc_id, text).drop("root")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
     """Keep one row of each group of :func:`near_duplicates`: that of its least
-    ``doc_id``, and where texts or rows repeat that id, one of them."""
-    kept = (near_duplicates(docs, shingle_words, radius)
-            .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy("fingerprint", "component_id").agg(F.min("text_hash").alias("text_hash"))
-            .groupBy("component_id").agg(F.min("text_hash").alias("text_hash")))
+    ``doc_id``, or a row without one if the group has no other. Texts that
+    differ keep a row each even where they share an id or have none. ``docs``
+    may not have columns named ``__text_hash`` or ``__copy``."""
+    kept = (_grouped(docs, shingle_words, radius, "doc_id", "text")
+            .groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
+            .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash")))
     hashed = docs.withColumn("__text_hash", F.xxhash64("text"))
-    found = hashed.join(kept, hashed["doc_id"].eqNullSafe(kept["component_id"])
-                        & (hashed["__text_hash"] == kept["text_hash"]), "left_semi")
+    found = hashed.join(kept, hashed["doc_id"].eqNullSafe(kept["kept_id"])
+                        & (hashed["__text_hash"] == kept["kept_hash"]), "left_semi")
     copies = Window.partitionBy("doc_id", "__text_hash").orderBy("doc_id")
     return (found.withColumn("__copy", F.row_number().over(copies)).where("__copy = 1")
             .drop("__copy", "__text_hash"))
