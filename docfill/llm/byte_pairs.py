@@ -34,7 +34,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SHORT_WORD = 64                  # bytes; in longer words a heap finds the least rank
 PART_CHARS = 1_000_000           # of text to encode at a time
-REMEMBERED_WORDS = 100_000       # and their ids, before the rarer ones are forgotten
+REMEMBERED_WORDS = 200_000       # and their ids, before the rarer ones are forgotten
 NO_PAIR = np.iinfo(np.int32).max
 
 

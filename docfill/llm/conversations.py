@@ -5,13 +5,15 @@ deepest level up: at each depth the conversations that end there are merged with
 the nodes left over from the level below, which lose their last turn first.
 Grouping them by what remains finds the nodes of that depth and sums up their
 subtrees at once. Texts are replaced by digests before anything is shuffled, and
-equal conversations are merged before the first level.
+equal conversations are merged before the first level. The deepest levels, which
+only few conversations reach, are peeled in one task.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,6 +26,9 @@ DIGEST_BYTES, SIZE_BYTES = 16, 8
 TURN_BYTES = DIGEST_BYTES + SIZE_BYTES  # of a path, for each turn
 ID_RANGE = 100_000                      # conversation ids that one row lists at most
 HOT_PARENT = 1_000_000                  # children of a node that one task looks up
+DEEP_BYTES = 16_000_000                 # of the longest paths, whose levels one task peels by itself
+NODE = ("path binary, key binary, parent binary, conv_id long, n_convs long, n_children long, n_leaves long, "
+        "saved_tokens long, ends_sha256 string")
 NO_ENDS = hashlib.sha256().hexdigest()
 
 
@@ -71,6 +76,39 @@ def _distinct_conversations(turns: DataFrame, conversations: DataFrame | None) -
             .mapInPandas(_list_digests, "path binary, conv_id long, n_convs long, ends_sha256 string"))
 
 
+def _key(path: F.Column) -> F.Column:
+    return F.substring(F.unhex(F.sha2(path, 256)), 1, DIGEST_BYTES)
+
+
+def _peeled_to(last: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """All levels down to depth ``last`` in one task, for the few longest
+    conversations. Only nodes of depth ``last`` keep their path."""
+    def key(path: bytes) -> bytes:
+        return hashlib.sha256(path).digest()[:DIGEST_BYTES]
+
+    def peel(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ended = defaultdict(list)
+        for row in (r for batch in rows for r in batch.itertuples(index=False)):
+            ended[len(row.path) // TURN_BYTES].append((bytes(row.path), row.conv_id, row.n_convs, 0, 0, 0, row.ends_sha256))
+        level = []
+        for depth in range(max(ended, default=last - 1), last - 1, -1):
+            nodes = {}
+            for path, conv_id, n_convs, n_children, n_leaves, saved, ends in ended.pop(depth, []) + level:
+                old = nodes.get(path, (conv_id, 0, 0, 0, 0, None))
+                nodes[path] = (min(old[0], conv_id), old[1] + n_convs, old[2] + n_children, old[3] + n_leaves,
+                               old[4] + saved, old[5] or ends)
+            level, found = [], []
+            for path, (conv_id, n_convs, n_children, n_leaves, saved, ends) in nodes.items():
+                saved += (n_convs - 1) * int.from_bytes(path[-SIZE_BYTES:])
+                above, n_leaves = path[:-TURN_BYTES], max(n_leaves, 1)
+                found.append((path if depth == last else None, key(path), key(above), conv_id, n_convs, n_children,
+                              n_leaves, saved, ends, depth))
+                level.append((above, conv_id, n_convs, 1, n_leaves, saved, None))
+            yield pd.DataFrame(found, columns=[c.split()[0] for c in f"{NODE}, depth".split(", ")])
+
+    return peel
+
+
 def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
     """The nodes of the tree that ``turns`` (``conv_id``, ``turn``, ``role``,
     ``text``) form, one row each:
@@ -94,38 +132,47 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     """
     spark = turns.sparkSession
     folder = work_folder(spark, "conversation-tree")
-    depth = (F.octet_length("path") / TURN_BYTES).cast("int")
     ended = f"{folder}/ended"
-    _distinct_conversations(turns, conversations).withColumn("depth", depth).write.partitionBy("depth").parquet(ended)
+    _distinct_conversations(turns, conversations).withColumn("depth", (F.octet_length("path") / TURN_BYTES).cast("int")).write.partitionBy("depth").parquet(ended)
     ended = spark.read.schema("path binary, conv_id long, n_convs long, ends_sha256 string, depth int").parquet(ended)
-    columns = ["path", "conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
     none = F.lit(0).cast("long")
-    deepest = ended.agg(F.max("depth")).first()[0]
-    if deepest is None:
+    sizes = ended.groupBy("depth").agg(F.sum(F.octet_length("path"))).orderBy(F.desc("depth")).collect()  # one row a depth
+    if not sizes:
         return spark.createDataFrame([], "conv_id long, depth long, parent_conv_id long, n_convs long, "
                                          "n_children long, n_leaves long, saved_tokens long, ends_sha256 string")
-    below = None
-    for level in range(deepest, -1, -1):
-        found = ended.where(F.col("depth") == level).withColumns(
-            {"n_children": none, "n_leaves": none, "saved_tokens": none}).select(columns)
+    level, taken = sizes[0][0] + 1, 0
+    for depth, size in sizes:
+        taken += size
+        if taken > DEEP_BYTES or depth == 0:
+            break
+        level = depth
+    nodes, below = f"{folder}/nodes", None
+    if level <= sizes[0][0]:
+        (ended.where(F.col("depth") >= level).drop("depth").coalesce(1).mapInPandas(_peeled_to(level), f"{NODE}, depth int")
+         .write.partitionBy("depth").parquet(nodes))
+        below = spark.read.schema(NODE).parquet(f"{nodes}/depth={level}")
+    for depth in range(level - 1, -1, -1):
+        found = ended.where(F.col("depth") == depth).withColumns(
+            {"n_children": none, "n_leaves": none, "saved_tokens": none}).drop("depth")
         if below is not None:
             found = found.unionByName(below.select(
-                F.substring("path", 1, level * TURN_BYTES).alias("path"), "conv_id", "n_convs",
+                F.substring("path", 1, depth * TURN_BYTES).alias("path"), "conv_id", "n_convs",
                 F.lit(1).cast("long").alias("n_children"), "n_leaves", "saved_tokens",
                 F.lit(None).cast("string").alias("ends_sha256")))
-        size = F.conv(F.hex(F.substring("path", -SIZE_BYTES, SIZE_BYTES)), 16, 10).cast("long") if level else none
-        nodes = found.groupBy("path").agg(
-            F.min("conv_id").alias("conv_id"), *[F.sum(c).alias(c) for c in columns[2:6]],
-            F.max("ends_sha256").alias("ends_sha256")).withColumns({
-                "n_leaves": F.greatest("n_leaves", F.lit(1)),
-                "saved_tokens": F.col("saved_tokens") + (F.col("n_convs") - 1) * size})
-        nodes.write.parquet(f"{folder}/nodes/depth={level}")
-        below = spark.read.schema(nodes.schema).parquet(f"{folder}/nodes/depth={level}")
-    nodes = spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in below.schema)}, depth long") \
-        .parquet(f"{folder}/nodes")
-    parent = F.when(F.col("depth") > 0, F.expr(f"substring(path, 1, octet_length(path) - {TURN_BYTES})"))
-    parents = nodes.where("n_children > 0").select(F.col("path").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    return lookup_join(nodes.withColumn("parent", parent), parents, "parent", "left",
-                       spread_by=["path"], hot_key_rows=HOT_PARENT).select(
+        size = F.conv(F.hex(F.substring("path", -SIZE_BYTES, SIZE_BYTES)), 16, 10).cast("long") if depth else none
+        above = _key(F.substring("path", 1, (depth - 1) * TURN_BYTES)) if depth else F.lit(None)
+        found.groupBy("path").agg(
+            F.min("conv_id").alias("conv_id"),
+            *[F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens")],
+            F.max("ends_sha256").alias("ends_sha256")).select(
+            "path", _key(F.col("path")).alias("key"), above.cast("binary").alias("parent"), "conv_id", "n_convs", "n_children",
+            F.greatest("n_leaves", F.lit(1)).alias("n_leaves"),
+            (F.col("saved_tokens") + (F.col("n_convs") - 1) * size).alias("saved_tokens"), "ends_sha256",
+        ).write.parquet(f"{nodes}/depth={depth}")
+        below = spark.read.schema(NODE).parquet(f"{nodes}/depth={depth}")
+    nodes = spark.read.schema(f"{NODE}, depth long").parquet(nodes).drop("path")
+    parents = nodes.where("n_children > 0").select(F.col("key").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    return lookup_join(nodes, parents, "parent", "left",
+                       spread_by=["key"], hot_key_rows=HOT_PARENT).select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.lit(NO_ENDS)).alias("ends_sha256"))

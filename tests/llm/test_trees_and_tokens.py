@@ -16,7 +16,9 @@ from docfill.llm import byte_pairs, conversations, manifest
 TURNS = "conv_id long, turn long, role string, text string, path string, depth int"
 
 
-def test_conversation_tree_equals_plain_python(spark, monkeypatch):
+@pytest.mark.parametrize("deep", [0, 2000, 10 ** 9])
+def test_conversation_tree_equals_plain_python(spark, monkeypatch, deep):
+    monkeypatch.setattr(conversations, "DEEP_BYTES", deep)
     monkeypatch.setattr(conversations, "ID_RANGE", 7)
     monkeypatch.setattr(conversations, "HOT_PARENT", 20)
     rng = random.Random(2)
