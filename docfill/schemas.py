@@ -32,6 +32,10 @@ WALLET_ACCOUNT_RECORD = T.StructType([
     T.StructField("create_time", T.TimestampNTZType(), False),
 ])
 
+# Ledger rows of earlier years, merged from older systems.
+WALLET_ACCOUNT_ARCHIVE = T.StructType([
+    f for f in WALLET_ACCOUNT_RECORD.fields if f.name in ("id", "pay_no", "wallet_no", "amount", "booked_time")])
+
 PAY_RECORD = T.StructType([
     T.StructField("id", T.LongType(), False),
     T.StructField("user_id", T.LongType()),
@@ -85,12 +89,23 @@ REJECTS = T.StructType([
 TABLES = {
     "user_account": USER_ACCOUNT,
     "wallet_account_record": WALLET_ACCOUNT_RECORD,
+    "wallet_account_archive": WALLET_ACCOUNT_ARCHIVE,
     "pay_record": PAY_RECORD,
     "invoice_index": INVOICE,
     "wallet_user_index": WALLET_USER,
     "search_responses": SEARCH_RESPONSES,
 }
 
+# Columns that a source table may lack, as the invoice and directory jobs don't read them.
+UNUSED_COLUMNS = {
+    "user_account": ("nick_name", "register_time", "account_state"),
+    "wallet_account_record": ("remark", "create_time"),
+    "pay_record": ("channel", "subject", "create_time"),
+}
+
+# Columns whose unreadable values are rejected row by row.
+AMOUNTS = ("amount", "fee_amount")
+
 INVOICE_FIELDS = [f.name for f in INVOICE.fields]
 INVOICE_BODY_FIELDS = [n for n in INVOICE_FIELDS if n != "doc_id"]
 WALLET_USER_FIELDS = [f.name for f in WALLET_USER.fields]

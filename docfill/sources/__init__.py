@@ -2,14 +2,16 @@
 
 from docfill.sources.jdbc import (
     KeyBounds,
-    balanced_boundaries,
+    cut_points,
     extract_table,
     jdbc_scan,
     key_bounds,
     partitioned_scan,
+    ranged_scan,
 )
 from docfill.sources.tables import (
     SchemaMismatch,
+    as_declared,
     check_schema,
     read_collection,
     read_source,
@@ -19,12 +21,14 @@ from docfill.sources.tables import (
 __all__ = [
     "KeyBounds",
     "SchemaMismatch",
-    "balanced_boundaries",
+    "as_declared",
     "check_schema",
+    "cut_points",
     "extract_table",
     "jdbc_scan",
     "key_bounds",
     "partitioned_scan",
+    "ranged_scan",
     "read_collection",
     "read_source",
     "read_table",

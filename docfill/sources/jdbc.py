@@ -1,20 +1,14 @@
-"""Reading relational tables over JDBC.
-
-:func:`partitioned_scan` extracts a whole table in parallel: one query bounds
-the key (min, max, count), then Spark reads ``ceil(count / rows_per_partition)``
-disjoint key ranges, one task each. The first range also takes keys below the
-lower bound and NULL keys and the last takes keys above the upper bound, so
-every stored row is read exactly once whatever the gaps in the key. Ranges
-are equal-width in key space: a key with large gaps gives uneven tasks but
-never a missing or repeated row.
-
-With ``balance=True`` the ranges follow the data instead: one histogram query
-counts rows per bucket of the key (at most ``buckets`` result rows, whatever
-the table size), over-full buckets are counted again at a finer width, and
-neighbouring buckets are merged into ranges of about ``rows_per_partition``
-rows. Gaps and dense hot ranges of the key then no longer leave one task
-reading most of the table. The first range also takes NULL keys and keys
-below the bounds, the last keys above them.
+"""Reading relational tables and query results over JDBC.
+
+:func:`ranged_scan` extracts a table, or the result of a query, in parallel
+ranges of a key that hold about equally many rows. The database itself names the
+first key of every range, in its own order and in one sorted pass, so ranges
+follow the data: a gap in the key costs none and a crowded stretch is split. The
+key may be text; whatever rules the database compares it by, each row lies in
+exactly one range.
+
+:func:`partitioned_scan` reads a whole table by an integer key, in ranges of
+equal width by default, which needs only the key's bounds.
 
 Rows come back with their stored values: text byte for byte and times as
 zone-less wall-clock values (``preferTimestampNTZ``).
@@ -24,9 +18,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from decimal import Decimal
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_FETCH_SIZE = 10000
 
@@ -70,71 +66,79 @@ def key_bounds(spark: SparkSession, url: str, table: str, key: str,
     return KeyBounds(row[0], row[1], int(row[2]))
 
 
-def _histogram(spark, url, table, key, lower, width, options, within=None):
-    """Rows per bucket ``(key - lower) // width``, as {bucket: rows}. The
-    bucket number is written with MOD so that the SQL stays portable."""
-    offset = f"({key} - {lower})"
-    where = f"{key} IS NOT NULL"
-    if within is not None:
-        where += f" AND {key} >= {within[0]} AND {key} < {within[1]}"
-    query = (f"SELECT b, COUNT(*) AS n FROM (SELECT ({offset} - MOD({offset}, {width})) / {width} AS b "
-             f"FROM {table} WHERE {where}) t GROUP BY b")
-    return {int(r[0]): int(r[1]) for r in jdbc_scan(spark, url, query=query, options=options).collect()}
-
-
-def balanced_boundaries(spark: SparkSession, url: str, table: str, key: str, bounds: KeyBounds,
-                        rows_per_partition: int, buckets: int = 10000,
-                        options: Mapping[str, str] | None = None,
-                        max_refinements: int = 32) -> list[int]:
-    """Sorted range starts after the first range, so that each range holds
-    about ``rows_per_partition`` rows."""
-    span = bounds.upper - bounds.lower + 1
-    width = max(1, math.ceil(span / buckets))
-    counts = {bounds.lower + b * width: (n, width)
-              for b, n in _histogram(spark, url, table, key, bounds.lower, width, options).items()}
-    # Split the most crowded bucket again until none holds more than two
-    # ranges' worth of rows, within a fixed budget of histogram queries.
-    for _ in range(max_refinements):
-        crowded = [st for st, (n, w) in counts.items() if n > 2 * rows_per_partition and w > 1]
-        if not crowded:
-            break
-        start = max(crowded, key=lambda st: counts[st][0])
-        _, w = counts.pop(start)
-        fine = max(1, math.ceil(w / buckets))
-        for b, n in _histogram(spark, url, table, key, start, fine, options, (start, start + w)).items():
-            counts[start + b * fine] = (n, fine)
-    cuts, filled = [], 0
-    for start in sorted(counts):
-        if filled >= rows_per_partition:
-            cuts.append(start)
-            filled = 0
-        filled += counts[start][0]
-    return cuts
+def _literal(value: object, url: str) -> str:
+    """``value`` as the database of ``url`` writes it in SQL."""
+    if isinstance(value, (int, Decimal)):
+        return str(value)
+    if isinstance(value, str):
+        if url.startswith(("jdbc:mysql", "jdbc:mariadb")):
+            value = value.replace("\\", "\\\\")
+        return "'" + value.replace("'", "''") + "'"
+    raise TypeError(f"cannot cut ranges of a {type(value).__name__} key")
+
+
+def cut_points(spark: SparkSession, url: str, source: str, key: str, rows_per_range: int,
+               options: Mapping[str, str] | None = None) -> list:
+    """The first key of every range of ``rows_per_range`` rows of ``source``, in
+    the database's order; NULL keys are left out.
+
+    Ranges of a unique key hold exactly that many rows, but for the last. Rows
+    that share a key stay together. One key per range reaches the driver.
+    """
+    keys = f"SELECT {key} AS k FROM {source} WHERE {key} IS NOT NULL"
+    if url.startswith("jdbc:derby"):  # numbers rows as they come, and knows no order there
+        numbered = f"SELECT k, ROW_NUMBER() OVER () AS n FROM ({keys} ORDER BY {key}) a"
+    else:
+        numbered = f"SELECT k, ROW_NUMBER() OVER (ORDER BY k) AS n FROM ({keys}) a"
+    query = f"SELECT k, n FROM ({numbered}) b WHERE MOD(n - 1, {rows_per_range}) = 0"
+    firsts = sorted(jdbc_scan(spark, url, query=query, options=options).collect(), key=lambda r: r[1])
+    return [r[0] for i, r in enumerate(firsts) if i == 0 or r[0] != firsts[i - 1][0]]
+
+
+def ranged_scan(spark: SparkSession, url: str, key: str, table: str | None = None, query: str | None = None,
+                rows_per_range: int = 10000, options: Mapping[str, str] | None = None,
+                quoted_key: str | None = None, quoted_table: str | None = None,
+                range_column: str | None = None) -> DataFrame:
+    """Read a table, or the result of ``query``, in parallel ranges of ``key``
+    with about ``rows_per_range`` rows each (see :func:`cut_points`).
+
+    ``range_column`` adds the number of the range each row was read in: 0, 1, 2,
+    ... ascending with the key; rows with a NULL key come last, in a range of
+    their own. Every range runs the query with a condition on the key. If that
+    is a grouping key, the database can read only the range's groups.
+    """
+    if (table is None) == (query is None):
+        raise ValueError("give exactly one of table or query")
+    key = quoted_key or key
+    source = table if query is None else f"({query}) q"
+    cuts = cut_points(spark, url, quoted_table or source, key, rows_per_range, options)
+    edges = [_literal(c, url) for c in cuts[1:]]
+    ranges = [" AND ".join(([f"{key} >= {low}"] if low else []) + ([f"{key} < {high}"] if high else []))
+              or f"{key} IS NOT NULL" for low, high in zip([None, *edges], [*edges, None], strict=True)]
+    properties = {"fetchsize": str(DEFAULT_FETCH_SIZE), "preferTimestampNTZ": "true", **(options or {})}
+    found = spark.read.jdbc(url, source, predicates=[*ranges, f"{key} IS NULL"], properties=properties)
+    return found if range_column is None else found.withColumn(range_column, F.spark_partition_id())
 
 
 def partitioned_scan(spark: SparkSession, url: str, table: str, key: str,
                      rows_per_partition: int = 10000,
                      options: Mapping[str, str] | None = None,
                      quoted_key: str | None = None, quoted_table: str | None = None,
-                     balance: bool = False, buckets: int = 10000) -> DataFrame:
-    """Read a whole table in parallel key ranges of about
-    ``rows_per_partition`` rows each (see the module notes)."""
-    qkey, qtable = quoted_key or key, quoted_table or table
-    bounds = key_bounds(spark, url, qtable, qkey, options)
+                     balance: bool = False) -> DataFrame:
+    """Read a whole table in parallel ranges of an integer key, about
+    ``rows_per_partition`` rows each.
+
+    The first range also takes NULL keys and keys below the bounds, the last
+    keys above them. The ranges are equally wide, so that gaps in the key make
+    uneven tasks; with ``balance`` they follow the data (:func:`ranged_scan`).
+    """
+    if balance:
+        return ranged_scan(spark, url, key, table=table, rows_per_range=rows_per_partition, options=options,
+                           quoted_key=quoted_key, quoted_table=quoted_table)
+    bounds = key_bounds(spark, url, quoted_table or table, quoted_key or key, options)
     reader = _reader(spark, url, options).option("dbtable", table)
     if bounds.rows == 0 or bounds.lower is None:
         return reader.load()
-    if balance:
-        cuts = balanced_boundaries(spark, url, qtable, qkey, bounds, rows_per_partition, buckets, options)
-        edges = [None] + cuts + [None]
-        predicates = []
-        for lo, hi in zip(edges, edges[1:]):
-            terms = ([f"{qkey} >= {lo}"] if lo is not None else []) + \
-                    ([f"{qkey} < {hi}"] if hi is not None else [])
-            clause = " AND ".join(terms) if terms else "1 = 1"
-            predicates.append(f"({clause}) OR {qkey} IS NULL" if lo is None else clause)
-        props = {"fetchsize": str(DEFAULT_FETCH_SIZE), "preferTimestampNTZ": "true", **(options or {})}
-        return spark.read.jdbc(url, table, predicates=predicates, properties=props)
     parts = max(1, math.ceil(bounds.rows / rows_per_partition))
     if bounds.upper == bounds.lower:
         parts = 1

@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLE_NAMES = ["user_account", "wallet_account_record", "pay_record", "invoice_index",
-               "wallet_user_index", "search_responses"]
+               "wallet_user_index", "search_responses", "wallet_account_archive"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
