@@ -89,3 +89,15 @@ def materialize(df: DataFrame) -> DataFrame:
         raise CheckpointDirMissing(
             "set spark.checkpoint.dir to a shared folder before running this job")
     return df.checkpoint(eager=True)
+
+
+def stored_path(spark: SparkSession, name: str):
+    """The file system that holds ``name``, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def is_stored(spark: SparkSession, name: str) -> bool:
+    """Whether a file or folder exists."""
+    files, path = stored_path(spark, name)
+    return files.exists(path)

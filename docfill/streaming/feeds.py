@@ -50,6 +50,7 @@ from docfill.streaming.changelog import (
     DELETE,
     REJECT,
     UPSERT,
+    Compaction,
     compact,
     log_state,
     run_to_end,
@@ -63,6 +64,8 @@ _TOPUP_LOG = T.StructType(
     + [f for f in INVOICE.fields if f.name != "doc_id"] + [T.StructField("doc_id", T.StringType())]
     + [T.StructField("source_id", T.LongType()), T.StructField("reason", T.StringType())])
 
+_TOPUPS = (_TOPUP_LOG, "pay_no", [f.name for f in _TOPUP_LOG.fields])
+
 
 class StreamState(NamedTuple):
     """Where one feed's stream keeps its logs and checkpoints."""
@@ -85,25 +88,36 @@ def new_state(spark: SparkSession, prefix: str) -> StreamState:
 
 # --- payments ---------------------------------------------------------------
 
+def _compaction(every: int | None, *log) -> Compaction | None:
+    return None if every is None else Compaction(every, *log)
+
+
 def start_payment_stream(payments: DataFrame, state: StreamState, zone: str = DEFAULT_ZONE,
-                         every: str | None = None) -> list[StreamingQuery]:
-    """Start the payment feed: documents and rejects, each its own query."""
+                         every: str | None = None, compact_every: int | None = None) -> list[StreamingQuery]:
+    """Start the payment feed: documents and rejects, each its own query, with
+    their logs compacted after every ``compact_every`` micro-batches if given."""
     feed = payment_feed(payments, zone)
     return [
         start(feed.documents.withColumn("op", F.lit(UPSERT)), state.documents_log,
-              f"{state.checkpoints}/documents", "update", every=every),
+              f"{state.checkpoints}/documents", "update", every=every,
+              compaction=_compaction(compact_every, _DOC_LOG, "doc_id", INVOICE_FIELDS)),
         start(feed.rejects.withColumn("op", F.lit(REJECT)), state.rejects_log,
-              f"{state.checkpoints}/rejects", "append", every=every),
+              f"{state.checkpoints}/rejects", "append", every=every,
+              compaction=_compaction(compact_every, _REJECT_LOG, "source_id", ["form", "source_id", "reason"])),
     ]
 
 
-def run_payment_stream(payments: DataFrame, state: StreamState, zone: str = DEFAULT_ZONE) -> None:
-    """Process every available payment row into the feed's logs."""
+def run_payment_stream(payments: DataFrame, state: StreamState, zone: str = DEFAULT_ZONE,
+                       compact_every: int | None = None) -> None:
+    """Process every available payment row into the feed's logs, which are
+    compacted after every ``compact_every`` micro-batches if given."""
     feed = payment_feed(payments, zone)
     run_to_end(feed.documents.withColumn("op", F.lit(UPSERT)), state.documents_log,
-               f"{state.checkpoints}/documents", "update")
+               f"{state.checkpoints}/documents", "update",
+               compaction=_compaction(compact_every, _DOC_LOG, "doc_id", INVOICE_FIELDS))
     run_to_end(feed.rejects.withColumn("op", F.lit(REJECT)), state.rejects_log,
-               f"{state.checkpoints}/rejects", "append")
+               f"{state.checkpoints}/rejects", "append",
+               compaction=_compaction(compact_every, _REJECT_LOG, "source_id", ["form", "source_id", "reason"]))
 
 
 def payment_documents(spark: SparkSession, state: StreamState) -> DataFrame:
@@ -162,20 +176,22 @@ def _topup_parts(ledger: DataFrame, users: DataFrame, zone: str):
 
 
 def start_topup_stream(ledger: DataFrame, users: DataFrame, state: StreamState,
-                       zone: str = DEFAULT_ZONE, every: str | None = None) -> StreamingQuery:
+                       zone: str = DEFAULT_ZONE, every: str | None = None,
+                       compact_every: int | None = None) -> StreamingQuery:
     """Start the top-up feed. ``users`` is a static table read whole."""
     groups, decide = _topup_parts(ledger, users, zone)
     return start(groups, state.documents_log, f"{state.checkpoints}/documents", "update",
-                 transform=decide, every=every)
+                 transform=decide, every=every, compaction=_compaction(compact_every, *_TOPUPS))
 
 
 def run_topup_stream(ledger: DataFrame, users: DataFrame, state: StreamState,
-                     zone: str = DEFAULT_ZONE) -> None:
-    """Process every available ledger row into the feed's log. ``users`` is
-    a static table read whole."""
+                     zone: str = DEFAULT_ZONE, compact_every: int | None = None) -> None:
+    """Process every available ledger row into the feed's log, which is compacted
+    after every ``compact_every`` micro-batches if given. ``users`` is a static
+    table read whole."""
     groups, decide = _topup_parts(ledger, users, zone)
     run_to_end(groups, state.documents_log, f"{state.checkpoints}/documents", "update",
-               transform=decide)
+               transform=decide, compaction=_compaction(compact_every, *_TOPUPS))
 
 
 def topup_state(spark: SparkSession, state: StreamState) -> DataFrame:

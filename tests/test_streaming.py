@@ -32,13 +32,14 @@ def test_payment_stream_equals_batch(spark, tables, tmp_path):
     # newest rows first, so lower ids of a transaction arrive late
     spill(payments, src, 6, F.col("id").desc())
     state = feeds.new_state(spark, "test-payments")
-    feeds.run_payment_stream(stream_source(spark, src, PAY_RECORD, max_files_per_trigger=1), state)
+    feeds.run_payment_stream(stream_source(spark, src, PAY_RECORD, max_files_per_trigger=1), state, compact_every=2)
     assert rows(feeds.payment_documents(spark, state)) == rows(jobs.payment_invoices(spark, folder))
     expected_rejects = jobs.invoice_rejects(spark, folder).where(F.col("form") == "pay_record")
     assert rows(feeds.payment_rejects(spark, state)) == rows(expected_rejects)
 
 
-def test_topup_stream_equals_batch_with_late_refunds(spark, tables, tmp_path):
+@pytest.mark.parametrize("compact_every", [None, 1, 2])
+def test_topup_stream_equals_batch_with_late_refunds(spark, tables, tmp_path, compact_every):
     folder, ledger, _ = tables
     users = read_table(spark, folder, "user_account")
     src = str(tmp_path / "ledger")
@@ -46,9 +47,12 @@ def test_topup_stream_equals_batch_with_late_refunds(spark, tables, tmp_path):
     refund = F.coalesce(F.col("operate_type") == 4, F.lit(False))
     spill(ledger.where(~refund), src, 4, F.col("id").desc())
     spill(ledger.where(refund), src, 2, F.col("id"))
-    state = feeds.new_state(spark, "test-topups")
+    state = feeds.state_at(str(tmp_path / "state"))
     feeds.run_topup_stream(stream_source(spark, src, WALLET_ACCOUNT_RECORD, max_files_per_trigger=1),
-                           users, state)
+                           users, state, compact_every=compact_every)
+    bases = len(list(tmp_path.glob("state/documents_base/through-*")))
+    assert bases == {None: 0, 1: 5, 2: 2}[compact_every]
+    assert not list(tmp_path.glob("state/documents_batch-*"))   # what a batch staged is removed
     assert rows(feeds.topup_documents(spark, state)) == rows(jobs.topup_invoices(spark, folder))
     expected_rejects = jobs.invoice_rejects(spark, folder).where(F.col("form") == "wallet_account_record")
     assert rows(feeds.topup_rejects(spark, state)) == rows(expected_rejects)
