@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfill.backfill import BackfillReport, RejectedRows, strict_documents, write_invoices
-from docfill.operators import count_rows
+from docfill.operators import count_rows, key_page
 from docfill.plans import directory, invoices, ledger, payments, topups
-from docfill.schemas import DEFAULT_ZONE, FORM_LEDGER, FORM_PAYMENT, INVOICE, INVOICE_INDEX, WALLET_USER_INDEX
+from docfill.schemas import BATCH_SIZE, DEFAULT_ZONE, FORM_LEDGER, FORM_PAYMENT, INVOICE, INVOICE_INDEX, WALLET_USER_INDEX
 from docfill.session import work_folder
 from docfill.sinks import delivery_outcomes, read_current, write_snapshot
 from docfill.sources.tables import read_collection, read_source
@@ -98,6 +98,12 @@ def topup_invoices(spark: SparkSession, folder: str) -> DataFrame:
     return topups.topup_invoices(_ledger(spark, folder), _users(spark, folder), _zone(spark), _hot_rows(spark))
 
 
+def topup_invoices_collated(spark: SparkSession, folder: str) -> DataFrame:
+    """topup_invoices with text compared as a case-insensitive database compares it."""
+    return topups.topup_feed(_ledger(spark, folder), _users(spark, folder), _zone(spark), _hot_rows(spark),
+                             alike=topups.loosely).documents
+
+
 def payment_invoices(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice documents of paid payments of the invoiceable business type."""
     return payments.payment_invoices(_payments(spark, folder), _zone(spark))
@@ -291,6 +297,11 @@ def ledger_latest_rows(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.latest_rows(_ledger(spark, folder))
 
 
+def ledger_last_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest ledger rows: the last page of 10,000 in id order."""
+    return key_page(_ledger(spark, folder), "id", -1, BATCH_SIZE)
+
+
 def eligible_topups(spark: SparkSession, folder: str) -> DataFrame:
     """First rows of unrefunded payments that are paid first top-ups, before owner attribution."""
     return ledger.eligible_topups(_ledger(spark, folder))

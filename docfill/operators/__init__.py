@@ -8,7 +8,7 @@ from docfill.operators.grouping import (
     latest_per_key,
 )
 from docfill.operators.joins import hot_keys, lookup_join
-from docfill.operators.positions import page_slice, with_batches, with_global_position, with_pages
+from docfill.operators.positions import key_page, page_slice, with_batches, with_global_position, with_pages
 from docfill.operators.relational import (
     filter_equals,
     project_fields,
@@ -28,6 +28,7 @@ __all__ = [
     "filter_equals",
     "first_per_key",
     "hot_keys",
+    "key_page",
     "latest_per_key",
     "lookup_join",
     "overlay",

@@ -73,6 +73,41 @@ def with_batches(df: DataFrame, size: int, name: str = "batch") -> DataFrame:
             .drop("_pid", "_local", "_offset"))
 
 
+def _key_at(df: DataFrame, key: str, position: int, low: int, high: int, buckets: int = 10_000) -> tuple[int, int]:
+    """The key at a 0-based ``position`` in ascending order, and how many rows
+    have a lower one. Counts rows per key range and goes on within the range that
+    holds the position, so that only ``buckets`` counts at a time are collected."""
+    below = 0
+    while low < high:
+        width = (high - low) // buckets + 1
+        counts = (df.where(F.col(key).between(low, high))
+                  .groupBy(F.expr(f"({key} - {low}) div {width}").alias("bucket")).count().collect())
+        for bucket, n in sorted(map(tuple, counts)):
+            if below + n > position:
+                break
+            below += n
+        low, high = low + bucket * width, min(high, low + (bucket + 1) * width - 1)
+    return low, below
+
+
+def key_page(df: DataFrame, key: str, page: int, size: int) -> DataFrame:
+    """Page number ``page`` of the rows in ascending order of an integer ``key``,
+    ``size`` rows a page; negative numbers count from the last page.
+
+    However deep the page lies, only its own rows are sorted. Rows with one key
+    may stand in any order, and a page may begin or end among them. Rows without
+    a key are on no page, and a page past the end is empty.
+    """
+    low, high, rows = df.agg(F.min(key), F.max(key), F.count(key)).first()
+    page = page if page >= 0 else page + -(-rows // size)
+    first, last = page * size, min((page + 1) * size, rows)
+    if not 0 <= first < last:
+        return df.limit(0)
+    start, below = _key_at(df, key, first, low, high)
+    end, _ = _key_at(df, key, last - 1, low, high)
+    return df.where(F.col(key).between(start, end)).orderBy(key).offset(first - below).limit(last - first)
+
+
 def page_slice(df: DataFrame, order: Sequence[str | Column], offset: int, size: int) -> DataFrame:
     """One page: ``size`` rows from ``offset`` in a required order."""
     if not order:

@@ -117,6 +117,29 @@ USER_ACCOUNT_COUNT_SQL = "SELECT count(*) AS count FROM user_account"
 
 TOPUP_INVOICES_SQL = "WITH" + _TOPUP + "\nSELECT * FROM topup_docs"
 
+_LOOSE = "rtrim(translate({c}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' ')"
+
+TOPUP_INVOICES_COLLATED_SQL = f"""
+WITH owners AS (
+  SELECT {_LOOSE.format(c='wallet_no')} AS wallet, max(id) AS owner_id FROM user_account GROUP BY wallet),
+payments AS (
+  SELECT *, row_number() OVER (PARTITION BY {_LOOSE.format(c='pay_no')} ORDER BY id) AS place,
+         bool_or({_BLOCKING}) OVER (PARTITION BY {_LOOSE.format(c='pay_no')}) AS refunded
+  FROM wallet_account_record),
+candidates AS (
+  SELECT pay_no, owner_id, {_TEXT_MILLIS.format(c='booked_time')} AS payTime, {_STRICT_LONG.format(c='amount')} AS costCount
+  FROM payments JOIN owners ON wallet = {_LOOSE.format(c='wallet_no')}
+  WHERE place = 1 AND NOT refunded AND pay_status = 2 AND operate_type = 1 AND pay_no <> ''
+    AND {_LOOSE.format(c='operate_des')} = '首次充值')
+SELECT pay_no AS doc_id, CAST(NULL AS VARCHAR) AS applicationId, CAST(owner_id AS VARCHAR) AS userId, costCount,
+       1 AS costType, payTime, pay_no AS tradeNo, 0 AS status, 'wallet_account_record' AS form, '1' AS version
+FROM candidates WHERE payTime IS NOT NULL AND costCount IS NOT NULL"""
+
+LEDGER_LAST_PAGE_SQL = """
+SELECT * EXCLUDE page FROM (
+  SELECT *, (row_number() OVER (ORDER BY id) - 1) // 10000 AS page FROM wallet_account_record)
+WHERE page = (SELECT (count(*) - 1) // 10000 FROM wallet_account_record)"""
+
 PAYMENT_INVOICES_SQL = "WITH" + _PAYMENT + "\nSELECT * FROM payment_docs"
 
 INVOICE_DOCUMENTS_SQL = _INVOICE + "SELECT * FROM invoice_docs"

@@ -8,7 +8,10 @@ amount, set unconvertible rows aside, and emit one document per payment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfill.functions import as_text, epoch_millis, strict_long
@@ -29,22 +32,40 @@ FIRST_ROW_COLUMNS = ["id", "pay_no", "wallet_no", "amount", "booked_time",
                      "pay_status", "operate_type", "operate_des"]
 
 
-def accepted_with_owner(ledger: DataFrame, users: DataFrame,
-                        hot_key_rows: int | None = None) -> DataFrame:
+def loosely(text: str) -> Column:
+    """``text`` without what a case-insensitive database ignores in comparisons:
+    the case of A to Z, and spaces at the end."""
+    return F.rtrim(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
+def accepted_with_owner(ledger: DataFrame, users: DataFrame, hot_key_rows: int | None = None,
+                        alike: Callable[[str], Column] | None = None) -> DataFrame:
     """Accepted top-ups with a usable payment number, each joined to its
     wallet's owner. The payment-number guard runs before the grouping, which
-    is safe because it is the group key and drops the NULL and '' groups."""
-    accepted = eligible_topups(require_key(ledger, "pay_no"), FIRST_ROW_COLUMNS)
+    is safe because it is the group key and drops the NULL and '' groups.
+
+    With ``alike``, texts count as equal if it makes them so. The guard then
+    looks at the number of a payment's first row, which keeps its spelling.
+    """
+    if alike is None:
+        accepted = eligible_topups(require_key(ledger, "pay_no"), FIRST_ROW_COLUMNS)
+    else:
+        compared = {c: alike(c) for c in ("pay_no", "wallet_no", "operate_des")}
+        groups = eligible_topups(ledger.withColumn("stored_no", F.col("pay_no")).withColumns(compared),
+                                 [*FIRST_ROW_COLUMNS, "stored_no"])
+        accepted = require_key(groups, "stored_no").drop("pay_no").withColumnRenamed("stored_no", "pay_no")
+        users = users.withColumn("wallet_no", alike("wallet_no"))
     owners = wallet_owners(users).select("wallet_no", "owner_id")
     return lookup_join(accepted, owners, "wallet_no", "inner",
                        spread_by=["pay_no"], hot_key_rows=hot_key_rows)
 
 
 def topup_feed(ledger: DataFrame, users: DataFrame, zone: str = DEFAULT_ZONE,
-               hot_key_rows: int | None = None) -> Feed:
-    """The top-up invoice feed: candidates, documents and rejects."""
+               hot_key_rows: int | None = None, alike: Callable[[str], Column] | None = None) -> Feed:
+    """The top-up invoice feed: candidates, documents and rejects. Text is
+    compared byte for byte, or as ``alike`` says (such as :func:`loosely`)."""
     schema = ledger.schema
-    joined = accepted_with_owner(ledger, users, hot_key_rows)
+    joined = accepted_with_owner(ledger, users, hot_key_rows, alike)
     pay_time = epoch_millis("booked_time", schema["booked_time"].dataType, zone)
     cost = strict_long("amount", schema["amount"].dataType)
     candidates = joined.select(

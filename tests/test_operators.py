@@ -12,6 +12,7 @@ from docfill.operators import (
     exclude_groups,
     first_per_key,
     hot_keys,
+    key_page,
     latest_per_key,
     lookup_join,
     page_slice,
@@ -205,3 +206,17 @@ def test_hot_key_rows_are_spread_over_tasks(spark):
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("size", [1, 7, 100])
+def test_key_pages_equal_sorted_slices(spark, size):
+    """Made-up ids with a crowded stretch, huge gaps, copies and rows without an id."""
+    ids = [-5, 10 ** 17, 10 ** 17 + 1] + list(range(1000, 1060)) + [3, 3, 3, 3]
+    df = spark.createDataFrame([(i, "x") for i in [*ids, None]], "id BIGINT, t STRING").repartition(3)
+    ids.sort()
+    pages = -(-len(ids) // size)
+    for page in {0, 1, pages // 2, pages - 1, pages, -1, -pages, -pages - 1}:
+        at = page if page >= 0 else page + pages
+        expected = ids[at * size:(at + 1) * size] if at >= 0 else []
+        assert sorted(r.id for r in key_page(df, "id", page, size).collect()) == expected, page
+    assert key_page(df.limit(0), "id", -1, size).collect() == []
