@@ -136,8 +136,10 @@ def _planned_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return invoices.invoice_backfill(_invoice_state(spark, folder), _feeds(spark, folder).documents)
 
 
-def _write(spark: SparkSession, feeds: invoices.InvoiceFeeds, run: tuple[str, str], start: DataFrame) -> BackfillReport:
-    return write_invoices(spark, {FORM_LEDGER: feeds.topups, FORM_PAYMENT: feeds.payments}, *run, start=start)
+def _write(spark: SparkSession, feeds: invoices.InvoiceFeeds, run: tuple[str, str], start: DataFrame,
+           buckets: int | None = None) -> BackfillReport:
+    return write_invoices(spark, {FORM_LEDGER: feeds.topups, FORM_PAYMENT: feeds.payments}, *run, start=start,
+                          buckets=buckets)
 
 
 def invoice_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,13 +157,16 @@ def invoice_backfill_run_report(spark: SparkSession, folder: str) -> DataFrame:
         "form string, candidates long, bad_time long, bad_amount long, documents long, written long")
 
 
-def invoice_backfill_incremental(spark: SparkSession, folder: str, since: str = "2023-01-01 00:00:00") -> DataFrame:
+def invoice_backfill_incremental(spark: SparkSession, folder: str, since: str = "2023-01-01 00:00:00",
+                                 buckets: int = 16) -> DataFrame:
     """The invoice collection after upserting only the payments with a row
-    stored at or after ``since``; other documents keep their progress."""
+    stored at or after ``since``; other documents keep their progress. The
+    collection is kept in ``buckets`` buckets, so that later runs of this kind
+    write only those that changed."""
     run = _new_run(spark)
     feeds = invoices.changed_feeds(_ledger(spark, folder), _users(spark, folder), _payments(spark, folder), since,
                                    _zone(spark), _hot_rows(spark))
-    _write(spark, feeds, run, _invoice_state(spark, folder))
+    _write(spark, feeds, run, _invoice_state(spark, folder), buckets)
     return read_current(spark, run[0], INVOICE)
 
 

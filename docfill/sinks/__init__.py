@@ -9,7 +9,7 @@ from docfill.sinks.bulk import (
     write_bulk_files,
 )
 from docfill.sinks.outcomes import delivery_outcomes
-from docfill.sinks.snapshots import current_snapshot, read_current, rollback, snapshots, write_snapshot
+from docfill.sinks.snapshots import current_snapshot, read_current, rollback, snapshots, upsert_snapshot, write_snapshot
 
 __all__ = ["HttpTransport", "bulk_lines", "bulk_write", "current_snapshot", "deliver", "delivery_outcomes",
-           "read_current", "rollback", "snapshots", "to_documents", "write_bulk_files", "write_snapshot"]
+           "read_current", "rollback", "snapshots", "to_documents", "upsert_snapshot", "write_bulk_files", "write_snapshot"]

@@ -1,11 +1,22 @@
 """Snapshots and the end-to-end backfill runners."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import types as T
 
 from docfill import jobs
 from docfill.backfill import RejectedRows, run_directory_backfill, run_invoice_backfill
+from docfill.operators import upsert_by_key
 from docfill.schemas import INVOICE, WALLET_USER
-from docfill.sinks.snapshots import current_snapshot, read_current, write_snapshot
+from docfill.sinks.snapshots import (
+    bucket_folders,
+    current_snapshot,
+    read_current,
+    rollback,
+    upsert_snapshot,
+    write_snapshot,
+)
 from docfill.sources.tables import SchemaMismatch, read_table
 
 
@@ -108,3 +119,27 @@ def test_rollback_makes_an_earlier_snapshot_current(spark, tmp_path):
     assert rows(read_current(spark, root, WALLET_USER)) == [("1", "a", "w")]
     with pytest.raises(ValueError):
         rollback(spark, root, str(tmp_path / "c" / "not-a-snapshot"))
+
+
+def test_an_upsert_writes_only_the_buckets_it_changes(spark, tmp_path):
+    """Made-up documents; a one-document upsert must leave the other buckets' files alone."""
+    schema = T.StructType([T.StructField("doc_id", T.StringType()), T.StructField("v", T.LongType())])
+    root = str(tmp_path / "collection")
+
+    def upsert(documents, buckets=8, start=None):
+        updates = spark.createDataFrame(documents, schema)
+        upsert_snapshot(updates, root, schema, "doc_id", buckets, lambda now: upsert_by_key(now, updates), start)
+        return {tuple(r) for r in read_current(spark, root, schema).collect()}
+
+    first = {(f"d{i}", i) for i in range(50)}
+    assert upsert([("d1", 1)], start=spark.createDataFrame(list(first), schema)) == first
+    before = bucket_folders(spark, root)
+    assert upsert([("d7", -7)]) == first - {("d7", 7)} | {("d7", -7)}
+    after = bucket_folders(spark, root)
+    assert before.keys() == after.keys() and sum(before[b] != after[b] for b in before) == 1
+    latest = current_snapshot(spark, root)
+    assert len(list(Path(latest).glob("_bucket=*"))) == 1
+    assert upsert([]) == upsert([], buckets=3) == first - {("d7", 7)} | {("d7", -7)}   # another number of buckets: written anew
+    assert len(bucket_folders(spark, root)) <= 3
+    rollback(spark, root, latest)
+    assert bucket_folders(spark, root) == after
