@@ -14,9 +14,9 @@ import json
 import os
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -131,12 +131,16 @@ class Vocabulary:
 
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """The ids of distinct words, as 32-bit numbers in a row."""
-        coded = sorted(((w.encode(), w) for w in words), key=lambda x: len(x[0]))
+        by_length = defaultdict(lambda: ([], []))
+        for word in words:
+            octets = word.encode()
+            names, coded = by_length[len(octets)]
+            names.append(word)
+            coded.append(octets)
         found = {}
-        for length, group in groupby(coded, key=lambda x: len(x[0])):
-            octets, names = zip(*group, strict=True)
-            found.update(zip(names, map(self._encode_long, octets) if length > SHORT_WORD
-                             else self._encode_short(octets), strict=True))
+        for length, (names, coded) in by_length.items():
+            found.update(zip(names, map(self._encode_long, coded) if length > SHORT_WORD
+                             else self._encode_short(coded), strict=True))
         return found
 
     # --- texts ---------------------------------------------------------------
