@@ -32,6 +32,10 @@ from docfill.sources.tables import table_path
 VOCABULARY_FILE = "byte_bpe_50k.json"
 # How byte-level vocabularies split a text into words.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same for texts in Latin letters, ASCII digits and common marks, in a form that
+# Python's own, faster patterns know; and any other character.
+LATIN_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+NOT_LATIN = re.compile("[^\t\n\r -~\u00a1-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u024f\u2013\u2014\u2018-\u201e\u2026]")
 SHORT_WORD = 64                  # bytes; in longer words a heap finds the least rank
 PART_CHARS = 1_000_000           # of text to encode at a time
 REMEMBERED_WORDS = 200_000       # and their ids, before the rarer ones are forgotten
@@ -147,7 +151,9 @@ class Vocabulary:
 
     def words(self, text: str) -> list[str]:
         """``text`` in the words that are encoded apart."""
-        if not text.isascii() and _uncertain().search(text):
+        if not NOT_LATIN.search(text):
+            return LATIN_WORDS.findall(text)
+        if _uncertain().search(text):
             # Unicode versions may class these characters differently
             return [text[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(text)]
         return _words().findall(text)
