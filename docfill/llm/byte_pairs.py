@@ -38,7 +38,7 @@ LATIN_WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_
 NOT_LATIN = re.compile("[^\t\n\r -~\u00a1-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u024f\u2013\u2014\u2018-\u201e\u2026]")
 SHORT_WORD = 64                  # bytes; in longer words a heap finds the least rank
 PART_CHARS = 1_000_000           # of text to encode at a time
-REMEMBERED_WORDS = 200_000       # and their ids, before the rarer ones are forgotten
+REMEMBERED_WORDS = 300_000       # and their ids, before the rarer ones are forgotten
 NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -158,13 +158,13 @@ class Vocabulary:
             return [text[a:b] for _, (a, b) in self.splitter.pre_tokenize_str(text)]
         return _words().findall(text)
 
-    def _pieces(self, text: str) -> Iterator[str | int]:
-        """The text between added tokens, and the ids of those tokens."""
+    def _items(self, text: str) -> list[str | int]:
+        """The words of ``text``, and the ids of the added tokens between them."""
         if not any(t in text for t in self.added):
-            yield text
-            return
-        for piece in regex.split("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")", text):
-            yield self.added.get(piece, piece)
+            return self.words(text)
+        added = "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))
+        return [w for piece in regex.split(f"({added})", text)
+                for w in ([self.added[piece]] if piece in self.added else self.words(piece))]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as 32-bit numbers in a row; a null text has none."""
@@ -178,9 +178,8 @@ class Vocabulary:
         yield from self._encode(part)
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        words = [[w for p in self._pieces(t) for w in ([p] if isinstance(p, int) else self.words(p))] for t in texts]
-        distinct = set().union(*words)
-        new = {w for w in distinct if w not in self.known}
+        words = [self._items(t) for t in texts]
+        new = set().union(*words).difference(self.known)
         met = {w: self.older[w] for w in new if w in self.older}
         self.known |= met
         self.known |= {i: np.int32(i).tobytes() for i in new if isinstance(i, int)}
