@@ -11,6 +11,7 @@ Rules without mandatory trigrams search every row. All of it is SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from re import _constants as op
@@ -19,6 +20,7 @@ from re import _parser as regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docfill.llm.columns import unused_name
 from docfill.sources.tables import table_path
 
 
@@ -49,6 +51,9 @@ MORE_RULES = (
 )
 RULES = BASE_RULES + MORE_RULES
 TRIGRAMS = 4  # in a set of a query
+SCAN_ROWS = 256  # spans that one array gathers before the next begins
+SPAN = "struct<start:int,rank:int,end:int>"
+CHUNK = 1000  # characters that are searched for the end of a piece
 _GAP = "\0"  # stands for anything between two pieces of fixed text
 
 
@@ -100,6 +105,29 @@ def _has_all(postings: Column, grams: set[str], trigrams: list[str]) -> Column:
     return postings.bitwiseAND(F.lit(mask).cast("long")) == F.lit(mask).cast("long")
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of ``value``, which is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _scan(items: Column, step: Callable[[Column, Column], Column], kind: str, use: Callable[[Column, Column], Column]) -> Column:
+    """Carry a place ``at`` through ``items`` and gather an array ``out`` of ``kind``.
+
+    Adding to an array copies it, which would take quadratic time, so the rows are
+    gathered in many short arrays. ``use`` gets the whole array and the last place.
+    """
+    none = F.expr(f"cast(array() as array<{kind}>)")
+
+    def gather(done: Column, start: Column, items: Column) -> Column:
+        begin = F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("out"))
+        return F.concat(done, F.array(F.aggregate(F.slice(items, start, F.lit(SCAN_ROWS)), begin, step)))
+
+    parts = _with(items, lambda i: F.aggregate(
+        F.sequence(F.lit(1), F.greatest(F.size(i), F.lit(1)), F.lit(SCAN_ROWS)),
+        F.array(F.struct(F.lit(0).alias("at"), none.alias("out"))), lambda done, start: gather(done, start, i)))
+    return _with(parts, lambda p: use(F.flatten(F.transform(p, lambda s: s["out"])), F.element_at(p, -1)["at"]))
+
+
 def _spans(rule: Rule, rank: int, text: Column) -> Column:
     """Places of the rule's matches: ``start``, ``rank`` of the kind, ``end``.
 
@@ -111,17 +139,16 @@ def _spans(rule: Rule, rank: int, text: Column) -> Column:
     checked = F.regexp_extract_all(text, F.lit(pattern), F.lit(rule.group)) if rule.group else matches
     between = F.split(text, pattern, -1)
     steps = F.arrays_zip(between.alias("gap"), matches.alias("found"), checked.alias("value"))
-    none = F.expr("cast(array() as array<struct<start:int,rank:int,end:int>>)")
 
     def step(state: Column, piece: Column) -> Column:
         start = state["at"] + F.char_length(piece["gap"])
         end = start + F.coalesce(F.char_length(piece["found"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
         return F.struct(end.alias("at"), F.when(
-            F.char_length(piece["value"]) >= max(rule.least, 1), F.concat(state["spans"], F.array(span)))
-            .otherwise(state["spans"]).alias("spans"))
+            F.char_length(piece["value"]) >= max(rule.least, 1), F.concat(state["out"], F.array(span)))
+            .otherwise(state["out"]).alias("out"))
 
-    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+    return _scan(steps, step, SPAN, lambda spans, _: spans)
 
 
 def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text",
@@ -134,34 +161,41 @@ def with_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "
     trigrams = sorted({g for query in queries for s in query for g in s})
     if len(trigrams) > 63:
         raise ValueError("the rules need more than 63 trigrams; search them in several passes")
-    none = F.expr("cast(array() as array<struct<start:int,rank:int,end:int>>)")
+    none = F.expr(f"cast(array() as array<{SPAN}>)")
+    postings = unused_name(docs, "postings")
     body = F.coalesce(docs[text], F.lit(""))
-    indexed = docs.withColumn("__postings", _postings(body, trigrams) if trigrams else F.lit(0))
+    indexed = docs.withColumn(postings, _postings(body, trigrams) if trigrams else F.lit(0))
     found = []
     for rank, (rule, query) in enumerate(zip(rules, queries, strict=True)):
         pattern = ("(?i)" if rule.any_case else "") + rule.pattern
-        candidate = reduce(lambda a, b: a | b, [_has_all(F.col("__postings"), s, trigrams) for s in query]) \
+        candidate = reduce(lambda a, b: a | b, [_has_all(F.col(postings), s, trigrams) for s in query]) \
             if query else F.lit(True)
         found.append(F.when(candidate & body.rlike(pattern), _spans(rule, rank, body)).otherwise(none))
-    return indexed.withColumn(name, F.array_sort(F.concat(*found))).drop("__postings")
+    return indexed.withColumn(name, F.array_sort(F.concat(*found))).drop(postings)
 
 
 def redact(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[secret]") -> DataFrame:
     """Replace every secret in ``text`` by ``mark``; overlapping ones by one
     mark. All rows and columns stay, and texts without secrets are unchanged."""
-    spans = F.col("__secrets")
-    state = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-
-    def step(s: Column, span: Column) -> Column:
-        clear = span["start"] >= s["at"]
-        kept = F.substring(F.col("text"), s["at"] + 1, span["start"] - s["at"])
-        return F.struct(F.greatest(s["at"], span["end"]).alias("at"),
-                        F.when(clear, F.concat(s["parts"], F.array(kept, F.lit(mark)))).otherwise(s["parts"]).alias("parts"))
-
-    cleaned = F.aggregate(spans, state, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.char_length("text"))))
-    return (with_secrets(docs, rules, name="__secrets")
-            .withColumn("text", F.when(F.size(spans) > 0, cleaned).otherwise(F.col("text"))).drop("__secrets"))
+    found = unused_name(docs, "secrets")
+
+    def cleaned(chunks: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            first = F.floor(start / CHUNK).cast("int")
+            near = F.slice(chunks, first + 1, F.floor(end / CHUNK).cast("int") - first + 1)
+            return F.substring(F.array_join(near, ""), start - first * CHUNK + 1, end - start)
+
+        def step(state: Column, span: Column) -> Column:
+            before = F.array(piece(state["at"], span["start"]), F.lit(mark))
+            return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
+                span["start"] >= state["at"], F.concat(state["out"], before)).otherwise(state["out"]).alias("out"))
+
+        return _scan(F.col(found), step, "string", lambda parts, at: F.concat(
+            F.array_join(parts, ""), piece(at, F.char_length("text"))))
+
+    chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    return (with_secrets(docs, rules, name=found)
+            .withColumn("text", F.when(F.size(found) > 0, _with(chunks, cleaned)).otherwise(F.col("text"))).drop(found))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
