@@ -10,6 +10,7 @@ above it show where the article is.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -58,6 +59,7 @@ class _Page(HTMLParser):
         self.marks: dict[int, bool] = {}                             # marked nodes, and whether as comments
         self.paths: dict[tuple[int, str], int] = {}
         self.open = [0]
+        self.count: Counter[str] = Counter()                         # of open elements, by tag
         self.parts: list[tuple[int, list[tuple[int, str]]]] = []     # of each block, with the nodes they are in
         self.text: list[tuple[int, str]] = []
 
@@ -72,6 +74,21 @@ class _Page(HTMLParser):
         joined = ((n, " ".join("".join([t for at, t in parts if not self.noise[at]]).split())) for n, parts in self.parts)
         return [(n, text) for n, text in joined if text]
 
+    def menus(self, region: int, running: list[int]) -> set[int]:
+        """Parts of ``region`` before or after its ``running`` text that hold
+        nothing but links, and several of them."""
+        top, linked = list(range(len(self.parent))), [tag == "a" for tag in self.tag]
+        for node in range(region + 1, len(top)):
+            if self.parent[node] != region:
+                top[node] = top[self.parent[node]]
+            linked[node] |= linked[self.parent[node]]
+        links = Counter(top[n] for n, tag in enumerate(self.tag) if tag == "a" and not self.noise[n])
+        other = {top[at] for _, parts in self.parts for at, text in parts
+                 if not linked[at] and not self.noise[at] and any(c.isalnum() for c in text)}
+        text = [top[n] for n in running if top[n] in other]
+        found = {n for n, count in links.items() if text and count > 1 and n not in other and not text[0] < n < text[-1]}
+        return {n for n in range(region + 1, len(top)) if top[n] in found}
+
     def drop_marked(self) -> None:
         """Turn marked elements into noise, but not those around the article.
 
@@ -111,12 +128,14 @@ class _Page(HTMLParser):
     def _is_marked(self, tag: str, attributes: dict[str, str | None]) -> bool:
         if tag == "form":
             return True
-        inside = any(self.tag[n] in ("article", "main") for n in self.open)
+        inside = self.count["article"] + self.count["main"] > 0
         if tag == "header":
             return not inside
         if tag in ("html", "body", "article", "main"):
             return bool(COMMENT_NAMES & self._names(attributes)) and tag == "article"
         names = self._names(attributes)
+        if tag == "p":                                               # "related-work" may well be a paragraph's topic
+            names &= set((attributes.get("class") or "").lower().split())
         return bool(names & COMMENT_NAMES or names & NOISE_NAMES and not names & CONTENT_NAMES
                     or "header" in names and not inside and not names & CONTENT_NAMES)
 
@@ -129,12 +148,13 @@ class _Page(HTMLParser):
             self.text.append((self.open[-1], " "))
         if tag in BLOCK:
             self._flush()
-            for at in range(len(self.open) - 1, 0, -1):
-                if tag in _ENDS.get(self.tag[self.open[at]], ()):
-                    del self.open[at:]
-                    break
-                if self.tag[self.open[at]] in _LIMITS:
-                    break
+            if any(self.count[t] and tag in ends for t, ends in _ENDS.items()):
+                for at in range(len(self.open) - 1, 0, -1):
+                    if tag in _ENDS.get(self.tag[self.open[at]], ()):
+                        self._leave(at)
+                        break
+                    if self.tag[self.open[at]] in _LIMITS:
+                        break
         if tag in VOID:
             return
         attributes, parent = dict(attrs), self.open[-1]
@@ -146,14 +166,17 @@ class _Page(HTMLParser):
             self.marks[len(self.parent) - 1] = bool(COMMENT_NAMES & self._names(attributes))
         self.tag.append(tag)
         self.open.append(len(self.parent) - 1)
+        self.count[tag] += 1
+
+    def _leave(self, at: int) -> None:
+        self.count.subtract(self.tag[n] for n in self.open[at:])
+        del self.open[at:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK:
             self._flush()
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.tag[self.open[at]] == tag:
-                del self.open[at:]
-                break
+        if self.count[tag]:
+            self._leave(next(at for at in range(len(self.open) - 1, 0, -1) if self.tag[self.open[at]] == tag))
 
     def handle_data(self, data: str) -> None:
         if not self.noise[self.open[-1]]:
@@ -195,8 +218,9 @@ def main_text(html: str | None) -> str:
 
     The blocks on running-text paths point out the article: the outermost
     ``article`` or ``main`` element that holds most of their text, or else the
-    innermost element that holds it all. Everything in it but marked noise is kept,
-    however short. Null and blank pages give an empty text.
+    innermost element that holds it all. If no main heading is in it, the last one
+    before it belongs to it. Everything in it but marked noise is kept,
+    however short; without such an element also but for menus around the text. Null and blank pages give an empty text.
     """
     page = _Page()
     page.feed(html or "")
@@ -208,7 +232,8 @@ def main_text(html: str | None) -> str:
     blocks = page.blocks()
     if not blocks:
         return ""
-    held = _held(page, blocks, _running(page, blocks))
+    running = _running(page, blocks)
+    held = _held(page, blocks, running)
     named = [n for n, tag in enumerate(page.tag) if tag in ("article", "main") and not page.noise[n]
              and 2 * held[n] > held[0]]
     region = named[0] if named else int(np.flatnonzero(held == held[0])[-1])
@@ -218,7 +243,10 @@ def main_text(html: str | None) -> str:
     inside[region] = True
     for node in range(region + 1, len(held)):
         inside[node] = inside[page.parent[node]]
-    return "\n".join(text for node, text in blocks if inside[node])
+    menus = set() if named else page.menus(region, [n for (n, _), runs in zip(blocks, running, strict=True) if runs])
+    heading = {page.tag[n]: n for n, _ in blocks if n < region and not inside[n]}.get("h1") \
+        if not any(page.tag[n] == "h1" and inside[n] for n, _ in blocks) else None
+    return "\n".join(text for node, text in blocks if inside[node] and node not in menus or node == heading)
 
 
 def with_main_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:

@@ -13,12 +13,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docfill.session import materialize
 from docfill.sources.tables import table_path
 
-EDIT_SHARE = 0.1           # edits allowed per byte of a benchmark text
+EDIT_SHARE = 0.1           # edits allowed per byte of a benchmark text; less than 1 / Q
 BLOCK_BYTES = 16_000_000   # benchmark text that tasks hold at a time
 Q = 8                      # bytes in a q-gram, so that one is a 64-bit number
 MATCHES = "array<struct<item_id:bigint,start:int,end:int,edits:int>>"
@@ -68,6 +70,8 @@ class PassageIndex:
     """Finds the passages of some benchmark texts in documents."""
 
     def __init__(self, items: Iterable[tuple[int, str]], edit_share: float = EDIT_SHARE):
+        if not 0 <= edit_share < 1 / Q:
+            raise ValueError(f"edit_share must be at least 0 and less than 1/{Q}: with more edits, no q-gram need be shared")
         folded = sorted((i, data) for i, data in {(i, fold(t).strip()) for i, t in items if i is not None}
                         if len(data) >= Q)
         self.ids = [i for i, _ in folded]
@@ -177,19 +181,26 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDI
 
     ``benchmark`` has ``item_id`` and ``text``. A passage is a whole benchmark
     text with at most ``edit_share`` edits per byte, ignoring case and the kind
-    of white space. The benchmark is read in blocks of bounded size; each block
-    is sent to the tasks, which look for it in every document. Null and empty
+    of white space; a text of m bytes is allowed m / 8 - 1 edits at most, which
+    makes one edit less for some texts under 32 bytes. The benchmark is read in
+    blocks of bounded size. Each is sent to the tasks, which look for it in every
+    document; what they found is written before the next block is read, so neither
+    the driver nor a task ever holds two. Null and empty
     texts contain nothing; benchmark rows without an id or shorter than 8 bytes
     are not looked for; repeated ones are found once.
     """
-    found = [F.expr(f"cast(array() as {MATCHES})")]
+    found, sent = docs.withColumn(name, F.expr(f"cast(array() as {MATCHES})")), None
     for block in _blocks(benchmark, block_bytes):
-        found.append(_finder(docs.sparkSession, block, edit_share)(docs["text"]))
-    return docs.withColumn(name, F.concat(*found) if len(found) > 2 else found[-1])
+        if sent:
+            found = materialize(found)
+            sent.destroy()
+        earlier, sent = sent, docs.sparkSession.sparkContext.broadcast(block)
+        passages = _finder(sent, edit_share)(found["text"])
+        found = found.withColumn(name, F.concat(name, passages) if earlier else passages)
+    return found
 
 
-def _finder(spark: SparkSession, block: list[tuple[int, str]], edit_share: float):
-    sent = spark.sparkContext.broadcast(block)
+def _finder(sent: Broadcast, edit_share: float):
 
     @F.pandas_udf(MATCHES)
     def passages(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -183,14 +183,16 @@ def _links(spark: SparkSession, points: DataFrame, count: int, cosine: float, ce
     reach = math.sqrt(2 - 2 * cosine) + _SLACK
     first = dict(zip(cells, np.cumsum([0, *(blocks for _, blocks in cells.values())]).tolist(), strict=False))
     sizes = spark.createDataFrame([(c, first[c], n) for c, (_, n) in cells.items()], "cell int, first int, blocks int")
+    # pairs of cells, whose number is bounded; the blocks in them are only listed in tasks
     partners = spark.createDataFrame(
-        [(a, [p for b, (away, blocks) in cells.items() if apart[a, b] <= cells[a][0] + away + reach
-              for p in range(first[b], first[b] + blocks)]) for a in cells], "cell int, partners array<int>")
+        [(a, [(first[b], first[b] + blocks - 1) for b, (away, blocks) in cells.items()
+              if apart[a, b] <= cells[a][0] + away + reach]) for a in cells], "cell int, near array<struct<first:int,last:int>>")
     trees = (placed.join(F.broadcast(sizes), "cell")
              .withColumn("place", F.col("first") + F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
              .select("id", "copies", "embedding", "cell", "place").groupBy("place")
              .applyInPandas(_grow(cosine), "id long, copies long, embedding array<double>, cell int, place int, nodes array<long>"))
-    return (materialize(trees).join(F.broadcast(partners), "cell").withColumn("other", F.explode("partners"))
+    return (materialize(trees).join(F.broadcast(partners), "cell")
+            .withColumn("other", F.explode(F.flatten(F.transform("near", lambda n: F.sequence(n["first"], n["last"])))))
             .select("id", "copies", "embedding", "nodes", "place", F.least("place", "other").alias("left"),
                     F.greatest("place", "other").alias("right"))
             .groupBy("left", "right").applyInPandas(_join(cosine), "id long, links long, root long"))

@@ -33,6 +33,20 @@ def test_comment_signs_in_scripts_are_no_comments():
     assert main_text(f"<p>The text, whole.</p>{script}<!-- cut <p>off") == "The text, whole."
 
 
+def test_heading_outside_the_text_and_menus_of_any_name():
+    text = "<p>Some long text, and more. Much more.</p><p><a>A link</a></p><p>Another one, too, here; really.</p>"
+    expected = "Title\nSome long text, and more. Much more.\nA link\nAnother one, too, here; really."
+    assert main_text(f'<div><h1>Title</h1><div class="text">{text}</div></div>') == expected
+    menu = '<div class="x1"><a>Home</a> | <a>News</a></div><ul><li><a>Sports</a><li><a>Arts</a></ul>'
+    assert main_text(f"<body>{menu}<h1>Title</h1>{text}<div><a>Imprint</a> <a>Terms</a></div></body>") == expected
+    assert main_text(f'<article><h1>Title</h1>{text.replace("<p>", '<p class="related-work">', 1)}</article>') == expected
+
+
+def test_deeply_nested_pages():
+    assert main_text("<div>" * 100_000 + "<p>One, two.</p>" + "</div></b>" * 100_000) == "One, two."
+    assert main_text("<li>a<div>" * 20_000) == "\n".join("a" * 20_000)
+
+
 @pytest.mark.parametrize("wrapper", [
     '<div class="layout has-sidebar">{}</div>', '<div class="post comments-open">{}</div>', "<form>{}</form>"])
 @pytest.mark.parametrize("article", ["<article>{}</article>", "<div>{}</div>"])
