@@ -30,7 +30,7 @@ from docfill.operators import count_rows, key_page
 from docfill.plans import directory, invoices, ledger, payments, topups
 from docfill.schemas import BATCH_SIZE, DEFAULT_ZONE, FORM_LEDGER, FORM_PAYMENT, INVOICE, INVOICE_INDEX, WALLET_USER_INDEX
 from docfill.session import work_folder
-from docfill.sinks import delivery_outcomes, read_current, write_snapshot
+from docfill.sinks import read_current, replay_delivery, write_snapshot
 from docfill.sources.tables import read_collection, read_source
 
 _log = logging.getLogger(__name__)
@@ -269,14 +269,16 @@ def wallet_directory_bulk_requests(spark: SparkSession, folder: str) -> DataFram
 
 def invoice_index_delivery_replay(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each invoice document, by the search service's recorded answers."""
-    requests = _feeds(spark, folder).documents.select(F.col("doc_id").alias("_id"))
-    return delivery_outcomes(requests, _read(spark, folder, "search_responses"), INVOICE_INDEX)
+    documents = invoices.index_documents(_feeds(spark, folder).documents)
+    return replay_delivery(documents, _read(spark, folder, "search_responses"), INVOICE_INDEX,
+                           work_folder(spark, "invoice-delivery"))
 
 
 def wallet_directory_delivery_replay(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each directory document, by the search service's recorded answers."""
-    requests = directory.wallet_directory(_users(spark, folder)).select(F.col("doc_id").alias("_id"))
-    return delivery_outcomes(requests, _read(spark, folder, "search_responses"), WALLET_USER_INDEX)
+    documents = directory.index_documents(directory.wallet_directory(_users(spark, folder)))
+    return replay_delivery(documents, _read(spark, folder, "search_responses"), WALLET_USER_INDEX,
+                           work_folder(spark, "directory-delivery"))
 
 
 # --- ledger and payment views -----------------------------------------------

@@ -71,8 +71,11 @@ def user_pages(users: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     return with_pages(users.select("id", "wallet_no"), ["id"], size).select("id", "wallet_no", "page")
 
 
+def index_documents(documents: DataFrame) -> DataFrame:
+    """The documents as the wallet_user_id collection stores them."""
+    return to_documents(documents, WALLET_USER_INDEX, "doc_id", ["userId", "walletNo"], sort_fields=False)
+
+
 def directory_bulk_requests(documents: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Bulk index requests for the wallet_user_id collection."""
-    rendered = to_documents(documents, WALLET_USER_INDEX, "doc_id", ["userId", "walletNo"],
-                            sort_fields=False)
-    return with_batches(rendered, size)
+    return with_batches(index_documents(documents), size)

@@ -164,10 +164,15 @@ def pending_totals(collection: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("documents"), F.sum("costCount").alias("cost_total")))
 
 
+def index_documents(documents: DataFrame) -> DataFrame:
+    """The documents as the invoice collection stores them."""
+    return to_documents(documents, INVOICE_INDEX, "doc_id", INVOICE_BODY_FIELDS)
+
+
 def bulk_requests(documents: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
     """Bulk index requests for the invoice collection, in batches of at most
     ``size`` documents."""
-    return with_batches(to_documents(documents, INVOICE_INDEX, "doc_id", INVOICE_BODY_FIELDS), size)
+    return with_batches(index_documents(documents), size)
 
 
 def unknown_users(documents: DataFrame, users: DataFrame, hot_key_rows: int | None = None) -> DataFrame:

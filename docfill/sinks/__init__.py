@@ -5,11 +5,13 @@ from docfill.sinks.bulk import (
     bulk_lines,
     bulk_write,
     deliver,
+    deliver_all,
     to_documents,
     write_bulk_files,
 )
-from docfill.sinks.outcomes import delivery_outcomes
+from docfill.sinks.outcomes import RecordedService, replay_delivery
 from docfill.sinks.snapshots import current_snapshot, read_current, rollback, snapshots, upsert_snapshot, write_snapshot
 
-__all__ = ["HttpTransport", "bulk_lines", "bulk_write", "current_snapshot", "deliver", "delivery_outcomes",
-           "read_current", "rollback", "snapshots", "to_documents", "upsert_snapshot", "write_bulk_files", "write_snapshot"]
+__all__ = ["HttpTransport", "RecordedService", "bulk_lines", "bulk_write", "current_snapshot", "deliver", "deliver_all",
+           "read_current", "replay_delivery", "rollback", "snapshots", "to_documents", "upsert_snapshot",
+           "write_bulk_files", "write_snapshot"]

@@ -5,10 +5,11 @@ request of at most 10,000 documents (see :func:`docfill.operators.with_batches`)
 
 * :func:`write_bulk_files` writes each batch as newline-delimited action and
   source lines, one folder per batch, for loading by other tools.
-* :func:`deliver` sends the batches from the executors. Each task sends its
+* :func:`deliver_all` sends the batches from the executors. Each task sends its
   own batches through a transport, checks every item of every response,
   retries only transient failures (HTTP 429 and 5xx) with backoff, and
-  returns one row per document that was finally refused. Document ids are
+  returns what became of each document; :func:`deliver` returns only those
+  that did not arrive. Document ids are
   stable, so a task retried after an executor loss re-sends the same
   documents and changes nothing.
 
@@ -37,7 +38,7 @@ from docfill.schemas import BATCH_SIZE
 
 TRANSIENT = frozenset({429, 500, 502, 503, 504})
 
-REFUSED_SCHEMA = "_id STRING, batch INT, status INT, error STRING"
+OUTCOME_SCHEMA = "_id STRING, batch INT, outcome STRING, attempts INT, status INT, error STRING"
 
 
 def to_documents(df: DataFrame, index: str, id_col: str = "doc_id",
@@ -135,72 +136,70 @@ class HttpTransport:
         return json.loads(payload)
 
 
-def _send_batch(transport: Transport, rows: pd.DataFrame, retries: int,
-                backoff: float) -> list[tuple[str, int, str]]:
-    """Send one batch; returns (id, status, error) of refused documents."""
-    pending = rows
-    refused: list[tuple[str, int, str]] = []
-    for attempt in range(retries + 1):
-        body = "".join(
-            json.dumps({"index": {"_index": ix, "_id": i}}, ensure_ascii=False) + "\n" + src + "\n"
-            for ix, i, src in zip(pending["_index"], pending["_id"], pending["_source"]))
-        response = transport.bulk(body)
-        items = response.get("items")
-        if items is None:
-            status = int(response.get("status", 503))
-            retry_rows = pending
-            failures = [(i, status, "request failed") for i in pending["_id"]]
-        else:
-            if len(items) != len(pending):
-                raise RuntimeError("bulk response does not match the request")
-            keep, failures = [], []
-            for pos, item in enumerate(items):
-                result = next(iter(item.values()))
-                status = int(result.get("status", 500))
-                if status < 300:
-                    continue
-                error = json.dumps(result.get("error"), ensure_ascii=False)
-                if status in TRANSIENT:
-                    keep.append(pos)
-                failures.append((pending["_id"].iloc[pos], status, error))
-            transient_ids = set(pending["_id"].iloc[keep])
-            refused.extend(f for f in failures if f[0] not in transient_ids)
-            failures = [f for f in failures if f[0] in transient_ids]
-            retry_rows = pending.iloc[keep]
-        if retry_rows.empty:
-            return refused
-        if attempt == retries:
-            refused.extend(failures)
-            return refused
-        pending = retry_rows.reset_index(drop=True)
-        time.sleep(backoff * (2 ** attempt))
-    return refused
+def _is_transient(status: int | None) -> bool:
+    return status is not None and (status == 429 or 500 <= status <= 599)
 
 
-def deliver(requests: DataFrame, transport_factory: Callable[[], Transport],
-            retries: int = 3, backoff: float = 1.0,
-            indices: Sequence[str] | None = None) -> DataFrame:
-    """Send every batch and return the refused documents (lazy; runs when the
-    result is written or counted). The ``indices`` the requests target (found
-    by a pass over them when not given) are created first, once, by the Spark
-    driver; the factory runs on the executors."""
+def _send_batch(transport: Transport, rows: pd.DataFrame, retries: int | None, backoff: float) -> pd.DataFrame:
+    """Send one batch, and again what had a transient failure; a row per document."""
+    if hasattr(transport, "begin"):
+        transport.begin(rows)
+    lines = [json.dumps({"index": {"_index": index, "_id": i}}, ensure_ascii=False) + "\n" + source + "\n"
+             for index, i, source in zip(rows["_index"], rows["_id"], rows["_source"], strict=True)]
+    found = [["failed", 0, None, None] for _ in lines]
+    pending, attempt = list(range(len(lines))), 0
+    while pending:
+        response = transport.bulk("".join([lines[i] for i in pending]))
+        items = response.get("items")
+        if items is None:
+            items = [{"index": {"status": int(response.get("status", 503)), "error": "request failed"}}] * len(pending)
+        if len(items) != len(pending):
+            raise RuntimeError("bulk response does not match the request")
+        again = []
+        for i, item in zip(pending, items, strict=True):
+            if item is None:
+                found[i][0] = "failed"
+                continue
+            answer = next(iter(item.values()))
+            status, error = answer.get("status"), answer.get("error")
+            if error is not None and not isinstance(error, str):
+                error = json.dumps(error, ensure_ascii=False)
+            outcome = "refused"
+            if _is_transient(status):
+                outcome = "failed"
+                again.append(i)
+            elif status is not None and 200 <= status < 300:
+                outcome = "delivered"
+            found[i] = [outcome, found[i][1] + 1, status, error]
+        if again and attempt == retries:
+            break
+        if again:
+            time.sleep(backoff * 2 ** min(attempt, 10))
+        pending, attempt = again, attempt + 1
+    outcomes = pd.DataFrame(found, columns=["outcome", "attempts", "status", "error"], dtype=object)
+    return outcomes.assign(_id=rows["_id"].to_numpy(), batch=rows["batch"].to_numpy())
+
+
+def deliver_all(requests: DataFrame, transport_factory: Callable[[], Transport],
+                retries: int | None = 3, backoff: float = 1.0,
+                indices: Sequence[str] | None = None) -> DataFrame:
+    """Send every batch and return what became of each document (lazy; sends
+    whenever the result is computed, so write it once and read that).
+
+    ``outcome`` is ``delivered``, ``refused`` for good, or ``failed`` if there was
+    no answer or still a transient failure after ``retries`` more attempts (None:
+    as many as it takes). ``attempts`` counts the answers; ``status`` and ``error``
+    are the last one's. The ``indices`` the requests target (found by a pass over
+    them when not given) are created first, once, by the Spark driver; the factory
+    runs on the executors. A transport with a method ``begin`` is given the rows
+    of each batch, with any further columns, before they are sent.
+    """
     if indices is None:
         indices = [r["_index"] for r in requests.select("_index").distinct().collect()]
     setup = transport_factory()
     for index in indices:
         setup.ensure_index(index)
 
-    def flush(transport, batch, pieces) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(pieces, ignore_index=True)
-        refused = _send_batch(transport, rows, retries, backoff)
-        if refused:
-            yield pd.DataFrame({
-                "_id": [r[0] for r in refused],
-                "batch": [int(batch)] * len(refused),
-                "status": [int(r[1]) for r in refused],
-                "error": [r[2] for r in refused],
-            }).astype({"batch": "int32", "status": "int32"})
-
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # Rows of a batch arrive together, so at most one batch is held in
         # memory; a batch split across frames is sent once it is complete.
@@ -209,11 +208,20 @@ def deliver(requests: DataFrame, transport_factory: Callable[[], Transport],
         for frame in frames:
             for batch, group in frame.groupby("batch", sort=False):
                 if current is not None and batch != current:
-                    yield from flush(transport, current, pieces)
+                    yield _send_batch(transport, pd.concat(pieces, ignore_index=True), retries, backoff)
                     pieces = []
                 current = batch
                 pieces.append(group)
         if pieces:
-            yield from flush(transport, current, pieces)
+            yield _send_batch(transport, pd.concat(pieces, ignore_index=True), retries, backoff)
+
+    return requests.mapInPandas(send, OUTCOME_SCHEMA)
+
 
-    return requests.select("_index", "_id", "_source", "batch").mapInPandas(send, REFUSED_SCHEMA)
+def deliver(requests: DataFrame, transport_factory: Callable[[], Transport],
+            retries: int | None = 3, backoff: float = 1.0,
+            indices: Sequence[str] | None = None) -> DataFrame:
+    """Send every batch as :func:`deliver_all` does and return only the
+    documents that did not arrive."""
+    return (deliver_all(requests, transport_factory, retries, backoff, indices)
+            .where("outcome != 'delivered'").select("_id", "batch", "status", "error"))

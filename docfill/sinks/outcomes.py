@@ -1,34 +1,71 @@
-"""What became of delivered documents, from a record of the service's answers."""
+"""Delivering documents against a record of a search service's answers.
+
+A delivery can so be repeated without the service: the documents take the same
+way as to a live one, in the same batches, with the same retries.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docfill.operators.positions import with_batches
+from docfill.schemas import BATCH_SIZE
+from docfill.sinks.bulk import deliver_all
+
+
+class RecordedService:
+    """A transport that gives the recorded answers in the column ``answers``.
+
+    A document's first request gets the answer to attempt 1, and so on; where
+    none is recorded, it gets none.
+    """
+
+    def __init__(self) -> None:
+        self.answers: dict[str, dict[int, dict]] = {}
+        self.attempts: dict[str, int] = {}
+
+    def ensure_index(self, index: str) -> None:
+        """There is no service, so there is nothing to create."""
+
+    def begin(self, rows: pd.DataFrame) -> None:
+        self.answers = {i: {a["attempt"]: a for a in json.loads(recorded)}
+                        for i, recorded in zip(rows["_id"], rows["answers"], strict=True) if isinstance(recorded, str)}
+        self.attempts = {}
+
+    def bulk(self, body: str) -> dict:
+        items = []
+        for action in body.split("\n")[:-1:2]:
+            i = json.loads(action)["index"]["_id"]
+            self.attempts[i] = self.attempts.get(i, 0) + 1
+            answer = self.answers.get(i, {}).get(self.attempts[i])
+            items.append(answer and {"index": answer})
+        return {"items": items}
+
 
-def delivery_outcomes(requests: DataFrame, responses: DataFrame, index: str) -> DataFrame:
-    """Follow each document of ``requests`` (``_id``) through its attempts.
+def replay_delivery(documents: DataFrame, responses: DataFrame, index: str, folder: str,
+                    service: Callable[[], RecordedService] = RecordedService, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Deliver ``documents`` (of :func:`docfill.sinks.bulk.to_documents`) against
+    recorded ``responses`` and return what became of each: ``_id``, ``outcome``,
+    ``attempts``, ``status`` and ``error``.
 
     ``responses`` has a row per answer: ``response_id``, ``_index``, ``_id``,
     ``attempt``, ``status`` and ``error``; of several answers to one attempt the
-    lowest ``response_id`` counts. A document is sent again after 429 and 500 to
-    599 for as long as answers are recorded. ``outcome`` is ``delivered`` after
-    200 to 299, ``failed`` if the next attempt has no answer, else ``refused``.
-    ``attempts`` counts the answers; ``status`` and ``error`` are the last one's.
+    lowest ``response_id`` counts. A document is sent again for as long as its
+    failures are transient and answers are recorded. The result is written to
+    ``folder/outcomes``, and the documents that did not arrive to
+    ``folder/undelivered`` as JSON; neither may exist.
     """
-    status = F.col("answer.status")
     answers = (responses.where((F.col("_index") == index) & (F.col("attempt") >= 1))
                .groupBy("_id", "attempt").agg(F.min_by(F.struct("status", "error"), "response_id").alias("answer"))
-               .withColumn("again", F.coalesce((status == 429) | status.between(500, 599), F.lit(False))))
-    earlier = Window.partitionBy("_id").orderBy("attempt").rowsBetween(Window.unboundedPreceding, -1)
-    asked = (answers.withColumns({"before": F.count(F.lit(1)).over(earlier),
-                                  "all_again": F.coalesce(F.bool_and("again").over(earlier), F.lit(True))})
-             .where((F.col("attempt") == F.col("before") + 1) & F.col("all_again")))
-    last = asked.groupBy("_id").agg(F.max("attempt").alias("attempts"),
-                                    F.max_by(F.struct("answer", "again"), "attempt").alias("last"))
-    status = F.col("last.answer.status")
-    outcome = (F.when(F.col("last").isNull() | F.col("last.again"), "failed")
-               .when(status.between(200, 299), "delivered").otherwise("refused"))
-    return requests.select("_id").join(last, "_id", "left").select(
-        "_id", outcome.alias("outcome"), F.coalesce("attempts", F.lit(0)).cast("int").alias("attempts"),
-        status.alias("status"), F.col("last.answer.error").alias("error"))
+               .groupBy("_id").agg(F.to_json(F.collect_list(F.struct("attempt", "answer.*"))).alias("answers")))
+    requests = with_batches(documents.join(answers, "_id", "left"), batch_size)
+    (deliver_all(requests, service, retries=None, backoff=0, indices=[index])
+     .write.mode("errorifexists").parquet(f"{folder}/outcomes"))
+    outcomes = documents.sparkSession.read.parquet(f"{folder}/outcomes").drop("batch")
+    outcomes.where("outcome != 'delivered'").write.mode("errorifexists").json(f"{folder}/undelivered")
+    return outcomes

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from docfill.operators import with_batches
-from docfill.sinks.bulk import bulk_lines, deliver, write_bulk_files
+from docfill.sinks import RecordedService, bulk_lines, deliver, replay_delivery, to_documents, write_bulk_files
 
 
 class FakeTransport:
@@ -81,6 +81,41 @@ def test_deliver_gives_up_after_retries(spark, tmp_path):
     assert [(r["_id"], r["status"]) for r in refused] == [("1", 429)]
 
 
+class LoggedService(RecordedService):
+    def __init__(self, log):
+        super().__init__()
+        self.log = str(log)
+
+    def ensure_index(self, index):
+        with open(self.log, "a") as fh:
+            fh.write(json.dumps({"created": index}) + "\n")
+
+    def bulk(self, body):
+        with open(self.log, "a") as fh:
+            fh.write(json.dumps({"sent": body.count("\n") // 2}) + "\n")
+        return super().bulk(body)
+
+
+def test_replayed_answers_pass_through_the_delivery(spark, tmp_path):
+    documents = to_documents(spark.range(40).selectExpr("concat('é', id) AS doc_id", "id AS n"), "ix")
+    answers = [(i, "ix", f"é{i}", 1, 201, None) for i in range(4, 40)]
+    answers += [(100, "ix", "é0", 1, 503, "busy"), (101, "ix", "é0", 2, 200, None), (102, "ix", "é0", 3, 400, "never asked"),
+                (103, "ix", "é1", 1, 429, "busy"), (104, "ix", "é1", 3, 200, None),
+                (106, "ix", "é2", 1, 200, None), (105, "ix", "é2", 1, None, "odd"), (107, "other", "é3", 1, 200, None)]
+    responses = spark.createDataFrame(
+        answers, "response_id long, _index string, _id string, attempt int, status int, error string")
+    log = tmp_path / "log"
+    found = replay_delivery(documents, responses, "ix", str(tmp_path / "run"), lambda: LoggedService(log), batch_size=7)
+    rows = {r["_id"]: (r.outcome, r.attempts, r.status, r.error) for r in found.collect()}
+    assert {rows.pop(f"é{i}") for i in range(4, 40)} == {("delivered", 1, 201, None)}
+    assert rows == {"é0": ("delivered", 2, 200, None), "é1": ("failed", 1, 429, "busy"), "é2": ("refused", 1, None, "odd"),
+                    "é3": ("failed", 0, None, None)}
+    sent, created = recorded(log)
+    assert created == ["ix"] and all(0 < n <= 7 for n in sent) and sum(sent) == 42
+    undelivered = spark.read.json(str(tmp_path / "run" / "undelivered")).collect()
+    assert {r["_id"] for r in undelivered} == {"é1", "é2", "é3"}
+
+
 def test_bulk_files_round_trip(spark, tmp_path):
     requests = requests_of(spark, 23, 10)
     write_bulk_files(requests, str(tmp_path / "bulk"))
@@ -93,7 +128,7 @@ def test_bulk_files_round_trip(spark, tmp_path):
 
 
 def test_to_documents_and_bulk_write(spark, tmp_path):
-    from docfill.sinks.bulk import bulk_write, to_documents
+    from docfill.sinks.bulk import bulk_write
     df = spark.createDataFrame([(1, "b", None), (2, "a", 3)], "doc_id BIGINT, z STRING, a INT")
     docs = {r["_id"]: r["_source"] for r in to_documents(df, "ix").collect()}
     assert docs == {"1": '{"z":"b"}', "2": '{"a":3,"z":"a"}'}
