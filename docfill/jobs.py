@@ -25,10 +25,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfill.backfill import BackfillReport, RejectedRows, strict_documents, write_invoices
+from docfill.backfill import BackfillReport, RejectedRows, strict_documents, write_directory, write_invoices
 from docfill.operators import count_rows, key_page
 from docfill.plans import directory, invoices, ledger, payments, topups
-from docfill.schemas import BATCH_SIZE, DEFAULT_ZONE, FORM_LEDGER, FORM_PAYMENT, INVOICE, INVOICE_INDEX, WALLET_USER_INDEX
+from docfill.schemas import BATCH_SIZE, DEFAULT_ZONE, FORM_LEDGER, FORM_PAYMENT, INVOICE, INVOICE_INDEX, WALLET_USER, WALLET_USER_INDEX
 from docfill.session import work_folder
 from docfill.sinks import read_current, replay_delivery, write_snapshot
 from docfill.sources.tables import read_collection, read_source
@@ -120,8 +120,8 @@ def invoice_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_feed_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Candidates, rejects and documents per invoice feed."""
-    return invoices.feed_summary(_feeds(spark, folder))
+    """Candidates, rejects and documents per invoice feed, counted while a backfill writes them."""
+    return invoice_backfill_run_report(spark, folder).drop("written")
 
 
 # --- collection upserts and their reports ----------------------------------
@@ -193,9 +193,10 @@ def invoice_refund_marking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def wallet_directory_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """The wallet_user_id collection after upserting the directory."""
-    return directory.directory_backfill(_directory_state(spark, folder),
-                                        directory.wallet_directory(_users(spark, folder)))
+    """The wallet_user_id collection after upserting the directory, written as a new snapshot."""
+    collection = work_folder(spark, "directory-run")
+    write_directory(_users(spark, folder), collection, _directory_state(spark, folder))
+    return read_current(spark, collection, WALLET_USER)
 
 
 def invoice_change_set(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,12 +23,9 @@ from docfill.plans.documents import Feed
 from docfill.plans.topups import topup_feed
 from docfill.sinks.bulk import to_documents
 from docfill.schemas import (
-    BAD_AMOUNT,
-    BAD_TIME,
     BATCH_SIZE,
     DEFAULT_ZONE,
     FORM_LEDGER,
-    FORM_PAYMENT,
     INVOICE_BODY_FIELDS,
     INVOICE_FIELDS,
     INVOICE_INDEX,
@@ -71,36 +68,6 @@ def id_clashes(feeds: InvoiceFeeds) -> DataFrame:
     return top.join(pay, "doc_id", "inner")
 
 
-def feed_summary(feeds: InvoiceFeeds) -> DataFrame:
-    """Per feed: candidates, rejects per reason and resulting documents.
-
-    Copies of a source row are removed once (combined map-side) and the rows
-    then counted plainly, instead of three distinct counts over the rows.
-    """
-    zero = F.lit(0).cast("long")
-
-    def one(feed: Feed, form: str) -> DataFrame:
-        counts = feed.candidates.dropDuplicates(["source_id"]).select(
-            F.lit(form).alias("form"), F.lit(1).cast("long").alias("candidates"),
-            (F.col("reason") == BAD_TIME).cast("long").alias("bad_time"),
-            (F.col("reason") == BAD_AMOUNT).cast("long").alias("bad_amount"),
-            zero.alias("documents"))
-        docs = feed.documents.select(F.lit(form).alias("form"), zero.alias("candidates"),
-                                     zero.alias("bad_time"), zero.alias("bad_amount"),
-                                     F.lit(1).cast("long").alias("documents"))
-        return counts.unionByName(docs)
-
-    names = ("candidates", "bad_time", "bad_amount", "documents")
-    rows = one(feeds.topups, FORM_LEDGER).unionByName(one(feeds.payments, FORM_PAYMENT))
-    # Partial aggregation first: each task sends one row per form.
-    totals = rows.groupBy("form").agg(*[F.sum(F.coalesce(F.col(c), zero)).alias(c) for c in names])
-    # Both forms always get a row, even when a feed has no rows at all.
-    forms = feeds.topups.candidates.sparkSession.createDataFrame(
-        [(FORM_LEDGER,), (FORM_PAYMENT,)], "form STRING")
-    return forms.join(totals, "form", "left").select(
-        "form", *[F.coalesce(F.col(c), zero).alias(c) for c in names])
-
-
 def stale_refunded(current: DataFrame, ledger: DataFrame) -> DataFrame:
     """Top-up documents in the collection whose payment now has a blocking
     refund; the upsert leaves them in place."""

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from docfill.backfill import FeedCounts, write_invoices
 from docfill.plans import directory, invoices, ledger as ledger_plans, payments as payment_plans
 from docfill.plans import topups as topup_plans
 from tests import fixtures as fx
@@ -48,7 +49,7 @@ def test_payment_invoices(tables):
                    ("Y", "2", 61, 0, p), ("pay_record:4", "1", 70, fx.T_MS, p)]
 
 
-def test_invoice_documents_and_rejects(tables):
+def test_invoice_documents_rejects_and_counts(spark, tables, tmp_path):
     ledger, users, payments = tables
     feeds = invoices.invoice_feeds(ledger, users, payments)
     got = {r["doc_id"]: r["form"] for r in feeds.documents.collect()}
@@ -57,8 +58,9 @@ def test_invoice_documents_and_rejects(tables):
     assert rejects == [("pay_record", 8, "bad_amount"),
                        ("wallet_account_record", 14, "bad_amount"),
                        ("wallet_account_record", 15, "bad_time")]
-    summary = {r["form"]: tuple(r)[1:] for r in invoices.feed_summary(feeds).collect()}
-    assert summary == {"wallet_account_record": (8, 1, 1, 6), "pay_record": (7, 0, 1, 5)}
+    report = write_invoices(spark, {"wallet_account_record": feeds.topups, "pay_record": feeds.payments},
+                            str(tmp_path / "collection"), str(tmp_path / "rejects"))
+    assert report.feeds == {"wallet_account_record": FeedCounts(8, 1, 1, 6, 5), "pay_record": FeedCounts(7, 0, 1, 5, 5)}
 
 
 def test_bulk_request_body(tables):
