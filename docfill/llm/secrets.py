@@ -209,7 +209,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(
             ":", F.get(kinds, s["rank"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{r.kind}")
-              for k, r in enumerate(BASE_RULES)]
+    def count(rank: int) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["rank"] == rank)).cast("long")
+
+    counts = [count(rank).alias(f"n_{rule.kind}") for rank, rule in enumerate(BASE_RULES)]
     return with_secrets(docs).select(
         "doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
