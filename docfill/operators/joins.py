@@ -34,16 +34,21 @@ def lookup_join(facts: DataFrame, dim: DataFrame, on: str, how: str = "inner",
 
     With ``hot_key_rows`` and ``spread_by`` set, keys of ``facts`` holding at
     least ``hot_key_rows`` rows are split into parts of about that many by a hash
-    of the ``spread_by`` columns (rows equal in those columns stay together).
+    of the ``spread_by`` columns (rows equal in those columns stay together). Rows
+    with a NULL key are spread by that hash, too.
     """
     if how not in ("inner", "left", "left_outer", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
     if hot_key_rows is None or not spread_by:
         return facts.join(dim, on, how)
-    hot = hot_keys(facts, on, hot_key_rows)
+    # At most one key for every hot_key_rows rows. Sent to every task, as a shuffle
+    # by key would bring a hot key's rows together before they are split.
+    hot = F.broadcast(hot_keys(facts, on, hot_key_rows))
     salts = F.coalesce("_salts", F.lit(1).cast("long"))
+    spread = F.xxhash64(*spread_by)
     salted_facts = (facts.join(hot, on, "left")
-                    .withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts)).drop("_salts"))
+                    .withColumn("_salt", F.when(F.col(on).isNull(), spread).otherwise(F.pmod(spread, salts)))
+                    .drop("_salts"))
     salted_dim = (dim.join(hot, on, "left")
                   .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1))).drop("_salts"))
     return salted_facts.join(salted_dim, [on, "_salt"], how).drop("_salt")

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from docfill.functions import as_text, epoch_millis, strict_long
-from docfill.operators import combine_feeds, reject_reason, require_key
+from docfill.operators import combine_feeds, lookup_join, reject_reason, require_key
 from docfill.plans.directory import wallet_owners
 from docfill.plans.documents import invoice_fields
 from docfill.plans.invoices import invoice_backfill
@@ -64,6 +64,8 @@ _TOPUP_LOG = T.StructType(
     + [f for f in INVOICE.fields if f.name != "doc_id"] + [T.StructField("doc_id", T.StringType())]
     + [T.StructField("source_id", T.LongType()), T.StructField("reason", T.StringType())])
 
+HOT_WALLET = 100_000   # payments of a wallet that one task looks up in a micro-batch
+
 _TOPUPS = (_TOPUP_LOG, "pay_no", [f.name for f in _TOPUP_LOG.fields])
 
 
@@ -148,7 +150,7 @@ def topup_decisions(groups: DataFrame, owners: DataFrame, zone: str, dtypes: dic
     # broadcast the touched wallets, so the owner table is scanned, not
     # shuffled, in every batch.
     touched = owners.join(groups.select("wallet_no").distinct(), "wallet_no", "left_semi")
-    with_owner = groups.join(touched, "wallet_no", "left")
+    with_owner = lookup_join(groups, touched, "wallet_no", "left", spread_by=["pay_no"], hot_key_rows=HOT_WALLET)
     accepted = ~F.col("_refunded") & F.coalesce(is_first_top_up(), F.lit(False)) & F.col("owner_id").isNotNull()
     pay_time = epoch_millis("booked_time", dtypes["booked_time"], zone)
     cost = strict_long("amount", dtypes["amount"])

@@ -1,6 +1,7 @@
 """Operators checked against brute-force Python versions on small inputs."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -203,6 +204,9 @@ def test_hot_key_rows_are_spread_over_tasks(spark):
         assert tasks_for_hot(plain) == 1
         assert tasks_for_hot(salted) > 4
         assert salted.count() == plain.count() == n
+        # no shuffle by the key alone brings the rows together before they are split
+        plan = salted._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [key" in plan and not re.search(r"SortMergeJoin \[key#\d+\],", plan)
     finally:
         for k, v in saved.items():
             spark.conf.set(k, v)

@@ -84,6 +84,32 @@ def test_restart_resumes_from_checkpoint(spark, tables, tmp_path):
     assert rows(state) == rows(jobs.invoice_backfill(spark, folder))
 
 
+def test_a_busy_wallet_is_looked_up_by_several_tasks(spark, monkeypatch):
+    """Made-up payments, a third of them of one wallet and a third of none. Micro-batches
+    run without adaptive execution, which would split such a wallet."""
+    monkeypatch.setattr(feeds, "HOT_WALLET", 100)
+    groups = spark.range(3000).selectExpr(
+        "concat('P', id) pay_no", "id", "CASE id % 3 WHEN 0 THEN 'busy' WHEN 1 THEN concat('W', id) END wallet_no",
+        "'5' amount", "'2021-01-01 00:00:00' booked_time", "2 pay_status", "1 operate_type", "'首次充值' operate_des",
+        "false _refunded")
+    owners = spark.createDataFrame([("busy", 7), ("W1", 8)], "wallet_no STRING, owner_id BIGINT")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    saved = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        decided = feeds.topup_decisions(groups, owners, "Asia/Shanghai", dict((f.name, f.dataType) for f in groups.schema))
+        found = decided.select("source_id", "op", "userId", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert {r.source_id: (r.op, r.userId) for r in found} == {
+        i: ("upsert", "7") if i % 3 == 0 else ("upsert", "8") if i == 1 else ("delete", None) for i in range(3000)}
+    assert len(found) == 3000
+    for rest in (0, 2):   # the busy wallet's payments, and those without a wallet
+        assert len({r.task for r in found if r.source_id % 3 == rest}) > 3
+
+
 def test_continuous_trigger(spark, tables, tmp_path):
     folder, _, payments = tables
     src = str(tmp_path / "pay")
